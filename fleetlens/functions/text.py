@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = (r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
+# The same set as literal characters, for engines that trim by character list.
+WHITESPACE_CHARS = "".join(chr(c) for c in [
+    9, 10, 11, 12, 13, 32, 0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
