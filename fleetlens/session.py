@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,3 +63,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/fleetlens/{job}/{uuid.uuid4().hex}"
+
+
+def table_dir(spark: SparkSession, table: str, source: str) -> str:
+    """Folder of a maintained table built from the dataset at ``source``.
+
+    Each source dataset gets its own copy, so upserts from one dataset never
+    mix with rows built from another.
+    """
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/fleetlens/tables/{table}/{tag}"
