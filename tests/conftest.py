@@ -18,6 +18,11 @@ def spark():
     yield s
 
 
+@pytest.fixture(scope="session", name="data_root")
+def data_root_fixture() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return f"{data_root()}/sf0.01"
