@@ -13,7 +13,7 @@ from fleetlens.testing import assert_same
 from conftest import duck
 
 MODULES = ["exposure", "lifecycle", "compliance", "routing", "feedback", "spans",
-           "conversation", "etl", "graph", "corpus", "catalog", "structured"]
+           "conversation", "etl", "graph", "corpus", "catalog", "structured", "retrieval"]
 
 
 def pairs():
