@@ -149,14 +149,15 @@ def _switches(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         labels.append(_label(prev, cur))
         prev = cur
     state.update((rows["entities"].iloc[-1],))
-    # A thread idle for a day is over; its state goes when processing time passes that.
-    state.setTimeoutDuration(24 * 3600 * 1000)
+    # A thread idle for a day of event time is over; its state goes once the watermark passes that.
+    last_ms = int(pd.Timestamp(rows["start_time"].max()).value // 1_000_000)
+    state.setTimeoutTimestamp(last_ms + 24 * 3600 * 1000)
     out = rows[["trace_id", "thread_id", "start_time"]].copy()
     out["label"] = labels
     yield out
 
 
-def context_switch_labels(traces: DataFrame) -> DataFrame:
+def context_switch_labels(traces: DataFrame, idle: str = "24 hours") -> DataFrame:
     """Label each arriving request against the previous request of its thread held in state.
 
     Requests of one micro-batch are ordered by start time; across batches
@@ -164,6 +165,7 @@ def context_switch_labels(traces: DataFrame) -> DataFrame:
     with the one before it in arrival order.
     """
     return (traces.select("trace_id", "thread_id", "start_time", entity_json().alias("entities"))
+            .withWatermark("start_time", idle)
             .groupBy("thread_id")
             .applyInPandasWithState(_switches, SWITCH_SCHEMA, "entities string", "append",
-                                    GroupStateTimeout.ProcessingTimeTimeout))
+                                    GroupStateTimeout.EventTimeTimeout))
