@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fleetlens.operators.knn import cosine_top_k
 from fleetlens.sources.tables import scan_tables
@@ -37,6 +40,78 @@ VECTOR_TOP_K_SQL = _top_k_sql("")
 FILTERED_TOP_K_SQL = _top_k_sql("AND q.label = c.label")
 
 
+# Okapi BM25 parameters and the reciprocal-rank-fusion constant.
+BM25_K1 = 1.2
+BM25_B = 0.75
+RRF_K = 60
+
+
+def terms(text: Column) -> Column:
+    """Lower-cased runs of letters and digits."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
+
+
+def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, term, tf) for every term of every text, whole texts included."""
+    return (df.select(F.col(id_col).alias("id"), F.explode(terms(F.col(text_col))).alias("term"))
+            .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
+def hybrid_top_k(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Per query, documents ranked by fusing a BM25 ranking with a TF-IDF cosine ranking.
+
+    Both scores are sums over the terms a query shares with a document, so
+    one equi-join of query terms with the document term index yields every
+    document with a non-zero score; documents sharing no term score zero in
+    both rankings and cannot enter the top ``k``.  The two rankings are fused
+    by reciprocal rank (``1 / (60 + rank)`` summed), a standard rule that
+    needs no score calibration.  Only two corpus statistics (document count
+    and mean length) reach the driver.
+    """
+    doc_tf = term_counts(documents, "doc_id", "text")
+    stats = doc_tf.groupBy("id").agg(F.sum("tf").alias("dl")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
+    n_docs, avgdl = int(stats["n"] or 0), float(stats["avgdl"] or 0.0)
+    if n_docs == 0:
+        return documents.sparkSession.createDataFrame(
+            [], "query_id long, rank int, doc_id long, score double, bm25_rank int, vector_rank int")
+    df = doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    bm25_idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    plain_idf = F.log(F.lit(float(n_docs)) / F.col("df"))
+    lengths = doc_tf.groupBy("id").agg(F.sum("tf").alias("dl"))
+    doc_w = (doc_tf.join(df, "term").join(lengths, "id")
+             .select(F.col("id").alias("doc_id"), "term", "df",
+                     (bm25_idf * F.col("tf") * (BM25_K1 + 1)
+                      / (F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.lit(avgdl))))
+                     .alias("bm25"),
+                     (F.col("tf") * plain_idf).alias("w")))
+    doc_norm = doc_w.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("dnorm"))
+    q_tf = term_counts(queries, "item_id", "text").withColumnRenamed("id", "query_id")
+    q_w = (q_tf.join(df, "term")
+           .select("query_id", "term", (F.col("tf") * plain_idf).alias("qw")))
+    q_norm = q_w.groupBy("query_id").agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("qnorm"))
+    pairs = (q_w.join(doc_w, "term")
+             .groupBy("query_id", "doc_id")
+             .agg(F.sum("bm25").alias("bm25"), F.sum(F.col("qw") * F.col("w")).alias("dot")))
+    scored = (pairs.join(doc_norm, "doc_id").join(q_norm, "query_id")
+              .withColumn("cosine", F.when((F.col("dnorm") > 0) & (F.col("qnorm") > 0),
+                                           F.col("dot") / (F.col("dnorm") * F.col("qnorm"))).otherwise(0.0)))
+    per_q = Window.partitionBy("query_id")
+    ranked = (scored
+              .withColumn("bm25_rank", F.row_number().over(per_q.orderBy(F.desc("bm25"), "doc_id")))
+              .withColumn("vector_rank", F.row_number().over(per_q.orderBy(F.desc("cosine"), "doc_id")))
+              .withColumn("score", 1.0 / (RRF_K + F.col("bm25_rank")) + 1.0 / (RRF_K + F.col("vector_rank"))))
+    return (ranked.withColumn("rank", F.row_number().over(per_q.orderBy(F.desc("score"), "doc_id")))
+            .where(F.col("rank") <= k)
+            .select(F.col("query_id").cast("long"), F.col("rank").cast("int"), F.col("doc_id").cast("long"),
+                    "score", F.col("bm25_rank").cast("int"), F.col("vector_rank").cast("int")))
+
+
+def hybrid_top_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    documents, benchmark = scan_tables(spark, base_dir, "documents", "benchmark")
+    return hybrid_top_k(documents, benchmark)
+
+
 def vector_top_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return vector_top_k(*scan_tables(spark, base_dir, "embeddings"))
 
