@@ -42,6 +42,8 @@ FILTERED_TOP_K_SQL = _top_k_sql("AND q.label = c.label")
 BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
+# Decimal places kept of BM25 and cosine scores before ranking.
+SCORE_DIGITS = 9
 
 
 def terms(text: Column) -> Column:
@@ -67,10 +69,11 @@ def hybrid_top_k(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     and mean length) reach the driver.
     """
     doc_tf = term_counts(documents, "doc_id", "text")
-    stats = doc_tf.groupBy("id").agg(F.sum("tf").alias("dl")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
-    n_docs, avgdl = int(stats["n"] or 0), float(stats["avgdl"] or 0.0)
-    if n_docs == 0:
+    # Every document counts towards N and the mean length, empty ones included.
+    n_docs = documents.where(F.col("doc_id").isNotNull()).count()
+    total_terms = doc_tf.agg(F.sum("tf")).first()[0] or 0
+    avgdl = float(total_terms) / n_docs if n_docs else 0.0
+    if n_docs == 0 or avgdl == 0.0:
         return documents.sparkSession.createDataFrame(
             [], "query_id long, rank int, doc_id long, score double, bm25_rank int, vector_rank int")
     df = doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
@@ -95,10 +98,15 @@ def hybrid_top_k(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
               .withColumn("cosine", F.when((F.col("dnorm") > 0) & (F.col("qnorm") > 0),
                                            F.col("dot") / (F.col("dnorm") * F.col("qnorm"))).otherwise(0.0)))
     per_q = Window.partitionBy("query_id")
-    ranked = (scored
+    # Sums over terms arrive in any order, so identical documents can differ in the
+    # last bits; rounding makes exact copies tie, and ties go to the lower doc id.
+    ranked = (scored.withColumn("bm25", F.round("bm25", SCORE_DIGITS))
+              .withColumn("cosine", F.round("cosine", SCORE_DIGITS))
               .withColumn("bm25_rank", F.row_number().over(per_q.orderBy(F.desc("bm25"), "doc_id")))
               .withColumn("vector_rank", F.row_number().over(per_q.orderBy(F.desc("cosine"), "doc_id")))
-              .withColumn("score", 1.0 / (RRF_K + F.col("bm25_rank")) + 1.0 / (RRF_K + F.col("vector_rank"))))
+              # 1/(K+a) + 1/(K+b) written as one exact fraction, so swapped ranks tie exactly.
+              .withColumn("score", (2 * RRF_K + F.col("bm25_rank") + F.col("vector_rank")).cast("double")
+                          / ((RRF_K + F.col("bm25_rank")) * (RRF_K + F.col("vector_rank"))).cast("double")))
     return (ranked.withColumn("rank", F.row_number().over(per_q.orderBy(F.desc("score"), "doc_id")))
             .where(F.col("rank") <= k)
             .select(F.col("query_id").cast("long"), F.col("rank").cast("int"), F.col("doc_id").cast("long"),
