@@ -1,6 +1,6 @@
 """Structured requests: a validated description of a query, run with the DataFrame API.
 
-A request names a base table, equi-joins along known keys, AND-ed
+A request names a base table, equi-joins (inner, left, right or full) along known keys, AND-ed
 predicates, either a projection or a grouping with aggregates, an ordering
 and a limit.  Validation checks every table, join, column, operator and
 aggregate against fixed allow-lists before anything runs, values are bound
@@ -29,14 +29,16 @@ JOINS = {
     frozenset(["finding", "assets"]): ["platform_account_id", "serial_number"],
     frozenset(["finding", "assessment"]): ["platform_account_id", "assessment_id"],
 }
-OPERATORS = {"=", "!=", "<", "<=", ">", ">=", "in", "contains", "is_null", "not_null"}
+OPERATORS = {"=", "!=", "<", "<=", ">", ">=", "in", "not_in", "like", "ilike", "contains", "is_null",
+             "not_null"}
+JOIN_TYPES = {"inner", "left", "right", "full"}
 AGGREGATES = {"count", "count_distinct", "sum", "avg", "min", "max"}
 
 
 @dataclass
 class Request:
     source: str
-    joins: list[str] = field(default_factory=list)
+    joins: list[str | tuple[str, str]] = field(default_factory=list)
     where: list[tuple] = field(default_factory=list)
     select: list[str] = field(default_factory=list)
     group_by: list[str] = field(default_factory=list)
@@ -73,7 +75,10 @@ def validate(req: Request) -> set[str]:
     if req.source not in TABLES:
         raise InvalidRequest(f"unknown table {req.source}")
     tables = [req.source]
-    for t in req.joins:
+    for spec in req.joins:
+        t, how = _join_spec(spec)
+        if how not in JOIN_TYPES:
+            raise InvalidRequest(f"unknown join type {how}")
         if t not in TABLES:
             raise InvalidRequest(f"unknown table {t}")
         if not any(frozenset([t, s]) in JOINS for s in tables):
@@ -107,8 +112,14 @@ def _predicate(col: str, op: str, value=None) -> Column:
         return c.isNull()
     if op == "not_null":
         return c.isNotNull()
-    if op == "in":
-        return c.isin(list(value))
+    if op in ("in", "not_in"):
+        if not value:
+            raise InvalidRequest(f"{op} needs a non-empty list")
+        return c.isin(list(value)) if op == "in" else ~c.isin(list(value))
+    if op == "like":
+        return c.like(str(value))
+    if op == "ilike":
+        return F.lower(c).like(str(value).lower())
     if op == "contains":
         return F.coalesce(F.lower(c).contains(str(value).lower()), F.lit(False))
     lit = F.lit(value)
@@ -125,19 +136,24 @@ def _aggregate(func: str, col: str, alias: str) -> Column:
     return expr.alias(alias)
 
 
+def _join_spec(spec: str | tuple[str, str]) -> tuple[str, str]:
+    return (spec, "inner") if isinstance(spec, str) else (spec[0], spec[1])
+
+
 def run_request(spark: SparkSession, base_dir: str, req: Request) -> DataFrame:
     """Validate and run a request over the tables under ``base_dir``."""
     validate(req)
     df = scan_table(spark, base_dir, req.source)
     joined = [req.source]
-    for t in req.joins:
+    for spec in req.joins:
+        t, how = _join_spec(spec)
         other = scan_table(spark, base_dir, t)
         if t in DIMENSIONS:
             other = other.dropDuplicates()
         keys = next(JOINS[frozenset([t, s])] for s in joined if frozenset([t, s]) in JOINS)
         shared = (set(df.columns) & set(other.columns)) - set(keys)
         other = other.select(*keys, *[c for c in other.columns if c not in shared and c not in keys])
-        df = df.join(other, keys)
+        df = df.join(other, keys, how)
         joined.append(t)
     for pred in req.where:
         df = df.where(_predicate(*pred))
