@@ -4,6 +4,7 @@ import json
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from fleetlens.plans import conversation, corpus, retrieval, structured
@@ -162,3 +163,20 @@ def test_structured_request_is_validated(spark, data_root):
                             group_by=["assessment_category"], aggregates=[("count", "*", "n")],
                             order_by=[("n", "desc")], limit=5)
     assert structured.run_request(spark, base, ok).count() <= 5
+
+
+def test_relational_operators_on_made_up_rows(spark):
+    from fleetlens.operators.relational import filter_context, filter_date_bucket, scope_tenant, union_distinct
+    # Made-up rows covering a null value, a repeated row and two tenants.
+    rows = [("PA-1", "S1", 9.8, "2025-01-01 00:00:00"), ("PA-1", "S2", 5.0, "2026-06-01 00:00:00"),
+            ("PA-2", "S3", None, None), ("PA-2", "S3", None, None)]
+    df = (spark.createDataFrame(rows, "platform_account_id string, serial_number string, cvss double, d string")
+          .withColumn("d", F.col("d").cast("timestamp")))
+    cols = {"serialNumber": "serial_number", "cvss": "cvss"}
+    got = filter_context(df, {"serialNumberEquals": ["S1", "S2"], "cvssGreaterThan": ["6"]}, cols)
+    assert [r.serial_number for r in got.collect()] == ["S1"]
+    assert filter_context(df, {"serialNumber": None}, cols).count() == 4
+    assert scope_tenant(df, ["PA-2"]).count() == 2
+    assert scope_tenant(df, df.where("serial_number = 'S1'")).count() == 2
+    assert [r.serial_number for r in filter_date_bucket(df, "d", ["0_6_months"]).collect()] == ["S2"]
+    assert union_distinct(df, df).count() == 3
