@@ -50,7 +50,7 @@ def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     state.update((True,))
     # Keep the key until the watermark passes this event's time plus the allowed lateness.
     created_ms = int(pd.Timestamp(first["created_at"].iloc[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(created_ms + 3_600_000)
+    state.setTimeoutTimestamp(max(created_ms + 3_600_000, state.getCurrentWatermarkMs() + 1))
     yield first[PROGRESS_COLUMNS]
 
 
@@ -151,7 +151,7 @@ def _switches(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     state.update((rows["entities"].iloc[-1],))
     # A thread idle for a day of event time is over; its state goes once the watermark passes that.
     last_ms = int(pd.Timestamp(rows["start_time"].max()).value // 1_000_000)
-    state.setTimeoutTimestamp(last_ms + 24 * 3600 * 1000)
+    state.setTimeoutTimestamp(max(last_ms + 24 * 3600 * 1000, state.getCurrentWatermarkMs() + 1))
     out = rows[["trace_id", "thread_id", "start_time"]].copy()
     out["label"] = labels
     yield out
