@@ -154,31 +154,43 @@ SELECT thread_id, trace_id, CAST(rank AS INTEGER) AS rank, words FROM (
 # Request wording that asks about the whole fleet rather than one entity.
 FLEET_WORDS = ["all ", "my fleet", "fleet", "across", "every", "how many", "total", "overall",
                "my network", "my devices", "my assets"]
-# Entity ids a prompt or history can name directly.
-NAMED_ENTITY = r"(?i)(CVE-\d{4}-\d{4,7}|FN\d{3,6}|rule-\d{5}|\b[A-Z]{3}[0-9A-Z]{8}\b|cisco-sa-[a-z0-9-]+)"
+# Entity ids a prompt or history can name directly: CVE ids, field notices,
+# rules, advisory ids and device serial numbers.
+NAMED_ENTITY = (r"(?i)(CVE-\d{4}-\d{4,7}|FN\d{3,6}|rule-\d{5}|\bfsa-[a-z0-9-]+-\d{5}\b"
+                r"|\b[A-Z]{3}[0-9A-Z]{8}\b)")
 
 
 def resolve_scope(traces: DataFrame) -> DataFrame:
     """Which entity each request is about: named in it, the page, the history, the fleet, or unclear.
 
     Rules, first match wins: an id named in the prompt; entity filters of the
-    page or call site; an id named in the carried history; fleet-wide wording;
-    otherwise the assistant should ask for clarification.
+    page or call site; the entity of the thread's latest earlier request that
+    had one, or else an id named in the carried history text; fleet-wide
+    wording; otherwise the assistant should ask for clarification.  The
+    earlier-request lookup is a window over one thread, so it is bounded by
+    the conversation.
     """
     named = F.regexp_extract("input", NAMED_ENTITY, 1)
     page = entity_filters(merged_filters())
-    hist = F.regexp_extract(F.coalesce("history", F.lit("")), NAMED_ENTITY, 1)
+    page_entity = F.when(F.size(page) > 0, F.concat_ws(
+        ";", F.transform(page, lambda e: F.concat(e["key"], F.lit("="), F.array_join(e["value"], ",")))))
+    own = F.when(named != "", F.upper(named)).when(F.size(page) > 0, page_entity)
+    earlier = Window.partitionBy("thread_id").orderBy("start_time", "trace_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    hist_text = F.regexp_extract(F.coalesce("history", F.lit("")), NAMED_ENTITY, 1)
     low = F.lower(F.coalesce("input", F.lit("")))
     fleet = F.lit(False)
     for w in FLEET_WORDS:
         fleet = fleet | low.contains(w)
-    page_entity = F.when(F.size(page) > 0, F.concat_ws(
-        ";", F.transform(page, lambda e: F.concat(e["key"], F.lit("="), F.array_join(e["value"], ",")))))
-    scope = (F.when(named != "", "named_entity").when(F.size(page) > 0, "page")
-             .when(hist != "", "history").when(fleet, "fleet").otherwise("clarify"))
-    entity = (F.when(named != "", F.upper(named)).when(F.size(page) > 0, page_entity)
-              .when(hist != "", F.upper(hist)))
-    return traces.select("trace_id", "thread_id", scope.alias("scope"), entity.alias("entity"))
+    steps = (traces.select("trace_id", "thread_id", "start_time", own.alias("own"),
+                           (named != "").alias("is_named"), hist_text.alias("hist_text"), fleet.alias("fleet"))
+             .withColumn("prior", F.last("own", ignorenulls=True).over(earlier)))
+    history_entity = F.coalesce(F.col("prior"), F.when(F.col("hist_text") != "", F.upper("hist_text")))
+    scope = (F.when(F.col("is_named"), "named_entity").when(F.col("own").isNotNull(), "page")
+             .when(history_entity.isNotNull(), "history").when(F.col("fleet"), "fleet").otherwise("clarify"))
+    entity = F.coalesce(F.col("own"), history_entity)
+    return steps.select("trace_id", "thread_id", scope.alias("scope"),
+                        F.when(scope.isin("fleet", "clarify"), F.lit(None)).otherwise(entity).alias("entity"))
 
 
 def history_to_turns_job(spark: SparkSession, base_dir: str) -> DataFrame:

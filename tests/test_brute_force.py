@@ -180,3 +180,22 @@ def test_relational_operators_on_made_up_rows(spark):
     assert scope_tenant(df, df.where("serial_number = 'S1'")).count() == 2
     assert [r.serial_number for r in filter_date_bucket(df, "d", ["0_6_months"]).collect()] == ["S2"]
     assert union_distinct(df, df).count() == 3
+
+
+def test_resolve_scope_on_made_up_threads(spark):
+    from datetime import datetime
+
+    from fleetlens.sources.schemas import SCHEMAS
+    # Made-up requests: thread A names a CVE then asks a follow-up; thread B asks fleet-wide, then is vague.
+    ctx = (None, None, None, None, None, None, None, None, None)
+
+    def row(tid, thread, minute, text):
+        return (tid, thread, 1, datetime(2026, 1, 5).date(), datetime(2026, 1, 5, 10, minute), datetime(2026, 1, 5),
+                "assets", text, None, "execute", None, None, ctx, None, None, None, None)
+
+    rows = [row("a1", "A", 1, "Is CVE-2024-12345 affecting me?"), row("a2", "A", 2, "which devices?"),
+            row("b1", "B", 1, "how many assets do I have"), row("b2", "B", 2, "hello")]
+    df = spark.createDataFrame(rows, SCHEMAS["traces"])
+    got = {r.trace_id: (r.scope, r.entity) for r in conversation.resolve_scope(df).collect()}
+    assert got == {"a1": ("named_entity", "CVE-2024-12345"), "a2": ("history", "CVE-2024-12345"),
+                   "b1": ("fleet", None), "b2": ("clarify", None)}
