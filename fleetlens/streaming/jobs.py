@@ -2,8 +2,9 @@
 
 Each job is a transformation of a streaming DataFrame plus a sink:
 
-* progress de-duplication keeps, per event id, the first-arriving copy in
-  per-key state that expires with a one-hour event-time watermark, and
+* progress de-duplication keeps, per request, the ids of events already
+  delivered (the first-arriving copy wins) in state that expires with a
+  one-hour event-time watermark, and
   appends to a file sink whose commit log makes a restart resume with no
   duplicate and no loss;
 * the execution trend is a windowed aggregation in update mode; every
@@ -39,26 +40,35 @@ PROGRESS_SCHEMA = ("event_id long, request_id string, context_id string, status
 
 # ------------------------------------------------------------ progress
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(batches))
-    if state.exists:
+    rows = pd.concat(list(batches)).sort_values(["received_at", "event_id"], kind="stable")
+    rows = rows.drop_duplicates("event_id", keep="first")
+    seen = set(json.loads(state.get[0])) if state.exists else set()
+    fresh = rows[~rows["event_id"].isin(seen)]
+    if fresh.empty:
         return
-    first = rows.sort_values("received_at", kind="stable").head(1)
-    state.update((True,))
-    # Keep the key until the watermark passes this event's time plus the allowed lateness.
-    created_ms = int(pd.Timestamp(first["created_at"].iloc[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(max(created_ms + 3_600_000, state.getCurrentWatermarkMs() + 1))
-    yield first[PROGRESS_COLUMNS]
+    seen.update(int(e) for e in fresh["event_id"])
+    state.update((json.dumps(sorted(seen)),))
+    # Keep the request's seen ids until the watermark passes its newest event plus the lateness.
+    newest_ms = int(pd.Timestamp(rows["created_at"].max()).value // 1_000_000)
+    state.setTimeoutTimestamp(max(newest_ms + 3_600_000, state.getCurrentWatermarkMs() + 1))
+    yield fresh[PROGRESS_COLUMNS]
 
 
 def dedup_progress(events: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Each progress event once, carrying its earliest-received copy, as events arrive."""
+    """Each progress event once, carrying its earliest-received copy, as events arrive.
+
+    State is kept per request (the ids of its events already delivered), so
+    one Python call handles all events of a request in a micro-batch; a
+    request's events are few, and its state expires an hour of event time
+    after its newest event.
+    """
     return (events.withWatermark("created_at", lateness)
-            .groupBy("event_id")
-            .applyInPandasWithState(_first_copy, PROGRESS_SCHEMA, "seen boolean", "append",
+            .groupBy("request_id")
+            .applyInPandasWithState(_first_copies, PROGRESS_SCHEMA, "seen string", "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
