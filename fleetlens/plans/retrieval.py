@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.knn import cosine_top_k
+from fleetlens.session import table_dir
+from fleetlens.sources.snapshots import write_snapshot
 from fleetlens.sources.tables import scan_tables
 
 
@@ -57,31 +59,39 @@ def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def hybrid_top_k(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def term_index(documents: DataFrame) -> DataFrame:
+    """Inverted index rows (doc_id, term, tf, dl): term counts per document and its length.
+
+    The document length is a sum over the document's own terms, taken with a
+    window per document (bounded by one text), so no join is needed.
+    """
+    tf = term_counts(documents.where(F.col("doc_id").isNotNull()), "doc_id", "text")
+    return (tf.withColumn("dl", F.sum("tf").over(Window.partitionBy("id")))
+            .select(F.col("id").alias("doc_id"), "term", "tf", "dl"))
+
+
+def hybrid_top_k(index: DataFrame, n_docs: int, queries: DataFrame, k: int = 10) -> DataFrame:
     """Per query, documents ranked by fusing a BM25 ranking with a TF-IDF cosine ranking.
 
-    Both scores are sums over the terms a query shares with a document, so
-    one equi-join of query terms with the document term index yields every
-    document with a non-zero score; documents sharing no term score zero in
-    both rankings and cannot enter the top ``k``.  The two rankings are fused
-    by reciprocal rank (``1 / (60 + rank)`` summed), a standard rule that
-    needs no score calibration.  Only two corpus statistics (document count
-    and mean length) reach the driver.
+    ``index`` is a term index of the corpus (see ``term_index``) and
+    ``n_docs`` the number of documents, empty ones included.  Both scores
+    are sums over the terms a query shares with a document, so one equi-join
+    of query terms with the index yields every document with a non-zero
+    score; documents sharing no term score zero in both rankings and cannot
+    enter the top ``k``.  The two rankings are fused by reciprocal rank
+    (``1 / (60 + rank)`` summed), a standard rule that needs no score
+    calibration.
     """
-    doc_tf = term_counts(documents, "doc_id", "text")
-    # Every document counts towards N and the mean length, empty ones included.
-    n_docs = documents.where(F.col("doc_id").isNotNull()).count()
-    total_terms = doc_tf.agg(F.sum("tf")).first()[0] or 0
+    total_terms = index.agg(F.sum("tf")).first()[0] or 0
     avgdl = float(total_terms) / n_docs if n_docs else 0.0
     if n_docs == 0 or avgdl == 0.0:
-        return documents.sparkSession.createDataFrame(
+        return index.sparkSession.createDataFrame(
             [], "query_id long, rank int, doc_id long, score double, bm25_rank int, vector_rank int")
-    df = doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     bm25_idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     plain_idf = F.log(F.lit(float(n_docs)) / F.col("df"))
-    lengths = doc_tf.groupBy("id").agg(F.sum("tf").alias("dl"))
-    doc_w = (doc_tf.join(df, "term").join(lengths, "id")
-             .select(F.col("id").alias("doc_id"), "term", "df",
+    doc_w = (index.join(df, "term")
+             .select("doc_id", "term",
                      (bm25_idf * F.col("tf") * (BM25_K1 + 1)
                       / (F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.lit(avgdl))))
                      .alias("bm25"),
@@ -113,9 +123,18 @@ def hybrid_top_k(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
                     "score", F.col("bm25_rank").cast("int"), F.col("vector_rank").cast("int")))
 
 
+def build_term_index(spark: SparkSession, documents: DataFrame, out_dir: str) -> DataFrame:
+    """Write the corpus term index as a table and return it read back from the files."""
+    index = term_index(documents)
+    path = write_snapshot(index, out_dir)
+    return spark.read.schema(index.schema).parquet(path)
+
+
 def hybrid_top_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
     documents, benchmark = scan_tables(spark, base_dir, "documents", "benchmark")
-    return hybrid_top_k(documents, benchmark)
+    index = build_term_index(spark, documents, table_dir(spark, "term_index", base_dir))
+    n_docs = documents.where(F.col("doc_id").isNotNull()).count()
+    return hybrid_top_k(index, n_docs, benchmark)
 
 
 def vector_top_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
