@@ -21,6 +21,7 @@ from fleetlens.functions.numeric import count_if, percent
 from fleetlens.functions.payload import field, is_json_object, parse_payload
 from fleetlens.functions.text import norm_upper
 from fleetlens.session import run_dir
+from fleetlens.sources.snapshots import spread_by
 from fleetlens.sources.tables import scan_table, scan_tables
 
 ASSET = ["platform_account_id", "serial_number"]
@@ -478,7 +479,7 @@ SNAPSHOT_COLUMNS = ["finding_id", "platform_account_id", "assessment_id", "execu
 def write_latest_snapshot(spark: SparkSession, finding: DataFrame, out_dir: str) -> DataFrame:
     """Write the latest-execution findings partitioned by tenant; return them read back."""
     snap = latest_execution(finding)
-    (snap.repartition("platform_account_id").write.mode("errorifexists")
+    (spread_by(snap, "platform_account_id", "finding_id").write.mode("errorifexists")
      .partitionBy("platform_account_id").parquet(out_dir))
     return spark.read.schema(snap.schema).parquet(out_dir).select(*SNAPSHOT_COLUMNS)
 

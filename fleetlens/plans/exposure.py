@@ -26,6 +26,7 @@ from fleetlens.functions.dates import DEFAULT_AS_OF, in_range, parse_iso, shift_
 from fleetlens.functions.numeric import count_if, percent
 from fleetlens.functions.text import contains_word, norm_lower, norm_upper
 from fleetlens.session import run_dir
+from fleetlens.sources.snapshots import spread_by
 from fleetlens.sources.tables import scan_tables
 
 ASSET = ["platform_account_id", "serial_number"]
@@ -248,7 +249,7 @@ def export_critical_devices(spark: SparkSession, rows: DataFrame, out_dir: str)
     Returns the rows read back from the Parquet copy, so later steps start
     from the written files instead of recomputing the joins.
     """
-    (rows.repartition("platform_account_id").write.mode("errorifexists")
+    (spread_by(rows, "platform_account_id", "serial_number").write.mode("errorifexists")
      .partitionBy("platform_account_id").option("header", True).csv(f"{out_dir}/csv"))
     rows.write.mode("errorifexists").parquet(f"{out_dir}/parquet")
     return spark.read.schema(rows.schema).parquet(f"{out_dir}/parquet")

@@ -15,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "v="
 
@@ -80,3 +81,14 @@ def upsert_snapshot(spark: SparkSession, updates: DataFrame, table_dir: str,
     merged = updates if current is None else updates.unionByName(
         current.select(*updates.columns).join(updates.select(*key), key, "left_anti"))
     return write_snapshot(merged, table_dir)
+
+
+def spread_by(df: DataFrame, key: str, spread_col: str, ways: int = 16) -> DataFrame:
+    """Repartition so each ``key`` value's rows go to up to ``ways`` tasks.
+
+    Writing a table partitioned by ``key`` then makes a few files per key
+    value, while a key holding a large share of the rows (a hot tenant) is
+    still written by ``ways`` tasks instead of one.
+    """
+    salt = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(ways))
+    return df.repartition(key, salt)
