@@ -160,15 +160,20 @@ NAMED_ENTITY = (r"(?i)(CVE-\d{4}-\d{4,7}|FN\d{3,6}|rule-\d{5}|\bfsa-[a-z0-9-]+-\
                 r"|\b[A-Z]{3}[0-9A-Z]{8}\b)")
 
 
+# Words that point at the entity in view ("this", "it") rather than naming one.
+DEICTIC = r"(?i)\b(this|it|that|these|those)\b"
+
+
 def resolve_scope(traces: DataFrame) -> DataFrame:
     """Which entity each request is about: named in it, the page, the history, the fleet, or unclear.
 
-    Rules, first match wins: an id named in the prompt; entity filters of the
-    page or call site; the entity of the thread's latest earlier request that
-    had one, or else an id named in the carried history text; fleet-wide
-    wording; otherwise the assistant should ask for clarification.  The
-    earlier-request lookup is a window over one thread, so it is bounded by
-    the conversation.
+    Precedence: an id named in the prompt wins.  A prompt that points at
+    something ("this", "it") takes the page's entity filters, else the
+    thread's earlier entity, else asks for clarification.  Fleet-wide
+    wording then drops any scope.  Otherwise the page applies, else the
+    thread's earlier entity, else clarification.  The earlier entity is the
+    latest one of the thread's earlier requests (a window over one thread,
+    bounded by the conversation), or an id named in the carried history.
     """
     named = F.regexp_extract("input", NAMED_ENTITY, 1)
     page = entity_filters(merged_filters())
@@ -178,19 +183,29 @@ def resolve_scope(traces: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("thread_id").orderBy("start_time", "trace_id").rowsBetween(
         Window.unboundedPreceding, -1)
     hist_text = F.regexp_extract(F.coalesce("history", F.lit("")), NAMED_ENTITY, 1)
-    low = F.lower(F.coalesce("input", F.lit("")))
+    text = F.coalesce("input", F.lit(""))
+    low = F.lower(text)
     fleet = F.lit(False)
     for w in FLEET_WORDS:
         fleet = fleet | low.contains(w)
     steps = (traces.select("trace_id", "thread_id", "start_time", own.alias("own"),
-                           (named != "").alias("is_named"), hist_text.alias("hist_text"), fleet.alias("fleet"))
+                           F.when(named != "", F.upper(named)).alias("named"), page_entity.alias("page"),
+                           hist_text.alias("hist_text"), fleet.alias("fleet"),
+                           text.rlike(DEICTIC).alias("deictic"))
              .withColumn("prior", F.last("own", ignorenulls=True).over(earlier)))
-    history_entity = F.coalesce(F.col("prior"), F.when(F.col("hist_text") != "", F.upper("hist_text")))
-    scope = (F.when(F.col("is_named"), "named_entity").when(F.col("own").isNotNull(), "page")
-             .when(history_entity.isNotNull(), "history").when(F.col("fleet"), "fleet").otherwise("clarify"))
-    entity = F.coalesce(F.col("own"), history_entity)
-    return steps.select("trace_id", "thread_id", scope.alias("scope"),
-                        F.when(scope.isin("fleet", "clarify"), F.lit(None)).otherwise(entity).alias("entity"))
+    history = F.coalesce(F.col("prior"), F.when(F.col("hist_text") != "", F.upper("hist_text")))
+    has_page, has_history = F.col("page").isNotNull(), history.isNotNull()
+    scope = (F.when(F.col("named").isNotNull(), "named_entity")
+             .when(F.col("deictic") & has_page, "page")
+             .when(F.col("deictic") & has_history, "history")
+             .when(F.col("deictic"), "clarify")
+             .when(F.col("fleet"), "fleet")
+             .when(has_page, "page")
+             .when(has_history, "history")
+             .otherwise("clarify"))
+    entity = (F.when(scope == "named_entity", F.col("named")).when(scope == "page", F.col("page"))
+              .when(scope == "history", history))
+    return steps.select("trace_id", "thread_id", scope.alias("scope"), entity.alias("entity"))
 
 
 def history_to_turns_job(spark: SparkSession, base_dir: str) -> DataFrame:

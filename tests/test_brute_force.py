@@ -193,9 +193,12 @@ def test_resolve_scope_on_made_up_threads(spark):
         return (tid, thread, 1, datetime(2026, 1, 5).date(), datetime(2026, 1, 5, 10, minute), datetime(2026, 1, 5),
                 "assets", text, None, "execute", None, None, ctx, None, None, None, None)
 
-    rows = [row("a1", "A", 1, "Is CVE-2024-12345 affecting me?"), row("a2", "A", 2, "which devices?"),
-            row("b1", "B", 1, "how many assets do I have"), row("b2", "B", 2, "hello")]
+    rows = [row("a1", "A", 1, "Is CVE-2024-12345 affecting me?"), row("a2", "A", 2, "which devices have it?"),
+            row("a3", "A", 3, "how many assets across my fleet?"),
+            row("b1", "B", 1, "how many assets do I have"), row("b2", "B", 2, "hello"),
+            row("b3", "B", 3, "tell me more about this")]
     df = spark.createDataFrame(rows, SCHEMAS["traces"])
     got = {r.trace_id: (r.scope, r.entity) for r in conversation.resolve_scope(df).collect()}
     assert got == {"a1": ("named_entity", "CVE-2024-12345"), "a2": ("history", "CVE-2024-12345"),
-                   "b1": ("fleet", None), "b2": ("clarify", None)}
+                   "a3": ("fleet", None), "b1": ("fleet", None), "b2": ("clarify", None),
+                   "b3": ("clarify", None)}
