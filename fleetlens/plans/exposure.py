@@ -191,6 +191,19 @@ def advisories_json_per_asset(psirts: DataFrame, bulletins: DataFrame,
                   {"ignoreNullFields": "false"}).alias("advisories"))
 
 
+# The same arrays in DuckDB; ``advisories`` compares as parsed JSON.
+ADVISORIES_JSON_ARRAYS_SQL = """
+WITH f AS (SELECT DISTINCT p.platform_account_id, p.serial_number, p.psirt_id,
+             lower(trim(b.severity_level_name)) AS severity, upper(trim(p.vulnerability_status)) AS status
+           FROM psirts p JOIN bulletins b ON b.psirt_id = p.psirt_id
+           WHERE lower(trim(b.severity_level_name)) IN ('critical', 'high'))
+SELECT platform_account_id, serial_number,
+  to_json(list({'psirt_id': psirt_id, 'severity': severity, 'status': status}
+               ORDER BY psirt_id, severity, status NULLS FIRST))::VARCHAR AS advisories
+FROM f GROUP BY 1, 2
+"""
+
+
 def advisories_published_within(bulletins: DataFrame, months: int = 12,
                                 as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Advisories published in the ``months`` before ``as_of``; bad date text drops out."""
@@ -277,6 +290,19 @@ def assets_for_advisory(bulletins: DataFrame, psirts: DataFrame, cve: str | None
             .distinct())
 
 
+ASSETS_FOR_ADVISORY_SQL = """
+WITH lo AS (SELECT min(psirt_id) AS id FROM bulletins WHERE cve_id IS NOT NULL AND psirt_id IS NOT NULL),
+param AS (SELECT upper(min(trim(string_split(cve_id, ',')[1]))) AS cve FROM bulletins
+          WHERE cve_id IS NOT NULL AND psirt_id = (SELECT id FROM lo)),
+items AS (SELECT psirt_id, upper(trim(unnest(string_split(cve_id, ',')))) AS cve FROM bulletins
+          WHERE psirt_id IS NOT NULL),
+ids AS (SELECT DISTINCT psirt_id FROM items WHERE cve <> '' AND cve = (SELECT cve FROM param))
+SELECT DISTINCT platform_account_id, serial_number, psirt_id, upper(trim(vulnerability_status)) AS status,
+       vulnerability_reason
+FROM psirts WHERE psirt_id IN (SELECT psirt_id FROM ids)
+"""
+
+
 def assets_for_field_notice(field_notices: DataFrame, notice_bulletins: DataFrame,
                             assets: DataFrame) -> DataFrame:
     """Which active field notices hit which devices, with notice name and rating."""

@@ -202,3 +202,12 @@ def test_resolve_scope_on_made_up_threads(spark):
     assert got == {"a1": ("named_entity", "CVE-2024-12345"), "a2": ("history", "CVE-2024-12345"),
                    "a3": ("fleet", None), "b1": ("fleet", None), "b2": ("clarify", None),
                    "b3": ("clarify", None)}
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_advisory_json_arrays_match_sql(spark, data_root, dataset):
+    from fleetlens.plans import exposure
+    base = f"{data_root}/{dataset}"
+    got = [tuple(r) for r in exposure.advisories_json_per_asset_job(spark, base).collect()]
+    want = duck(base).execute(exposure.ADVISORIES_JSON_ARRAYS_SQL).fetchall()
+    assert_same(got, want, json_columns=(2,))
