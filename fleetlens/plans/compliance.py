@@ -105,25 +105,32 @@ def asset_ratings(scoped: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- operators
 
 def compliance_posture(finding: DataFrame) -> DataFrame:
-    """Per tenant: assets and rules evaluated and failing, checks and pass rate."""
-    f = latest_execution(finding).where(is_failure() | is_pass())
-    assets = (f.groupBy(*ASSET).agg(F.max(is_failure().cast("int")).alias("fail"))
-              .groupBy("platform_account_id")
-              .agg(F.count(F.lit(1)).alias("assets_evaluated"),
-                   F.sum("fail").cast("long").alias("assets_failing")))
-    rules = (f.groupBy("platform_account_id", "source_id")
-             .agg(F.max(is_failure().cast("int")).alias("fail"))
-             .where(F.col("source_id").isNotNull())
-             .groupBy("platform_account_id")
-             .agg(F.count(F.lit(1)).alias("rules_evaluated"),
-                  F.sum("fail").cast("long").alias("rules_failing")))
-    checks = f.groupBy("platform_account_id").agg(
-        F.count(F.lit(1)).alias("checks"), count_if(is_pass()).alias("passes"))
-    return (assets.join(rules, "platform_account_id", "full").join(checks, "platform_account_id", "full")
-            .select("platform_account_id", "assets_evaluated", "assets_failing",
-                    F.coalesce("rules_evaluated", F.lit(0)).alias("rules_evaluated"),
-                    F.coalesce("rules_failing", F.lit(0)).alias("rules_failing"),
-                    "checks", percent("passes", "checks").alias("pass_pct")))
+    """Per tenant: assets and rules evaluated and failing, checks and pass rate.
+
+    One scan: grouping sets reduce the scoped rows to (tenant, asset) and
+    (tenant, rule) grains in the same aggregation (both combined map-side),
+    and a second aggregation counts each grain per tenant.
+    """
+    f = (latest_execution(finding).where(is_failure() | is_pass())
+         .select("platform_account_id", "serial_number", "source_id",
+                 is_failure().cast("int").alias("fail"), is_pass().cast("int").alias("ok")))
+    keys = ["platform_account_id", "serial_number", "source_id"]
+    grains = (f.groupingSets([["platform_account_id", "serial_number"], ["platform_account_id", "source_id"]],
+                             *keys)
+              .agg(F.grouping_id().alias("gid"), F.max("fail").alias("fail"),
+                   F.count(F.lit(1)).alias("n"), F.sum("ok").alias("ok")))
+    # grouping_id sets a bit for each missing column: the asset grain lacks source_id (1),
+    # the rule grain lacks serial_number (2).
+    asset, rule = F.col("gid") == 1, (F.col("gid") == 2) & F.col("source_id").isNotNull()
+    counts = grains.groupBy("platform_account_id").agg(
+        count_if(asset).alias("assets_evaluated"),
+        count_if(asset & (F.col("fail") == 1)).alias("assets_failing"),
+        count_if(rule).alias("rules_evaluated"),
+        count_if(rule & (F.col("fail") == 1)).alias("rules_failing"),
+        F.sum(F.when(asset, F.col("n"))).alias("checks"),
+        F.sum(F.when(asset, F.col("ok"))).alias("passes"))
+    return counts.select("platform_account_id", "assets_evaluated", "assets_failing", "rules_evaluated",
+                         "rules_failing", "checks", percent("passes", "checks").alias("pass_pct"))
 
 
 COMPLIANCE_POSTURE_SQL = LATEST_CTE + """
