@@ -85,29 +85,41 @@ FROM assets WHERE last_date_of_support < TIMESTAMP '2027-04-01'
 """
 
 
-def _mode(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """Per ``key``, the most frequent non-null ``value``, ties to the smallest."""
-    counted = (df.select(key, value.alias("v")).where(F.col("v").isNotNull())
-               .groupBy(key, "v").agg(F.count(F.lit(1)).alias("n")))
-    return (counted.groupBy(key).agg(F.min(F.struct((-F.col("n")).alias("n"), "v")).alias("m"))
-            .select(key, F.col("m.v").alias(name)))
-
-
 def ldos_summary(assets: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per tenant, chassis past last date of support with coverage split and top family and site."""
-    past = assets.where((F.col("equipment_type") == "CHASSIS")
-                        & (F.col("last_date_of_support") < ts(as_of)))
-    totals = past.groupBy("platform_account_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        count_if(F.col("coverage_status") == "COVERED").alias("covered"),
-        count_if(F.col("coverage_status") == "EXTENDED").alias("extended"),
-        F.min("last_date_of_support").alias("oldest_ldos"))
-    fam = _mode(past, "platform_account_id", F.col("product_family"), "top_family")
-    loc = _mode(past, "platform_account_id", F.trim("location"), "top_location")
-    return (totals.join(fam, "platform_account_id", "left").join(loc, "platform_account_id", "left")
-            .select("platform_account_id", "total", "covered", "extended",
-                    (F.col("total") - F.col("covered") - F.col("extended")).alias("uncovered"),
-                    "oldest_ldos", "top_family", "top_location"))
+    """Per tenant, chassis past last date of support with coverage split and top family and site.
+
+    One scan: grouping sets produce the tenant totals and the per-family and
+    per-site counts in one aggregation, and a second aggregation per tenant
+    picks the most frequent family and site (ties to the smallest name).
+    """
+    past = (assets.where((F.col("equipment_type") == "CHASSIS")
+                         & (F.col("last_date_of_support") < ts(as_of)))
+            .select("platform_account_id", "product_family", F.trim("location").alias("site"),
+                    "coverage_status", "last_date_of_support"))
+    keys = ["platform_account_id", "product_family", "site"]
+    g = (past.groupingSets([["platform_account_id"], ["platform_account_id", "product_family"],
+                            ["platform_account_id", "site"]], *keys)
+         .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"),
+              count_if(F.col("coverage_status") == "COVERED").alias("covered"),
+              count_if(F.col("coverage_status") == "EXTENDED").alias("extended"),
+              F.min("last_date_of_support").alias("oldest_ldos")))
+    # grouping_id sets a bit for each missing column: tenant only 3, family grain 1, site grain 2.
+    tenant, family, site = F.col("gid") == 3, F.col("gid") == 1, F.col("gid") == 2
+
+    def mode(cond, col: str):
+        pick = F.when(cond & F.col(col).isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col(col).alias("v")))
+        return F.min(pick)["v"]
+
+    out = g.groupBy("platform_account_id").agg(
+        F.max(F.when(tenant, F.col("n"))).alias("total"),
+        F.max(F.when(tenant, F.col("covered"))).alias("covered"),
+        F.max(F.when(tenant, F.col("extended"))).alias("extended"),
+        F.max(F.when(tenant, F.col("oldest_ldos"))).alias("oldest_ldos"),
+        mode(family, "product_family").alias("top_family"),
+        mode(site, "site").alias("top_location"))
+    return out.select("platform_account_id", "total", "covered", "extended",
+                      (F.col("total") - F.col("covered") - F.col("extended")).alias("uncovered"),
+                      "oldest_ldos", "top_family", "top_location")
 
 
 LDOS_SUMMARY_SQL = """
