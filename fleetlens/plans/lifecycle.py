@@ -407,12 +407,15 @@ FROM m LEFT JOIN c2 USING (product_id) LEFT JOIN x USING (product_id)
 
 def tenant_kpis(assets: DataFrame, psirts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per tenant percentages used to compare tenants with their peers."""
-    exposed = _flag_keys(psirts.where(F.col("psirt_id").isNotNull()), "exposed")
-    vul = _flag_keys(psirts.where(norm_upper("vulnerability_status") == "VUL"), "vul")
+    # One pass over the matches gives both flags per asset, then one join.
+    flags = (psirts.select(*ASSET, F.col("psirt_id").isNotNull().alias("e"),
+                           F.coalesce(norm_upper("vulnerability_status") == "VUL", F.lit(False)).alias("v"))
+             .where(F.col("e") | F.col("v"))
+             .groupBy(*ASSET).agg(F.max("e").alias("exposed"), F.max("v").alias("vul")))
     ldos = F.col("last_date_of_support")
     six, twelve = ts(shift_months(as_of, 6)), ts(shift_months(as_of, 12))
     counts = (assets.select(*ASSET, "telemetry_status", "last_date_of_support")
-              .join(exposed, ASSET, "left").join(vul, ASSET, "left")
+              .join(flags, ASSET, "left")
               .groupBy("platform_account_id").agg(
                   F.count(F.lit(1)).alias("assets"),
                   count_if(_flag("exposed")).alias("exposed"),
