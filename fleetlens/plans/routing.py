@@ -294,13 +294,16 @@ GAP_RULES = [
 ]
 
 
+def _gap_pattern(words: list[str]) -> str:
+    """Regex: one of ``words`` (letters, digits and spaces only) starting at a word boundary."""
+    return r"(^|[^\p{L}\p{N}])(" + "|".join(words) + ")"
+
+
 def gap_label(t: Column) -> Column:
     """Label of the first rule whose keyword occurs as a word prefix of the lower-cased text."""
-    import re
     out = None
     for label, words in GAP_RULES:
-        pattern = r"(^|[^\p{L}\p{N}])(" + "|".join(re.escape(w) for w in words) + ")"
-        cond = F.coalesce(t.rlike(pattern), F.lit(False))
+        cond = F.coalesce(t.rlike(_gap_pattern(words)), F.lit(False))
         out = F.when(cond, label) if out is None else out.when(cond, label)
     return out.otherwise("other")
 
@@ -315,6 +318,17 @@ def gap_clusters(traces: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("app")), ",").alias("apps"))
 
 
+GAP_CLUSTERS_SQL = PROMPTS_CTE + """
+, l AS (SELECT lower(text) AS t, app, CASE {cases} ELSE 'other' END AS label
+        FROM p WHERE coalesce(routing_decision, '') <> 'execute')
+SELECT label, count(*) AS traces, count(DISTINCT t) AS distinct_prompts,
+       array_to_string(list_sort(list_distinct(list(app))), ',') AS apps
+FROM l GROUP BY 1
+""".replace("{cases}", " ".join(
+    "WHEN regexp_matches(lower(text), '" + _gap_pattern(words).replace("\\p{L}", "\\pL").replace("\\p{N}", "\\pN")
+    + "') THEN '" + label + "'" for label, words in GAP_RULES))
+
+
 def recurring_prompts(traces: DataFrame, min_repeats: int = 3) -> DataFrame:
     """Per agent, templated prompts asked at least ``min_repeats`` times versus one-off prompts."""
     per_text = (prompts(traces).where(routed())
