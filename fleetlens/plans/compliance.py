@@ -449,6 +449,21 @@ def rating_review_list(finding: DataFrame, assets: DataFrame, k: int = 10) -> Da
     return near.select(*cols).unionByName(low.select(*cols))
 
 
+RATING_REVIEW_LIST_SQL = RATINGS_CTE + """
+, imp AS (SELECT platform_account_id, serial_number, arg_min(importance, id) AS importance
+          FROM assets GROUP BY 1, 2),
+x AS (SELECT rated.*, imp.importance FROM rated LEFT JOIN imp USING (platform_account_id, serial_number)),
+near AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY platform_account_id, rating
+           ORDER BY rating_failures DESC, failures DESC, serial_number) AS INTEGER) AS review_rank
+         FROM x WHERE w BETWEEN 1 AND 3) WHERE review_rank <= 10)
+SELECT platform_account_id, serial_number, 'near_next_rating' AS reason, rating, rating_failures, failures,
+       importance, review_rank FROM near
+UNION ALL
+SELECT platform_account_id, serial_number, 'critical_on_low_importance', rating, rating_failures, failures,
+       importance, CAST(NULL AS INTEGER) FROM x WHERE w = 4 AND (importance IS NULL OR importance = 'Low')
+"""
+
+
 def assessment_status_report(assessment: DataFrame, finding: DataFrame) -> DataFrame:
     """Per configured assessment: latest execution, when it ran, findings and failures."""
     latest = (finding.groupBy(*RUN_KEY)
