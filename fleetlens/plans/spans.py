@@ -184,6 +184,27 @@ def response_audit(traces: DataFrame, spans: DataFrame) -> DataFrame:
     return out.withColumn("flagged", F.col("exposes_internal_id") | (F.col("unsupported_scores") > 0))
 
 
+RESPONSE_AUDIT_SQL = """
+WITH gen AS (SELECT trace_id, coalesce(CASE WHEN json_valid(output) THEN json_extract_string(output, '$.text') END,
+                                       output) AS answer
+             FROM spans WHERE name = 'answer_generation'),
+a AS (SELECT * FROM (SELECT trace_id, output AS answer FROM traces UNION ALL SELECT * FROM gen)
+      WHERE answer IS NOT NULL),
+quoted AS (SELECT DISTINCT trace_id, CAST(unnest(regexp_extract_all(answer, '{score}', 1)) AS DOUBLE) AS number FROM a),
+tooln AS (SELECT DISTINCT trace_id, CAST(unnest(regexp_extract_all(output, '{number}', 0)) AS DOUBLE) AS number
+          FROM spans WHERE name = 'tool_call'),
+uns AS (SELECT trace_id, count(*) AS unsupported_scores FROM quoted q
+        WHERE NOT EXISTS (SELECT 1 FROM tooln t WHERE t.trace_id = q.trace_id AND t.number = q.number) GROUP BY 1),
+qn AS (SELECT trace_id, count(*) AS quoted_scores FROM quoted GROUP BY 1),
+ids AS (SELECT trace_id, bool_or(coalesce(regexp_matches(answer, '{ids}'), false)) AS exposes_internal_id
+        FROM a GROUP BY 1)
+SELECT ids.trace_id, exposes_internal_id, coalesce(quoted_scores, 0) AS quoted_scores,
+       coalesce(unsupported_scores, 0) AS unsupported_scores,
+       exposes_internal_id OR coalesce(unsupported_scores, 0) > 0 AS flagged
+FROM ids LEFT JOIN qn USING (trace_id) LEFT JOIN uns USING (trace_id)
+""".replace("{score}", SCORE_PATTERN).replace("{number}", NUMBER_PATTERN).replace("{ids}", INTERNAL_ID_PATTERN)
+
+
 def span_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return span_latency(*scan_tables(spark, base_dir, "spans"))
 
