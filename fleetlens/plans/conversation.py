@@ -126,6 +126,30 @@ def context_switches(traces: DataFrame) -> DataFrame:
                             switch_label(F.col("prev"), F.col("cur"), F.col("first")).alias("label"))
 
 
+CONTEXT_SWITCHES_SQL = """
+WITH e AS (
+  SELECT trace_id, 1 AS src, unnest(map_entries(context.url_params)) AS kv FROM traces UNION ALL
+  SELECT trace_id, 2, unnest(map_entries(context.page_filters)) FROM traces UNION ALL
+  SELECT trace_id, 3, unnest(map_entries(context.call_filters)) FROM traces),
+w AS (SELECT trace_id, kv.key AS k, kv.value AS v,
+             row_number() OVER (PARTITION BY trace_id, kv.key ORDER BY src DESC) AS n FROM e),
+m AS (SELECT trace_id, list({'key': k, 'value': list_sort(list_distinct(v))} ORDER BY k) AS ent
+      FROM w WHERE n = 1 AND v IS NOT NULL AND len(v) > 0 AND k IN ({keys}) GROUP BY 1),
+t AS (SELECT tr.trace_id, tr.thread_id,
+        coalesce(m.ent, CAST([] AS STRUCT(key VARCHAR, value VARCHAR[])[])) AS cur,
+        row_number() OVER (PARTITION BY tr.thread_id ORDER BY tr.start_time, tr.trace_id) AS n,
+        lag(coalesce(m.ent, CAST([] AS STRUCT(key VARCHAR, value VARCHAR[])[])))
+          OVER (PARTITION BY tr.thread_id ORDER BY tr.start_time, tr.trace_id) AS prev
+      FROM traces tr LEFT JOIN m USING (trace_id))
+SELECT trace_id, thread_id,
+  CASE WHEN n = 1 OR cur = prev THEN 'no_switch'
+       WHEN len(cur) = 0 AND len(prev) > 0 THEN 'filters_cleared'
+       WHEN len(list_filter(prev, lambda x: list_contains(cur, x))) = len(prev) THEN 'filters_narrowed'
+       ELSE 'entity_changed' END AS label
+FROM t
+""".replace("{keys}", "'serialNumber', 'psirtId', 'savId', 'assetId', 'ruleId', 'checkId'")
+
+
 def trim_history(traces: DataFrame, n: int = 5, budget: int = 200) -> DataFrame:
     """Per thread, the newest ``n`` turns whose running word count stays within ``budget``.
 
