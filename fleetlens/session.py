@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,26 +37,16 @@ def build_session(master: str | None = None, app_name: str = "fleetlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir``.  When none is configured
-    and Spark runs in local mode, a fresh folder is made and registered as
-    the checkpoint folder; on a cluster a missing setting is an error,
-    because a machine-local folder would not be visible to other executors.
+    It is the session's ``spark.checkpoint.dir``.  Where that is unset, a folder
+    in the warehouse, which a cluster shares as well, takes its place.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if sc.getCheckpointDir() is not None:
-        return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    made = tempfile.mkdtemp(prefix="fleetlens-")
-    sc.setCheckpointDir(made)
-    spark.conf.set("spark.checkpoint.dir", made)
-    return made
+        "spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/.work"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
