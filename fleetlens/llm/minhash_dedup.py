@@ -10,9 +10,10 @@ the first and a band of the second keys a table: ``2 * SIDE`` bands give ``SIDE
 tables.  A document enters only tables of bands that it shares with another one.
 
 Documents with equal sets are merged first, so any number of copies costs as much as
-one.  In a bucket every member is compared with the smallest one instead of with
-all; pairs of a bucket that are still in different components after that are compared
-as well, so that no link is lost.
+one.  In a bucket every member is compared with the smallest one instead of with all.
+That leaves few groups in several parts.  Pairs of documents from different parts of
+such a group are compared too, block by block, so that no link is lost; only the links
+found leave a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -31,9 +33,13 @@ from fleetlens.sources.tables import scan_table
 
 WORDS, SIMILARITY = 4, 80
 #: Bands of each collection, and MinHash values of each band.  A pair of similarity 0.8 is
-#: missed with a chance of 2 * (1 - 0.8 ** ROWS) ** SIDE, 4 in 100,000.
-SIDE, ROWS, SEED = 16, 3, 11
+#: missed with a chance of 2 * (1 - 0.8 ** ROWS) ** SIDE, 4 in 10,000; one of 0.2, which long
+#: shared passages give, is looked at as rarely.
+SIDE, ROWS, SEED = 16, 4, 11
 CHUNK = 1 << 15
+#: Documents this similar to the smallest of a bucket may belong to one group.
+LOOSE = 60
+BLOCK = 256
 
 
 def shingles(text: bytes | None, words: int = WORDS) -> np.ndarray:
@@ -97,15 +103,60 @@ def buckets(sets: DataFrame) -> DataFrame:
     return keys.join(again.select("bucket", "hub"), "bucket").select("bucket", "id", "hub")
 
 
-def confirmed(pairs: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose full sets (``id``, ``items``) are similar enough."""
+def similarities(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """``a, b, inter, total`` of all pairs whose sizes allow at least ``LOOSE``: sizes of intersection and union."""
     def end(name: str) -> DataFrame:
         return full.select(F.col("id").alias(name), F.col("items").alias(f"items_{name}"), F.col("n").alias(f"n_{name}"))
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * similarity
-    sized = (pairs.join(end("a").drop("items_a"), "a").join(end("b").drop("items_b"), "b").where(fits).select("a", "b"))
+    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * LOOSE
+    sized = pairs.join(end("a").drop("items_a"), "a").join(end("b").drop("items_b"), "b").where(fits).select("a", "b")
     both = F.size(F.array_intersect("items_a", "items_b"))
-    return (sized.join(end("a"), "a").join(end("b"), "b")
-            .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * similarity).select("a", "b"))
+    return (sized.join(end("a"), "a").join(end("b"), "b").select("a", "b", both.alias("inter"), "n_a", "n_b")
+            .select("a", "b", "inter", (F.col("n_a") + F.col("n_b") - F.col("inter")).alias("total")))
+
+
+def _across(similarity: int):
+    """Links between two blocks of a group, one at most for each document and other part."""
+    def across(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, parts, sides = (rows[c].to_numpy() for c in ("id", "part", "side"))
+        sizes = rows["items"].map(len).to_numpy()
+        items, starts = np.concatenate(rows["items"].to_list()), np.cumsum(sizes) - sizes
+        found = []
+        for x in np.flatnonzero(sides == 0):
+            mine = rows["items"].iloc[x]
+            at = np.minimum(np.searchsorted(mine, items), len(mine) - 1)
+            both = np.add.reduceat((mine[at] == items).astype(np.int64), starts)
+            linked = (both * 100 >= (sizes + len(mine) - both) * similarity) & (parts != parts[x])
+            _, one = np.unique(parts[linked], return_index=True)
+            found += [(ids[x], y) for y in ids[linked][one]]
+        return pd.DataFrame(found, columns=["a", "b"])
+    return across
+
+
+def links_across(placed: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
+    """Links between different parts of a group, for ``placed`` documents (``id``, ``part``, ``cluster``).
+
+    The largest part of a group is only compared with the rest, not with itself.
+    """
+    parts = placed.groupBy("cluster", "part").agg(F.count("*").alias("n"))
+    torn = parts.groupBy("cluster").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("k")).where("k > 1")
+    torn = torn.select("cluster", F.col("main.part").alias("main"), F.ceil(F.col("main.n") / BLOCK).cast("int").alias("main_blocks"),
+                       F.ceil((F.col("all") - F.col("main.n")) / BLOCK).cast("int").alias("rest_blocks"))
+    rows = placed.join(torn, "cluster").withColumn("in_main", F.col("part") == F.col("main"))
+
+    def block(n: str):
+        return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+
+    def every(n: str):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    # Side 0 holds a block of the rest, side 1 what it is compared with: blocks of the main part, then of the rest.
+    rest = rows.where("not in_main")
+    first = rest.select("cluster", "id", "part", F.lit(0).alias("side"), block("rest_blocks").alias("i"),
+                        F.explode(F.sequence(F.lit(0), F.col("main_blocks") + F.col("rest_blocks") - 1)).alias("j"))
+    main = rows.where("in_main").select("cluster", "id", "part", F.lit(1).alias("side"), every("rest_blocks").alias("i"), block("main_blocks").alias("j"))
+    others = rest.select("cluster", "id", "part", F.lit(1).alias("side"), every("rest_blocks").alias("i"),
+                         (F.col("main_blocks") + block("rest_blocks")).alias("j"))
+    return (first.union(main).union(others).join(full.select("id", "items"), "id")
+            .groupBy("cluster", "i", "j").applyInPandas(_across(similarity), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -133,21 +184,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
     def make():
         def apply(ids, texts):
             found = [shingles(t, words) for t in texts]
-            return {"id": ids, "n": [len(s) for s in found], "items": [s.view(np.int64) for s in found]}
+            return {"id": ids, "n": [len(s) for s in found], "items": [np.sort(s.view(np.int64)) for s in found]}
         return apply
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(members, F.col("doc_id") == F.col("id"))
     full = written(map_columns(texts.select("id", "text"), make, "id long, n long, items array<long>"), "sets")
     stars = bucket.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(confirmed(stars, full, similarity), "links")
+    near = written(similarities(stars, full).where(F.col("inter") * 100 >= F.col("total") * min(LOOSE, similarity)), "near")
+    links = near.where(F.col("inter") * 100 >= F.col("total") * similarity).select("a", "b")
     part = connected_components(links)
-    placed = written(bucket.join(part, "id", "left").select(
-        "bucket", "id", F.coalesce("component_id", "id").alias("part")), "placed")
-    torn = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("bucket")
-    left = placed.join(torn, "bucket")
-    other = left.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"))
-    rest = (left.join(other, "bucket").where("part < part_b").select(F.col("id").alias("a"), "b").distinct()
-            .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    late = written(confirmed(rest, full, similarity), "late")
+    placed = connected_components(near.select("a", "b")).withColumnRenamed("component_id", "cluster").join(
+        part, "id", "left").select("cluster", "id", F.coalesce("component_id", "id").alias("part"))
+    late = written(links_across(written(placed, "placed"), full, similarity), "late")
     if not late.isEmpty():
         part = connected_components(links.union(late))
     ids = copies.join(part, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
