@@ -111,21 +111,23 @@ def compliance_posture(finding: DataFrame) -> DataFrame:
     (tenant, rule) grains in the same aggregation (both combined map-side),
     and a second aggregation counts each grain per tenant.
     """
-    f = (latest_execution(finding).where(is_failure() | is_pass())
-         .select("platform_account_id", "serial_number", "source_id",
-                 is_failure().cast("int").alias("fail"), is_pass().cast("int").alias("ok")))
+    def flag(test):
+        return F.coalesce(test.cast("int"), F.lit(0))
+    # Rows that neither pass nor fail stay: a tenant with nothing else still gets its row, with 0 checks.
+    f = latest_execution(finding).select("platform_account_id", "serial_number", "source_id",
+                                         flag(is_failure()).alias("fail"), flag(is_pass()).alias("ok"))
     keys = ["platform_account_id", "serial_number", "source_id"]
     grains = (f.groupingSets([["platform_account_id", "serial_number"], ["platform_account_id", "source_id"]],
                              *keys)
               .agg(F.grouping_id().alias("gid"), F.max("fail").alias("fail"),
-                   F.count(F.lit(1)).alias("n"), F.sum("ok").alias("ok")))
+                   F.sum(F.col("fail") + F.col("ok")).alias("n"), F.sum("ok").alias("ok")))
     # grouping_id sets a bit for each missing column: the asset grain lacks source_id (1),
     # the rule grain lacks serial_number (2).
     asset, rule = F.col("gid") == 1, (F.col("gid") == 2) & F.col("source_id").isNotNull()
     counts = grains.groupBy("platform_account_id").agg(
-        count_if(asset).alias("assets_evaluated"),
+        count_if(asset & (F.col("n") > 0)).alias("assets_evaluated"),
         count_if(asset & (F.col("fail") == 1)).alias("assets_failing"),
-        count_if(rule).alias("rules_evaluated"),
+        count_if(rule & (F.col("n") > 0)).alias("rules_evaluated"),
         count_if(rule & (F.col("fail") == 1)).alias("rules_failing"),
         F.sum(F.when(asset, F.col("n"))).alias("checks"),
         F.sum(F.when(asset, F.col("ok"))).alias("passes"))
@@ -134,14 +136,16 @@ def compliance_posture(finding: DataFrame) -> DataFrame:
 
 
 COMPLIANCE_POSTURE_SQL = LATEST_CTE + """
-, e AS (SELECT * FROM f WHERE finding_status IN ('VIOLATED', 'NOT_VIOLATED'))
+, e AS (SELECT *, finding_status IN ('VIOLATED', 'NOT_VIOLATED') AS counts FROM f)
 SELECT platform_account_id,
-  count(DISTINCT (platform_account_id, serial_number)) AS assets_evaluated,
+  count(DISTINCT CASE WHEN counts THEN (platform_account_id, serial_number) END) AS assets_evaluated,
   count(DISTINCT CASE WHEN finding_status = 'VIOLATED' THEN (platform_account_id, serial_number) END) AS assets_failing,
-  count(DISTINCT source_id) AS rules_evaluated,
+  count(DISTINCT CASE WHEN counts THEN source_id END) AS rules_evaluated,
   count(DISTINCT CASE WHEN finding_status = 'VIOLATED' THEN source_id END) AS rules_failing,
-  count(*) AS checks,
-  ((2000 * count(*) FILTER (WHERE finding_status = 'NOT_VIOLATED') + count(*)) // (2 * count(*))) / 10.0 AS pass_pct
+  count(*) FILTER (WHERE counts) AS checks,
+  CASE WHEN count(*) FILTER (WHERE counts) > 0 THEN
+    ((2000 * count(*) FILTER (WHERE finding_status = 'NOT_VIOLATED') + count(*) FILTER (WHERE counts))
+      // (2 * count(*) FILTER (WHERE counts))) / 10.0 END AS pass_pct
 FROM e GROUP BY 1
 """
 

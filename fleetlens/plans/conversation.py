@@ -176,22 +176,26 @@ SELECT thread_id, trace_id, CAST(rank AS INTEGER) AS rank, words FROM (
 
 
 # Request wording that asks about the whole fleet rather than one entity.
-FLEET_WORDS = ["all ", "my fleet", "fleet", "across", "every", "how many", "total", "overall",
-               "my network", "my devices", "my assets"]
+FLEET_WORDING = (r"(?i)\b(all|fleet|across|every|how many|total|overall|my (network|devices|assets))\b"
+                 r"|\bwhich ([\w-]+ ){0,4}(assets|devices|chassis|modules|routers|switches|products)\b")
 # Entity ids a prompt or history can name directly: CVE ids, field notices,
-# rules, advisory ids and device serial numbers.
-NAMED_ENTITY = (r"(?i)(CVE-\d{4}-\d{4,7}|FN\d{3,6}|rule-\d{5}|\bfsa-[a-z0-9-]+-\d{5}\b"
-                r"|\b[A-Z]{3}[0-9A-Z]{8}\b)")
+# rules, advisory ids and device serial numbers (upper case, with a digit).
+NAMED_ENTITY = (r"((?i:CVE-\d{4}-\d{4,7}|FN\d{3,6}|rule-\d{5}|\bfsa-[a-z0-9-]+-\d{5}\b)"
+                r"|\b[A-Z]{3}(?=[A-Z]*[0-9])[0-9A-Z]{8}\b)")
 
 
 # Words that point at the entity in view ("this", "it") rather than naming one.
-DEICTIC = r"(?i)\b(this|it|that|these|those)\b"
+# "These" and "those" after an "and" point back into the sentence itself.
+DEICTIC = r"(?is)\b(this|it|that)\b|^((?!\band\b).)*\b(these|those)\b"
+# Words that point at the entity before the one in view.
+PREVIOUS = r"(?i)\b(the )?(previous|earlier|last) (one|asset|device|advisory)\b"
 
 
 def resolve_scope(traces: DataFrame) -> DataFrame:
     """Which entity each request is about: named in it, the page, the history, the fleet, or unclear.
 
-    Precedence: an id named in the prompt wins.  A prompt that points at
+    Precedence: an id named in the prompt wins.  "The previous one" is the
+    thread's earlier entity, if there is one.  A prompt that points at
     something ("this", "it") takes the page's entity filters, else the
     thread's earlier entity, else asks for clarification.  Fleet-wide
     wording then drops any scope.  Otherwise the page applies, else the
@@ -208,18 +212,15 @@ def resolve_scope(traces: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     hist_text = F.regexp_extract(F.coalesce("history", F.lit("")), NAMED_ENTITY, 1)
     text = F.coalesce("input", F.lit(""))
-    low = F.lower(text)
-    fleet = F.lit(False)
-    for w in FLEET_WORDS:
-        fleet = fleet | low.contains(w)
     steps = (traces.select("trace_id", "thread_id", "start_time", own.alias("own"),
                            F.when(named != "", F.upper(named)).alias("named"), page_entity.alias("page"),
-                           hist_text.alias("hist_text"), fleet.alias("fleet"),
-                           text.rlike(DEICTIC).alias("deictic"))
+                           hist_text.alias("hist_text"), text.rlike(FLEET_WORDING).alias("fleet"),
+                           text.rlike(DEICTIC).alias("deictic"), text.rlike(PREVIOUS).alias("previous"))
              .withColumn("prior", F.last("own", ignorenulls=True).over(earlier)))
     history = F.coalesce(F.col("prior"), F.when(F.col("hist_text") != "", F.upper("hist_text")))
     has_page, has_history = F.col("page").isNotNull(), history.isNotNull()
     scope = (F.when(F.col("named").isNotNull(), "named_entity")
+             .when(F.col("previous") & has_history, "history")
              .when(F.col("deictic") & has_page, "page")
              .when(F.col("deictic") & has_history, "history")
              .when(F.col("deictic"), "clarify")

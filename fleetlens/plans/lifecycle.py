@@ -225,12 +225,16 @@ def split_tag(c: Column) -> tuple[Column, Column]:
 
 
 def tag_rollup(assets: DataFrame) -> DataFrame:
-    """Assets rows per tag key and value; untagged rows form one null group."""
-    tagged = (assets.where(F.size("tags") > 0)
-              .select(F.explode(F.array_distinct("tags")).alias("t"))
-              .where(F.col("t").isNotNull()))
-    key, value = split_tag(F.col("t"))
-    pairs = tagged.select(key.alias("tag_key"), value.alias("tag_value"))
+    """Assets rows per tag key and value; untagged rows form one null group.
+
+    Tags are split and trimmed before repeats are removed, so an asset that
+    carries ``env:prod`` and ``env: prod`` counts once.
+    """
+    def parts(tag):
+        key, value = split_tag(tag)
+        return F.struct(key.alias("tag_key"), value.alias("tag_value"))
+    tags = F.transform(F.filter("tags", lambda t: t.isNotNull()), parts)
+    pairs = assets.select(F.explode(F.array_distinct(tags)).alias("tag")).select("tag.*")
     untagged = (assets.where(F.coalesce(F.size("tags"), F.lit(0)) <= 0)
                 .select(F.lit(None).cast("string").alias("tag_key"),
                         F.lit(None).cast("string").alias("tag_value")))
@@ -239,13 +243,13 @@ def tag_rollup(assets: DataFrame) -> DataFrame:
 
 
 TAG_ROLLUP_SQL = """
-WITH t AS (SELECT DISTINCT id, unnest(tags) AS t FROM assets WHERE len(tags) > 0)
+WITH t AS (SELECT id, unnest(tags) AS t FROM assets WHERE len(tags) > 0)
 SELECT tag_key, tag_value, count(*) AS assets FROM (
-  SELECT trim(CASE WHEN instr(t, ':') > 0 THEN split_part(t, ':', 1) ELSE t END) AS tag_key,
+  SELECT DISTINCT id, trim(CASE WHEN instr(t, ':') > 0 THEN split_part(t, ':', 1) ELSE t END) AS tag_key,
          CASE WHEN instr(t, ':') > 0 THEN trim(substr(t, instr(t, ':') + 1)) END AS tag_value
   FROM t WHERE t IS NOT NULL
   UNION ALL
-  SELECT NULL, NULL FROM assets WHERE tags IS NULL OR len(tags) = 0)
+  SELECT id, NULL, NULL FROM assets WHERE tags IS NULL OR len(tags) = 0)
 GROUP BY 1, 2
 """
 
@@ -377,8 +381,8 @@ def product_milestones(assets: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFra
     past = F.filter(known, lambda x: x["d"] < ts(as_of))
     ahead = F.filter(known, lambda x: x["d"] >= ts(as_of))
     # Latest past date, ties to the smallest name: sort by date descending, name ascending.
-    cur = F.array_sort(past, lambda a, b: F.when(a["d"] > b["d"], -1).when(a["d"] < b["d"], 1)
-                       .when(a["n"] < b["n"], -1).when(a["n"] > b["n"], 1).otherwise(0))[0]
+    cur = F.get(F.array_sort(past, lambda a, b: F.when(a["d"] > b["d"], -1).when(a["d"] < b["d"], 1)
+                             .when(a["n"] < b["n"], -1).when(a["n"] > b["n"], 1).otherwise(0)), F.lit(0))
     nxt = F.array_min(ahead)
     return mins.select("product_id", cur["n"].alias("current_milestone"),
                        cur["d"].alias("current_date"), nxt["n"].alias("next_milestone"),

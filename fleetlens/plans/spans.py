@@ -144,11 +144,11 @@ FROM e WHERE text IS NOT NULL GROUP BY 1, 2
 """
 
 # Internal identifiers that an answer should not show a user: tenant account
-# ids, UUID-shaped record ids and raw key column names.
+# ids, UUID-shaped record ids and raw key names such as rule_id or ruleId.
 INTERNAL_ID_PATTERN = (r"\bPA-[0-9A-F]{8}\b|\b[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\b"
-                       r"|\b[a-z]+_id\b")
-# A quoted score: a number following the word score (e.g. "CVSS score 9.8").
-SCORE_PATTERN = r"(?i)\bscore\s+(?:of\s+)?(\d+(?:\.\d+)?)"
+                       r"|\b[a-z]+(?:_[a-z]+)*_id\b|\b[a-z]+(?:[A-Z][a-z]+)*Id\b")
+# A quoted score: a number following the word score ("CVSS score 9.8", "score: 9.8", "the score is 9.8").
+SCORE_PATTERN = r"(?i)\bscore\s*(?:of\b|is\b|was\b|:|=)?\s*(\d+(?:\.\d+)?)"
 NUMBER_PATTERN = r"\d+(?:\.\d+)?"
 
 

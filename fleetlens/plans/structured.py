@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import scan_table
 
-MAX_LIMIT = 1000
 TABLES = ["assets", "psirts", "bulletins", "finding", "assessment"]
 # Dimension tables: repeated rows are dropped before joining so they never multiply facts.
 DIMENSIONS = {"bulletins", "assessment"}
@@ -31,6 +30,9 @@ JOINS = {
 }
 OPERATORS = {"=", "!=", "<", "<=", ">", ">=", "in", "not_in", "like", "ilike", "contains", "is_null",
              "not_null"}
+LIST_OPERATORS = {"in", "not_in"}
+# Columns whose values differ in case only by accident.
+CATEGORIES = ["vulnerability_status", "severity_level_name", "severity", "finding_status"]
 JOIN_TYPES = {"inner", "left", "right", "full"}
 AGGREGATES = {"count", "count_distinct", "sum", "avg", "min", "max"}
 
@@ -44,7 +46,7 @@ class Request:
     group_by: list[str] = field(default_factory=list)
     aggregates: list[tuple[str, str, str]] = field(default_factory=list)
     order_by: list[tuple[str, str]] = field(default_factory=list)
-    limit: int = 100
+    limit: int | None = None
 
 
 class InvalidRequest(ValueError):
@@ -70,8 +72,12 @@ def _split_ddl(ddl: str) -> list[str]:
     return out + [cur]
 
 
-def validate(req: Request) -> set[str]:
-    """Check the request; return the columns it may use."""
+def validate(req: Request, max_limit: int | None = None) -> set[str]:
+    """Check the request; return the columns it may use.
+
+    Without a limit the result is complete.  A caller that can't show more
+    than ``max_limit`` rows has requests for more, or for all, refused.
+    """
     if req.source not in TABLES:
         raise InvalidRequest(f"unknown table {req.source}")
     tables = [req.source]
@@ -88,12 +94,14 @@ def validate(req: Request) -> set[str]:
     for pred in req.where:
         if pred[0] not in cols or pred[1] not in OPERATORS:
             raise InvalidRequest(f"bad predicate {pred}")
+        if pred[1] not in LIST_OPERATORS and any(isinstance(v, (list, tuple, set)) for v in pred[2:]):
+            raise InvalidRequest(f"{pred[1]} takes one value, not a list")
     for c in [*req.select, *req.group_by]:
         if c not in cols:
             raise InvalidRequest(f"unknown column {c}")
     names = set(req.group_by) | set(req.select)
     for func, c, alias in req.aggregates:
-        if func not in AGGREGATES or (c != "*" and c not in cols):
+        if func not in AGGREGATES or (c not in cols and (func, c) != ("count", "*")):
             raise InvalidRequest(f"bad aggregate {func}({c})")
         names.add(alias)
     if req.aggregates and req.select:
@@ -101,8 +109,10 @@ def validate(req: Request) -> set[str]:
     for c, direction in req.order_by:
         if c not in names or direction not in ("asc", "desc"):
             raise InvalidRequest(f"bad ordering {c} {direction}")
-    if not 0 < req.limit <= MAX_LIMIT:
-        raise InvalidRequest(f"limit must be within 1..{MAX_LIMIT}")
+    if req.limit is not None and req.limit < 1:
+        raise InvalidRequest("a limit must be positive")
+    if max_limit is not None and (req.limit is None or req.limit > max_limit):
+        raise InvalidRequest(f"at most {max_limit} rows can be asked for")
     return cols
 
 
@@ -117,9 +127,9 @@ def _predicate(col: str, op: str, value=None) -> Column:
             raise InvalidRequest(f"{op} needs a non-empty list")
         return c.isin(list(value)) if op == "in" else ~c.isin(list(value))
     if op == "like":
-        return c.like(str(value))
+        return c.like(str(value).replace("\\", "\\\\"))
     if op == "ilike":
-        return F.lower(c).like(str(value).lower())
+        return F.lower(c).like(str(value).lower().replace("\\", "\\\\"))
     if op == "contains":
         return F.coalesce(F.lower(c).contains(str(value).lower()), F.lit(False))
     lit = F.lit(value)
@@ -140,14 +150,20 @@ def _join_spec(spec: str | tuple[str, str]) -> tuple[str, str]:
     return (spec, "inner") if isinstance(spec, str) else (spec[0], spec[1])
 
 
-def run_request(spark: SparkSession, base_dir: str, req: Request) -> DataFrame:
+def _scan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table with its status and severity names in upper case, as they are stored in mixed case."""
+    df = scan_table(spark, base_dir, name)
+    return df.withColumns({c: F.upper(c) for c in CATEGORIES if c in df.columns})
+
+
+def run_request(spark: SparkSession, base_dir: str, req: Request, max_limit: int | None = None) -> DataFrame:
     """Validate and run a request over the tables under ``base_dir``."""
-    validate(req)
-    df = scan_table(spark, base_dir, req.source)
+    validate(req, max_limit)
+    df = _scan(spark, base_dir, req.source)
     joined = [req.source]
     for spec in req.joins:
         t, how = _join_spec(spec)
-        other = scan_table(spark, base_dir, t)
+        other = _scan(spark, base_dir, t)
         if t in DIMENSIONS:
             other = other.dropDuplicates()
         keys = next(JOINS[frozenset([t, s])] for s in joined if frozenset([t, s]) in JOINS)
@@ -162,7 +178,8 @@ def run_request(spark: SparkSession, base_dir: str, req: Request) -> DataFrame:
     elif req.select:
         df = df.select(*req.select)
     order = [F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_last() for c, d in req.order_by]
-    return (df.orderBy(*order) if order else df).limit(req.limit)
+    df = df.orderBy(*order) if order else df
+    return df if req.limit is None else df.limit(req.limit)
 
 
 # Example request: per tenant and severity, affected assets and advisories with
@@ -174,16 +191,16 @@ EXPOSURE_REQUEST = Request(
     aggregates=[("count", "*", "matches"), ("count_distinct", "serial_number", "assets"),
                 ("sum", "cvss_score", "cvss_sum"), ("avg", "cvss_score", "cvss_avg"),
                 ("min", "cvss_score", "cvss_min"), ("max", "cvss_score", "cvss_max")],
-    order_by=[("assets", "desc"), ("platform_account_id", "asc"), ("severity_level_name", "asc")],
-    limit=100)
+    order_by=[("assets", "desc"), ("platform_account_id", "asc"), ("severity_level_name", "asc")])
 
 STRUCTURED_QUERY_SQL = """
-SELECT p.platform_account_id, b.severity_level_name, count(*) AS matches, count(DISTINCT p.serial_number) AS assets,
+SELECT p.platform_account_id, upper(b.severity_level_name) AS severity_level_name, count(*) AS matches, count(DISTINCT p.serial_number) AS assets,
   sum(b.cvss_score) AS cvss_sum, avg(b.cvss_score) AS cvss_avg, min(b.cvss_score) AS cvss_min,
   max(b.cvss_score) AS cvss_max
-FROM psirts p JOIN (SELECT DISTINCT * FROM bulletins) b USING (psirt_id)
-WHERE p.vulnerability_status = 'VUL' AND p.psirt_id IS NOT NULL
-GROUP BY 1, 2 ORDER BY assets DESC NULLS LAST, 1 ASC NULLS LAST, 2 ASC NULLS LAST LIMIT 100
+FROM psirts p JOIN (SELECT DISTINCT * REPLACE (upper(severity_level_name) AS severity_level_name) FROM bulletins) b
+  USING (psirt_id)
+WHERE upper(p.vulnerability_status) = 'VUL' AND p.psirt_id IS NOT NULL
+GROUP BY 1, 2 ORDER BY assets DESC NULLS LAST, 1 ASC NULLS LAST, 2 ASC NULLS LAST
 """
 
 

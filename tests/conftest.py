@@ -12,8 +12,10 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = build_session("local[8]", "fleetlens-tests", {"spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory):
+    s = build_session("local[8]", "fleetlens-tests", {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

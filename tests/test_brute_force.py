@@ -154,7 +154,9 @@ def test_structured_request_is_validated(spark, data_root):
         structured.Request(source="psirts", joins=["assessment"]),
         structured.Request(source="psirts", where=[("no_such_column", "=", 1)]),
         structured.Request(source="psirts", group_by=["psirt_id"], aggregates=[("median", "cvss_score", "m")]),
-        structured.Request(source="psirts", select=["psirt_id"], limit=10_000),
+        structured.Request(source="psirts", select=["psirt_id"], limit=0),
+        structured.Request(source="psirts", where=[("psirt_id", "=", [1, 2])], select=["psirt_id"]),
+        structured.Request(source="psirts", aggregates=[("count_distinct", "*", "n")]),
     ]
     for req in bad:
         with pytest.raises(structured.InvalidRequest):
