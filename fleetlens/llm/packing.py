@@ -51,7 +51,7 @@ def knapsack(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np
     for space in range(1, capacity + 1):
         if n := counts[space]:
             totals = worth[space - lengths[:n]] + priced[:n]
-            best = int(totals.argmax())
+            best = n - 1 - int(totals[::-1].argmax())  # of equals the longest, as short ones fit anywhere later
             worth[space], take[space] = totals[best], int(lengths[best])
     return worth, take
 
