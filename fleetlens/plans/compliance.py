@@ -505,7 +505,7 @@ SNAPSHOT_COLUMNS = ["finding_id", "platform_account_id", "assessment_id", "execu
 def write_latest_snapshot(spark: SparkSession, finding: DataFrame, out_dir: str) -> DataFrame:
     """Write the latest-execution findings partitioned by tenant; return them read back."""
     snap = latest_execution(finding)
-    (spread_by(snap, "platform_account_id", "finding_id").write.mode("errorifexists")
+    (spread_by(snap, "platform_account_id").write.mode("errorifexists")
      .partitionBy("platform_account_id").parquet(out_dir))
     return spark.read.schema(snap.schema).parquet(out_dir).select(*SNAPSHOT_COLUMNS)
 

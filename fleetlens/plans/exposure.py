@@ -262,7 +262,7 @@ def export_critical_devices(spark: SparkSession, rows: DataFrame, out_dir: str)
     Returns the rows read back from the Parquet copy, so later steps start
     from the written files instead of recomputing the joins.
     """
-    (spread_by(rows, "platform_account_id", "serial_number").write.mode("errorifexists")
+    (spread_by(rows, "platform_account_id").write.mode("errorifexists")
      .partitionBy("platform_account_id").option("header", True).csv(f"{out_dir}/csv"))
     rows.write.mode("errorifexists").parquet(f"{out_dir}/parquet")
     return spark.read.schema(rows.schema).parquet(f"{out_dir}/parquet")

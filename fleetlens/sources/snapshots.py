@@ -15,7 +15,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "v="
 
@@ -83,12 +82,10 @@ def upsert_snapshot(spark: SparkSession, updates: DataFrame, table_dir: str,
     return write_snapshot(merged, table_dir)
 
 
-def spread_by(df: DataFrame, key: str, spread_col: str, ways: int = 16) -> DataFrame:
-    """Repartition so each ``key`` value's rows go to up to ``ways`` tasks.
+def spread_by(df: DataFrame, key: str) -> DataFrame:
+    """Bring each ``key`` value's rows together for a table partitioned by ``key``.
 
-    Writing a table partitioned by ``key`` then makes a few files per key
-    value, while a key holding a large share of the rows (a hot tenant) is
-    still written by ``ways`` tasks instead of one.
+    Spark splits a value with very many rows (a hot tenant) over as many tasks
+    as its size asks for, and joins small ones.
     """
-    salt = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(ways))
-    return df.repartition(key, salt)
+    return df.hint("rebalance", key)
