@@ -288,6 +288,46 @@ rated AS (SELECT ar.*, {_rating_sql_case('ar.w')} AS rating,
 """
 
 
+def rating_changes(finding: DataFrame) -> DataFrame:
+    """Per asset, its rating in the latest executions against the executions before them.
+
+    An assessment's executions are ordered by their newest finding.  ``change`` is new, gone,
+    worse, better or same.
+    """
+    key = [*RUN_KEY, "execution_id"]
+    runs = finding.groupBy(*key).agg(F.max("detected_at").alias("at"))
+    newest = Window.partitionBy(*RUN_KEY).orderBy(F.desc("at"), F.desc("execution_id"))
+    last = runs.withColumn("run", F.row_number().over(newest)).where("run <= 2").select(*key, "run")
+    rank = F.when(is_failure(), severity_rank(F.col("sev"))).otherwise(0)
+    rated = with_severity(finding).join(last, key).groupBy(*ASSET).agg(
+        F.max(F.when(F.col("run") == 2, rank)).alias("before"), F.max(F.when(F.col("run") == 1, rank)).alias("now"))
+    before, now = F.col("before"), F.col("now")
+    return rated.select(
+        *ASSET, F.when(before.isNotNull(), rank_name(before)).alias("rating_before"),
+        F.when(now.isNotNull(), rank_name(now)).alias("rating_now"),
+        F.when(before.isNull(), "new").when(now.isNull(), "gone").when(now > before, "worse")
+        .when(now < before, "better").otherwise("same").alias("change"))
+
+
+RATING_CHANGES_SQL = f"""
+WITH e AS (SELECT platform_account_id, assessment_id, execution_id, row_number() OVER (
+             PARTITION BY platform_account_id, assessment_id ORDER BY max(detected_at) DESC, execution_id DESC) AS run
+           FROM finding GROUP BY 1, 2, 3),
+r AS (SELECT platform_account_id, serial_number, max({_SEV_RANK_SQL}) FILTER (run = 2) AS b,
+             max({_SEV_RANK_SQL}) FILTER (run = 1) AS n
+      FROM finding JOIN e USING (platform_account_id, assessment_id, execution_id) WHERE run <= 2 GROUP BY 1, 2)
+SELECT platform_account_id, serial_number, CASE WHEN b IS NOT NULL THEN {_rating_sql_case('b')} END AS rating_before,
+       CASE WHEN n IS NOT NULL THEN {_rating_sql_case('n')} END AS rating_now,
+       CASE WHEN b IS NULL THEN 'new' WHEN n IS NULL THEN 'gone' WHEN n > b THEN 'worse' WHEN n < b THEN 'better'
+            ELSE 'same' END AS change
+FROM r
+"""
+
+
+def rating_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rating_changes(*scan_tables(spark, base_dir, "finding"))
+
+
 def top_risk_assets(finding: DataFrame, n: int = 10,
                     levels: tuple[str, ...] = ("CRITICAL", "HIGH")) -> DataFrame:
     """Per tenant, the ``n`` riskiest assets rated at one of ``levels``."""

@@ -80,14 +80,14 @@ def tool_call_audit(spans: DataFrame) -> DataFrame:
                     "text_tool_calls"))
 
 
-_DUCK_ERROR = ("CASE WHEN json_valid(output) AND json_type(output) = 'OBJECT' "
+DUCK_ERROR = ("CASE WHEN json_valid(output) AND json_type(output) = 'OBJECT' "
                "AND json_type(output, '$.error') IS NOT NULL AND json_type(output, '$.error') <> 'NULL' "
                "THEN CASE WHEN json_type(output, '$.error') = 'VARCHAR' THEN json_extract_string(output, '$.error') "
                "ELSE CAST(json_extract(output, '$.error') AS VARCHAR) END END")
 
 TOOL_CALL_AUDIT_SQL = f"""
 WITH c AS (SELECT trace_id, span_id, tool_name, arguments,
-             coalesce(status = 'error', false) OR ({_DUCK_ERROR}) IS NOT NULL AS failed,
+             coalesce(status = 'error', false) OR ({DUCK_ERROR}) IS NOT NULL AS failed,
              row_number() OVER w AS n,
              lag(tool_name) OVER w IS NOT DISTINCT FROM tool_name
                AND lag(arguments) OVER w IS NOT DISTINCT FROM arguments AND row_number() OVER w > 1 AS retry
@@ -130,7 +130,7 @@ def tool_error_taxonomy(spans: DataFrame) -> DataFrame:
 
 TOOL_ERROR_TAXONOMY_SQL = f"""
 WITH e AS (SELECT tool_name, trace_id,
-  CASE WHEN ({_DUCK_ERROR}) IS NOT NULL THEN ({_DUCK_ERROR})
+  CASE WHEN ({DUCK_ERROR}) IS NOT NULL THEN ({DUCK_ERROR})
        WHEN output IS NULL OR NOT json_valid(output) THEN 'non_json_output'
        WHEN status = 'error' THEN 'transport_error' END AS text
   FROM spans WHERE name = 'tool_call')

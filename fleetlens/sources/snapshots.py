@@ -49,13 +49,13 @@ def snapshot_path(table_dir: str, version: str) -> str:
 
 
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
-                   version: str | None = None) -> str:
+                   version: str | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new snapshot of the table; returns the snapshot's path."""
     path = snapshot_path(table_dir, version or new_version())
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
     return path
 
 

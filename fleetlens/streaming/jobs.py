@@ -11,6 +11,7 @@ Each job is a transformation of a streaming DataFrame plus a sink:
   micro-batch's changed rows are appended to a change table tagged with the
   batch id, so a replayed batch rewrites identical rows and the current
   table is the newest row per key;
+* exposure alerts remember every (tenant, advisory) already alerted, for good;
 * context switches hold the previous request's entity filters per thread
   in state and label each arriving request against them.
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.functions.numeric import count_if, percent
-from fleetlens.functions.text import is_prompt
+from fleetlens.functions.text import is_prompt, norm_lower, norm_upper
 from fleetlens.plans.conversation import entity_filters, merged_filters
 
 PROGRESS_COLUMNS = ["event_id", "request_id", "context_id", "status", "status_message",
@@ -123,6 +124,38 @@ def current_rows(changes: DataFrame, key: list[str]) -> DataFrame:
             .where(F.col("_n") == 1).drop("_n", "_batch"))
 
 
+# ----------------------------------------------------- exposure alerts
+
+ALERT_SCHEMA = ("platform_account_id string, psirt_id bigint, advisory_id string, serial_number string, "
+                "first_seen timestamp")
+
+
+def _first_match(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    first = None
+    for rows in batches:
+        if not state.exists:
+            least = rows.sort_values(["updated_at", "serial_number"]).iloc[[0]]
+            first = least if first is None else pd.concat([first, least]).sort_values(["updated_at", "serial_number"]).iloc[[0]]
+    if first is not None:
+        state.update((True,))
+        yield first.rename(columns={"updated_at": "first_seen"})[
+            ["platform_account_id", "psirt_id", "advisory_id", "serial_number", "first_seen"]]
+
+
+def exposure_alerts(matches: DataFrame, bulletins: DataFrame) -> DataFrame:
+    """One alert per tenant and critical advisory, for the first affected device to arrive.
+
+    State is one flag per tenant and critical advisory.  It never expires, so a match
+    that comes months later raises no second alert.
+    """
+    critical = (bulletins.where(norm_lower("severity_level_name") == "critical")
+                .groupBy("psirt_id").agg(F.min("advisory_id").alias("advisory_id")))
+    return (matches.where(norm_upper("vulnerability_status") == "VUL")
+            .select("platform_account_id", "psirt_id", "serial_number", "updated_at").join(critical, "psirt_id")
+            .groupBy("platform_account_id", "psirt_id")
+            .applyInPandasWithState(_first_match, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout))
+
+
 # ---------------------------------------------------- context switches
 
 SWITCH_SCHEMA = "trace_id string, thread_id string, start_time timestamp, label string"

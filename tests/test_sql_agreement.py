@@ -13,7 +13,8 @@ from fleetlens.testing import assert_same
 from conftest import duck
 
 MODULES = ["exposure", "lifecycle", "compliance", "routing", "feedback", "spans",
-           "conversation", "etl", "graph", "corpus", "catalog", "structured", "retrieval"]
+           "conversation", "etl", "graph", "corpus", "catalog", "structured", "retrieval",
+           "fleet", "requests"]
 
 
 def pairs():
