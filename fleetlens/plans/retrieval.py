@@ -1,13 +1,12 @@
-"""Vector and keyword retrieval over stored embeddings and documents."""
+"""Vector and keyword retrieval over stored embeddings and support passages."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.hybrid import hybrid_top_k
 from fleetlens.operators.knn import cosine_top_k
-from fleetlens.session import table_dir
-from fleetlens.sources.snapshots import write_snapshot
 from fleetlens.sources.tables import scan_tables
 
 
@@ -40,101 +39,11 @@ VECTOR_TOP_K_SQL = _top_k_sql("")
 FILTERED_TOP_K_SQL = _top_k_sql("AND q.label = c.label")
 
 
-# Okapi BM25 parameters and the reciprocal-rank-fusion constant.
-BM25_K1 = 1.2
-BM25_B = 0.75
-RRF_K = 60
-# Decimal places kept of BM25 and cosine scores before ranking.
-SCORE_DIGITS = 9
-
-
-def terms(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
-
-
-def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, term, tf) for every term of every text, whole texts included."""
-    return (df.select(F.col(id_col).alias("id"), F.explode(terms(F.col(text_col))).alias("term"))
-            .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
-
-
-def term_index(documents: DataFrame) -> DataFrame:
-    """Inverted index rows (doc_id, term, tf, dl): term counts per document and its length.
-
-    The document length is a sum over the document's own terms, taken with a
-    window per document (bounded by one text), so no join is needed.
-    """
-    tf = term_counts(documents.where(F.col("doc_id").isNotNull()), "doc_id", "text")
-    return (tf.withColumn("dl", F.sum("tf").over(Window.partitionBy("id")))
-            .select(F.col("id").alias("doc_id"), "term", "tf", "dl"))
-
-
-def hybrid_top_k(index: DataFrame, n_docs: int, queries: DataFrame, k: int = 10) -> DataFrame:
-    """Per query, documents ranked by fusing a BM25 ranking with a TF-IDF cosine ranking.
-
-    ``index`` is a term index of the corpus (see ``term_index``) and
-    ``n_docs`` the number of documents, empty ones included.  Both scores
-    are sums over the terms a query shares with a document, so one equi-join
-    of query terms with the index yields every document with a non-zero
-    score; documents sharing no term score zero in both rankings and cannot
-    enter the top ``k``.  The two rankings are fused by reciprocal rank
-    (``1 / (60 + rank)`` summed), a standard rule that needs no score
-    calibration.
-    """
-    total_terms = index.agg(F.sum("tf")).first()[0] or 0
-    avgdl = float(total_terms) / n_docs if n_docs else 0.0
-    if n_docs == 0 or avgdl == 0.0:
-        return index.sparkSession.createDataFrame(
-            [], "query_id long, rank int, doc_id long, score double, bm25_rank int, vector_rank int")
-    df = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    bm25_idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    plain_idf = F.log(F.lit(float(n_docs)) / F.col("df"))
-    doc_w = (index.join(df, "term")
-             .select("doc_id", "term",
-                     (bm25_idf * F.col("tf") * (BM25_K1 + 1)
-                      / (F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.lit(avgdl))))
-                     .alias("bm25"),
-                     (F.col("tf") * plain_idf).alias("w")))
-    doc_norm = doc_w.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("dnorm"))
-    q_tf = term_counts(queries, "item_id", "text").withColumnRenamed("id", "query_id")
-    q_w = (q_tf.join(df, "term")
-           .select("query_id", "term", (F.col("tf") * plain_idf).alias("qw")))
-    q_norm = q_w.groupBy("query_id").agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("qnorm"))
-    pairs = (q_w.join(doc_w, "term")
-             .groupBy("query_id", "doc_id")
-             .agg(F.sum("bm25").alias("bm25"), F.sum(F.col("qw") * F.col("w")).alias("dot")))
-    scored = (pairs.join(doc_norm, "doc_id").join(q_norm, "query_id")
-              .withColumn("cosine", F.when((F.col("dnorm") > 0) & (F.col("qnorm") > 0),
-                                           F.col("dot") / (F.col("dnorm") * F.col("qnorm"))).otherwise(0.0)))
-    per_q = Window.partitionBy("query_id")
-    # Sums over terms arrive in any order, so identical documents can differ in the
-    # last bits; rounding makes exact copies tie, and ties go to the lower doc id.
-    ranked = (scored.withColumn("bm25", F.round("bm25", SCORE_DIGITS))
-              .withColumn("cosine", F.round("cosine", SCORE_DIGITS))
-              .withColumn("bm25_rank", F.row_number().over(per_q.orderBy(F.desc("bm25"), "doc_id")))
-              .withColumn("vector_rank", F.row_number().over(per_q.orderBy(F.desc("cosine"), "doc_id")))
-              # 1/(K+a) + 1/(K+b) written as one exact fraction, so swapped ranks tie exactly.
-              .withColumn("score", (2 * RRF_K + F.col("bm25_rank") + F.col("vector_rank")).cast("double")
-                          / ((RRF_K + F.col("bm25_rank")) * (RRF_K + F.col("vector_rank"))).cast("double")))
-    return (ranked.withColumn("rank", F.row_number().over(per_q.orderBy(F.desc("score"), "doc_id")))
-            .where(F.col("rank") <= k)
-            .select(F.col("query_id").cast("long"), F.col("rank").cast("int"), F.col("doc_id").cast("long"),
-                    "score", F.col("bm25_rank").cast("int"), F.col("vector_rank").cast("int")))
-
-
-def build_term_index(spark: SparkSession, documents: DataFrame, out_dir: str) -> DataFrame:
-    """Write the corpus term index as a table and return it read back from the files."""
-    index = term_index(documents)
-    path = write_snapshot(index, out_dir)
-    return spark.read.schema(index.schema).parquet(path)
-
-
 def hybrid_top_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    documents, benchmark = scan_tables(spark, base_dir, "documents", "benchmark")
-    index = build_term_index(spark, documents, table_dir(spark, "term_index", base_dir))
-    n_docs = documents.where(F.col("doc_id").isNotNull()).count()
-    return hybrid_top_k(index, n_docs, benchmark)
+    """Every stored search against all support passages, by words and by vector."""
+    passages, searches = scan_tables(spark, base_dir, "passages", "searches")
+    return hybrid_top_k(passages.select(F.col("passage_id").alias("id"), F.col("body").alias("text"), "embedding"),
+                        searches.select(F.col("search_id").alias("id"), F.col("query").alias("text"), "embedding"))
 
 
 def vector_top_k_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,5 +90,7 @@ SCHEMAS: dict[str, str] = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "searches": "search_id bigint, query string, embedding array<float>",
+    "passages": "passage_id bigint, source string, body string, embedding array<float>",
     "labels": "doc_id bigint, quality int, toxic int",
 }

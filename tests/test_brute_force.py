@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -105,46 +106,41 @@ def test_cosine_top_k_small_made_up_vectors(spark):
     assert not any(q in (4, 5) or d in (4, 5) for (q, _), d in got.items())
 
 
-def test_hybrid_top_k_matches_python(spark, data_root):
-    base = f"{data_root}/sf0.01"
-    docs = {r.doc_id: r.text for r in scan_table(spark, base, "documents").collect()}
-    queries = {r.item_id: r.text for r in scan_table(spark, base, "benchmark").collect()}
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_hybrid_top_k_matches_full_ranking(spark, data_root, dataset, monkeypatch):
+    from fleetlens.operators import hybrid
+    monkeypatch.setattr(hybrid, "DOCS", 100)
+    monkeypatch.setattr(hybrid, "QUERIES", 7)
+    base = f"{data_root}/{dataset}"
+    docs, queries = scan_table(spark, base, "passages").collect(), scan_table(spark, base, "searches").collect()
+
     def tok(t):
         return [w for w in re.split(r"[^\w]+|_", (t or "").lower()) if w]
-    dtf = {d: {} for d in docs}
-    for d, t in docs.items():
-        for w in tok(t):
-            dtf[d][w] = dtf[d].get(w, 0) + 1
-    n = len(docs)
-    avgdl = sum(sum(v.values()) for v in dtf.values()) / n
-    df = {}
-    for v in dtf.values():
-        for w in v:
-            df[w] = df.get(w, 0) + 1
-    got = {(r.query_id, r.rank): r.doc_id for r in retrieval.hybrid_top_k_job(spark, base).collect()}
-    for q, text in list(queries.items())[:5]:
-        qtf = {}
-        for w in tok(text):
-            if w in df:
-                qtf[w] = qtf.get(w, 0) + 1
-        bm, cos = {}, {}
-        qn = np.sqrt(sum((c * np.log(n / df[w])) ** 2 for w, c in qtf.items()))
-        for d, v in dtf.items():
-            shared = [w for w in qtf if w in v]
-            if not shared:
-                continue
-            dl = sum(v.values())
-            bm[d] = sum(np.log(1 + (n - df[w] + 0.5) / (df[w] + 0.5)) * v[w] * 2.2
-                        / (v[w] + 1.2 * (0.25 + 0.75 * dl / avgdl)) for w in shared)
-            dn = np.sqrt(sum((c * np.log(n / df[w])) ** 2 for w, c in v.items()))
-            dot = sum(qtf[w] * np.log(n / df[w]) * v[w] * np.log(n / df[w]) for w in shared)
-            cos[d] = dot / (dn * qn) if dn > 0 and qn > 0 else 0.0
-        bm = {d: round(x, 9) for d, x in bm.items()}
-        cos = {d: round(x, 9) for d, x in cos.items()}
-        br = {d: i + 1 for i, d in enumerate(sorted(bm, key=lambda d: (-bm[d], d)))}
-        vr = {d: i + 1 for i, d in enumerate(sorted(cos, key=lambda d: (-cos[d], d)))}
-        fused = sorted(br, key=lambda d: (-(120 + br[d] + vr[d]) / ((60 + br[d]) * (60 + vr[d])), d))[:10]
-        assert [got[(q, i + 1)] for i in range(len(fused))] == fused
+
+    def unit(v):
+        return np.array(v, float) / np.linalg.norm(np.array(v, float)) if v and any(v) else None
+    words = {d.passage_id: tok(d.body) for d in docs}
+    units = {d.passage_id: unit(d.embedding) for d in docs}
+    n, mean = len(docs), sum(map(len, words.values())) / len(docs)
+    df = Counter(w for ws in words.values() for w in set(ws))
+    want = {}
+    for q in queries:
+        asked, vec, keyword = set(tok(q.query)), unit(q.embedding), {}
+        for d, ws in words.items():
+            counts = Counter(w for w in ws if w in asked)
+            if counts:
+                keyword[d] = round(sum(np.log(1 + (n - df[w] + 0.5) / (df[w] + 0.5)) * c * 2.2
+                                       / (c + 1.2 * (0.25 + 0.75 * len(ws) / mean)) for w, c in counts.items()), 9)
+        cosine = {d: round(float(vec @ u), 9) for d, u in units.items() if vec is not None and u is not None}
+        score = Counter()
+        for found in (keyword, cosine):
+            for i, d in enumerate(sorted(found, key=lambda d: (-found[d], d))):
+                score[d] += 1 / (61 + i)
+        for i, d in enumerate(sorted(score, key=lambda d: (-score[d], d))[:10]):
+            want[q.search_id, i + 1] = d
+    rows = retrieval.hybrid_top_k_job(spark, base).collect()
+    assert {(r.query_id, r.rank): r.doc_id for r in rows} == want
+    assert any(r.keyword_rank is None for r in rows)
 
 
 def test_structured_request_is_validated(spark, data_root):
