@@ -88,18 +88,11 @@ def with_severity(df: DataFrame) -> DataFrame:
 def asset_ratings(scoped: DataFrame) -> DataFrame:
     """Per asset in ``scoped``: rating (worst failing severity or NONE), failures at it, all failures."""
     f = with_severity(scoped).withColumn("r", F.when(is_failure(), severity_rank(F.col("sev"))))
-    per = f.groupBy(*ASSET).agg(
-        F.max(F.coalesce("r", F.lit(0))).alias("rank"),
-        count_if(is_failure()).alias("failures"))
-    # failures at the rating's severity need the rating first; count them by rank
-    by_rank = (f.where(F.col("r") > 0).groupBy(*ASSET, "r").agg(F.count(F.lit(1)).alias("n")))
-    return (per.join(by_rank, [per.platform_account_id == by_rank.platform_account_id,
-                               per.serial_number == by_rank.serial_number,
-                               per["rank"] == by_rank["r"]], "left")
-            .select(per.platform_account_id, per.serial_number, per["rank"],
-                    rank_name(per["rank"]).alias("rating"),
-                    F.coalesce(by_rank["n"], F.lit(0)).alias("rating_failures"),
-                    per["failures"]))
+    ranks = sorted(SEVERITY_RANK.values())
+    per = f.groupBy(*ASSET).agg(F.max(F.coalesce("r", F.lit(0))).alias("rank"), count_if(is_failure()).alias("failures"),
+                                F.array(F.lit(0), *[count_if(F.col("r") == r) for r in ranks]).alias("by_rank"))
+    return per.select(*ASSET, "rank", rank_name(F.col("rank")).alias("rating"),
+                      F.col("by_rank")[F.col("rank")].alias("rating_failures"), "failures")
 
 
 # ------------------------------------------------------------- operators

@@ -9,7 +9,7 @@ the per-group lists collected here are bounded by those dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import count_if, percent
@@ -45,17 +45,19 @@ def feedback_summary(feedback: DataFrame) -> DataFrame:
     """
     fb = clean_feedback(feedback, drop_tests=True)
 
-    def kind(name: str, df: DataFrame, value: str) -> DataFrame:
-        return df.select(F.lit(name).alias("kind"), F.col(value).cast("string").alias("value"))
-
-    accepted = latest_verdicts(fb).where(F.col("verdict").isin(ACCEPTED))
-    stream = (kind("negative", fb.where(F.col("score") < 0.5), "trace_id")
-              .unionByName(kind("triaged", fb.where(F.col("verdict").isNotNull()), "trace_id"))
-              .unionByName(kind("category", fb.select(F.explode("categories").alias("v")), "v"))
-              .unionByName(kind("defect", fb.select(F.explode("defects").alias("v")), "v"))
-              .unionByName(kind("accepted", accepted, "trace_id"))
-              .where(F.col("value").isNotNull())
-              .distinct())
+    def kind(name: str, value) -> Column:
+        return F.struct(F.lit(name).alias("kind"), value.alias("value"))
+
+    def each(name: str, values: str) -> Column:
+        return F.coalesce(F.transform(values, lambda v: kind(name, v)), F.array().cast("array<struct<kind:string,value:string>>"))
+
+    facts = F.concat(F.array(kind("negative", F.when(F.col("score") < 0.5, F.col("trace_id"))),
+                             kind("triaged", F.when(F.col("verdict").isNotNull(), F.col("trace_id")))),
+                     each("category", "categories"), each("defect", "defects"))
+    accepted = latest_verdicts(fb).where(F.col("verdict").isin(ACCEPTED)).select(F.lit("accepted").alias("kind"), F.col("trace_id").alias("value"))
+    # Repeated rows do not matter here, as each pair counts once.
+    rows = feedback.where(~F.coalesce("is_test", F.lit(False)))
+    stream = rows.select(F.inline(facts)).unionByName(accepted).where(F.col("value").isNotNull()).distinct()
     counts = stream.agg(*[count_if(F.col("kind") == k).alias(n) for k, n in [
         ("negative", "negative_traces"), ("triaged", "triaged"), ("category", "categories"),
         ("defect", "defects"), ("accepted", "accepted")]])
