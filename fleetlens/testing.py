@@ -9,7 +9,7 @@ from decimal import Decimal
 
 TABLES = ["assets", "psirts", "bulletins", "field_notices", "notice_bulletins", "finding",
           "assessment", "column_catalog", "traces", "spans", "feedback", "progress",
-          "embeddings", "documents", "benchmark", "conversations", "labels"]
+          "embeddings", "documents", "benchmark", "conversations", "labels", "searches", "passages"]
 
 
 def duckdb_views(con, base_dir: str) -> None:
