@@ -42,9 +42,9 @@ def history_to_turns(traces: DataFrame) -> DataFrame:
 
 
 def turns_to_history(conversations: DataFrame) -> DataFrame:
-    """One newline-joined ``[role] text`` transcript per conversation."""
+    """One newline-joined ``[role] text`` transcript per conversation; a missing role reads assistant."""
     rows = conversations.where(F.col("text").isNotNull()).distinct()
-    line = F.concat(F.lit("["), F.col("role"), F.lit("] "), F.col("text"))
+    line = F.concat(F.lit("["), F.coalesce("role", F.lit("assistant")), F.lit("] "), F.col("text"))
     return (rows.groupBy("conv_id")
             .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text", line.alias("line"))))
                  .alias("rows"))
@@ -58,7 +58,7 @@ def turns_to_history(conversations: DataFrame) -> DataFrame:
 TURNS_TO_HISTORY_SQL = """
 SELECT conv_id, count(line) AS turns,
   string_agg(line, chr(10) ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS history
-FROM (SELECT DISTINCT conv_id, turn, role, text, '[' || role || '] ' || text AS line
+FROM (SELECT DISTINCT conv_id, turn, role, text, '[' || coalesce(role, 'assistant') || '] ' || text AS line
       FROM conversations WHERE text IS NOT NULL)
 GROUP BY 1 HAVING count(line) > 0
 """

@@ -259,13 +259,14 @@ SELECT r.*, a.hostname, a.product_family FROM r LEFT JOIN a USING (platform_acco
 def export_critical_devices(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Write the rows as one CSV folder per tenant (with header) and as Parquet.
 
-    Returns the rows read back from the Parquet copy, so later steps start
-    from the written files instead of recomputing the joins.
+    The CSV copy and the returned rows come from the Parquet copy, so the joins
+    run once.
     """
-    (spread_by(rows, "platform_account_id").write.mode("errorifexists")
-     .partitionBy("platform_account_id").option("header", True).csv(f"{out_dir}/csv"))
     rows.write.mode("errorifexists").parquet(f"{out_dir}/parquet")
-    return spark.read.schema(rows.schema).parquet(f"{out_dir}/parquet")
+    written = spark.read.schema(rows.schema).parquet(f"{out_dir}/parquet")
+    (spread_by(written, "platform_account_id").write.mode("errorifexists")
+     .partitionBy("platform_account_id").option("header", True).csv(f"{out_dir}/csv"))
+    return written
 
 
 def assets_for_advisory(bulletins: DataFrame, psirts: DataFrame, cve: str | None = None) -> DataFrame:

@@ -37,8 +37,9 @@ def graph_edges(traces: DataFrame) -> dict[str, DataFrame]:
         "SELECTED": _edges(selected, "SELECTED", "agent_name", "agent_skill"),
         "ROUTED_TO": _edges(executed.where(F.col("agent_name").isNotNull()), "ROUTED_TO", "agent_name",
                             "agent_skill"),
-        "PRODUCED": _edges(executed.where(F.col("agent_name").isNotNull()), "PRODUCED", "agent_name",
-                           "agent_skill"),
+        "PRODUCED": executed.where(F.col("agent_name").isNotNull() & F.col("output").isNotNull()).select(
+            F.lit("PRODUCED").alias("edge_type"), F.col("agent_name").alias("src"), F.col("trace_id").alias("dst"),
+            F.col("agent_skill").alias("skill")),
     }
 
 
@@ -68,8 +69,8 @@ UNION ALL SELECT 'HAS_RESPONSE', trace_id, trace_id, NULL FROM traces WHERE outp
 UNION ALL SELECT 'SELECTED', trace_id, agent_name, agent_skill FROM traces WHERE agent_name IS NOT NULL
 UNION ALL SELECT 'ROUTED_TO', trace_id, agent_name, agent_skill FROM traces
   WHERE agent_name IS NOT NULL AND routing_decision = 'execute'
-UNION ALL SELECT 'PRODUCED', trace_id, agent_name, agent_skill FROM traces
-  WHERE agent_name IS NOT NULL AND routing_decision = 'execute'
+UNION ALL SELECT 'PRODUCED', agent_name, trace_id, agent_skill FROM traces
+  WHERE agent_name IS NOT NULL AND routing_decision = 'execute' AND output IS NOT NULL
 """
 
 
