@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.line_dedup import drop_repeated_lines
 from fleetlens.llm.minhash_dedup import near_duplicates
-from fleetlens.llm.mixing import mix_documents, tempered_weights
+from fleetlens.llm.mixing import mix_documents, mixed_order, tempered_weights
 from fleetlens.llm.packing import default_tokenizer, pack_documents
 from fleetlens.llm.quality import keep_good
 from fleetlens.session import run_dir
@@ -48,8 +48,8 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents' pieces in sequences of 2048 tokens."""
-    return pack_documents(docs, default_tokenizer())
+    """Places of all documents' pieces in sequences of 2048 tokens, which follow the mixture of the sources."""
+    return pack_documents(docs, default_tokenizer(), order=mixed_order(docs, tempered_weights(docs)))
 
 
 STAGES = [

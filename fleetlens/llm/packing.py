@@ -12,7 +12,9 @@ covered by the fewest sequences:
   behind the others are multiplied up, of those ahead down;
 * amounts are whole numbers, and the last part is put in place by best fit.
 
-Documents then get their places by their rank among those of equal length.
+Documents then get their places by their rank among those of equal length.  If the
+documents have an order, they are ranked by it and each stretch of sequences uses the
+configurations in equal shares, so that the sequences follow the order of the documents.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ ROUNDS, STEP, RATE, NEAR_BEST = 60, 0.2, 0.3, 1 - 1e-3
 REST = 0.2
 SLICE_BYTES = 24 << 20
 SALTS, SALTED_ROWS = 64, 1_000_000
+#: Into how many stretches of sequences a configuration is dealt out; single ones lie a golden section apart.
+STRETCHES, GOLDEN = 4096, (5 ** 0.5 - 1) / 2
 
 Configuration = tuple[int, ...]
 
@@ -121,11 +125,20 @@ def solve(histogram: np.ndarray, capacity: int = CAPACITY) -> dict[Configuration
     return made
 
 
-def places(made: dict[Configuration, int]) -> np.ndarray:
+def dealt(made: dict[Configuration, int]) -> list[tuple[Configuration, int]]:
+    """The same configurations in parts, so ordered that every stretch of sequences has its share of each."""
+    most, parts = -(-sum(made.values()) // STRETCHES), []
+    for i, (held, times) in enumerate(sorted(made.items(), reverse=True)):
+        n, first = -(-times // most), i * GOLDEN % 1
+        parts += [((k + first) / n, held, times * (k + 1) // n - times * k // n) for k in range(n)]
+    return [(held, times) for _, held, times in sorted(parts)]
+
+
+def places(made: list[tuple[Configuration, int]]) -> np.ndarray:
     """Where documents go by length and rank: rows of length, first rank, first sequence, documents in each
     sequence, offset of the first; ordered by length and rank."""
     rows, used, sequence = [], {}, 0
-    for held, times in sorted(made.items(), reverse=True):
+    for held, times in made:
         offset = 0
         for length in sorted(set(held), reverse=True):
             each = held.count(length)
@@ -166,25 +179,48 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def numbered_by_slot(placed: DataFrame, slots: int, parts: int) -> DataFrame:
+    """``placed`` pieces with their sequences numbered anew, by the mean ``slot`` of the tokens."""
+    mean = placed.groupBy("sequence_id").agg((F.sum(F.col("slot") * F.col("length")) / F.sum("length")).alias("mean"))
+    mean = mean.withColumn("part", F.floor(F.col("mean") * parts / slots))
+    before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)  # over ``parts`` rows
+    starts = mean.groupBy(F.col("part").alias("of")).agg(F.count("*").alias("n")).select(
+        "of", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    number = F.row_number().over(Window.partitionBy("part").orderBy("mean", "sequence_id"))
+    numbers = mean.withColumn("number", number).join(starts, F.col("part") == F.col("of")).select(
+        "sequence_id", (F.col("before") + F.col("number") - 1).alias("by_slot"))
+    return placed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("by_slot"))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, order: DataFrame | None = None) -> DataFrame:
     """Pieces of all documents with their ``sequence_id`` and ``offset``, without gaps.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  Every row is packed,
-    repeated rows and empty texts too.  An empty table gives an empty result.
+    repeated rows and empty texts too.  An empty table gives an empty result.  The sequences
+    follow the ``order`` of the documents (``doc_id, slot, start``) if there is one; it
+    doesn't change how many there are.  Documents without a place in it come first.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "packing")
-    tokenized_pieces(docs, tokenizer, capacity).write.parquet(path)
-    pieces = spark.read.parquet(path)
+    pieces, ranking = tokenized_pieces(docs, tokenizer, capacity), ["doc_id", "piece"]
+    if order is not None:
+        place = order.groupBy(F.col("doc_id").alias("id")).agg(F.min(F.struct("slot", "start")).alias("place"))
+        pieces = pieces.join(place, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+            *pieces.columns, F.coalesce("place.slot", F.lit(0)).alias("slot"), F.coalesce("place.start", F.lit(-1)).alias("at"))
+        ranking = ["slot", "at", *ranking]
+    pieces.write.parquet(f"{path}/pieces")
+    pieces = spark.read.parquet(f"{path}/pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
-    table = places(solve(np.array([counts.get(i, 0) for i in range(capacity + 1)]), capacity))
+    made = solve(np.array([counts.get(i, 0) for i in range(capacity + 1)]), capacity)
+    table = places(sorted(made.items(), reverse=True) if order is None else dealt(made))
 
     # Equal lengths are numbered in many parts at once, as one length may hold a large share of all rows.
     salts = max(SALTS, sum(counts.values()) // SALTED_ROWS)
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
+    slots = 0 if order is None else (pieces.agg(F.max("slot")).first()[0] or 0) + 1
+    salted = pieces.withColumn("salt", F.floor(F.col("slot") * salts / slots) if slots else F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = salted.groupBy("length", "salt").agg(F.count("*").alias("n")).select(
         F.col("length").alias("of"), F.col("salt").alias("part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece"))
+    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy(*ranking))
     ranked = (salted.withColumn("number", number)
               .join(starts, (F.col("length") == F.col("of")) & (F.col("salt") == F.col("part")))
               .withColumn("rank", F.col("before") + F.col("number") - 1))
@@ -196,11 +232,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
             row = table[np.searchsorted(keys, length << 44 | rank, side="right") - 1]
             within = rank - row[:, 1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(row[:, 2] + within // row[:, 3]), pa.array(row[:, 4] + within % row[:, 3] * length)],
-                names=[*batch.schema.names[:5], "sequence_id", "offset"])
+                [*batch.columns[:-1], pa.array(row[:, 2] + within // row[:, 3]), pa.array(row[:, 4] + within % row[:, 3] * length)],
+                names=[*batch.schema.names[:-1], "sequence_id", "offset"])
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return ranked.select(*columns, "rank").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    if order is None:
+        return ranked.select(*columns, "rank").mapInArrow(run, schema)
+    ranked.select("slot", *columns, "rank").mapInArrow(run, f"slot long, {schema}").write.parquet(f"{path}/placed")
+    return numbered_by_slot(spark.read.parquet(f"{path}/placed"), slots, salts).select(*columns, "sequence_id", "offset")
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetlens.llm import (exact_dedup, language_id, line_dedup, minhash_dedup, mixing, packing, personal_data, quality,
                            secret_scan, vector_dedup)
 from fleetlens.session import run_dir
@@ -94,6 +95,23 @@ def test_packing_round_trip(spark, docs):
         assert found[i] == [*plain.encode(t or "", add_special_tokens=False).ids, packing.END_ID]
 
 
+def test_sequences_follow_the_mixture(spark):
+    # Made-up texts: nine in ten are of one source, and its square-root weight is three in four.
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(["word"] * int(n)), "small" if i % 10 == 0 else "large") for i, n in enumerate(rng.integers(400, 1600, 2000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    placed = corpus_pipeline.packing_stage(spark, docs, "").join(docs.select("doc_id", "source"), "doc_id").collect()
+    assert len({(r.sequence_id, r.offset) for r in placed}) == len(placed) == 2000
+    sequences = max(r.sequence_id for r in placed) + 1
+    assert {r.sequence_id for r in placed} == set(range(sequences))
+    for part in range(3):  # while both sources last
+        tokens = defaultdict(int)
+        for r in placed:
+            if part <= r.sequence_id * 10 / sequences < part + 1:
+                tokens[r.source] += r.length
+        assert abs(tokens["small"] / sum(tokens.values()) - 0.25) < 0.06
+
+
 def test_packing_covers_every_length():
     histogram = np.random.default_rng(1).integers(0, 400, packing.CAPACITY + 1)
     histogram[0] = 0
