@@ -12,8 +12,9 @@ tables.  A document enters only tables of bands that it shares with another one.
 Documents with equal sets are merged first, so any number of copies costs as much as
 one.  In a bucket every member is compared with the smallest one instead of with all.
 That leaves few groups in several parts.  Pairs of documents from different parts of
-such a group are compared too, block by block, so that no link is lost; only the links
-found leave a task, never all pairs.
+such a group are compared too, block by block, and so are the members of a bucket if
+some are far from its smallest one.  So no pair that shares a bucket loses its link;
+only the links found leave a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -114,6 +115,22 @@ def similarities(pairs: DataFrame, full: DataFrame) -> DataFrame:
             .select("a", "b", "inter", (F.col("n_a") + F.col("n_b") - F.col("inter")).alias("total")))
 
 
+def far_members(bucket: DataFrame, near: DataFrame, similarity: int, loose: int) -> DataFrame:
+    """``cluster, id`` of bucket members that the smallest one doesn't lead to each other.
+
+    These are the members less than ``loose`` similar to the smallest one, and the others that may be linked with
+    them: Jaccard distances obey the triangle inequality, so those closer to the smallest one can't be.
+    Buckets with the same such members give one cluster.
+    """
+    found = near.select(F.col("a").alias("hub"), F.col("b").alias("id"), "inter", "total")
+    left = (bucket.where("id != hub").join(found, ["hub", "id"], "left")
+            .where(F.col("total").isNull() | (F.col("inter") * 100 < F.col("total") * (loose + 100 - similarity))))
+    groups = left.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.count("total").alias("n_near"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+    once = groups.where("n > 1 and n_near < n").groupBy("n", "least", "mark").agg(F.min("bucket").alias("bucket")).select("bucket")
+    return left.join(once, "bucket").select(F.col("bucket").alias("cluster"), "id")
+
+
 def _across(similarity: int):
     """Links between two blocks of a group, one at most for each document and other part."""
     def across(rows: pd.DataFrame) -> pd.DataFrame:
@@ -189,11 +206,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(members, F.col("doc_id") == F.col("id"))
     full = written(map_columns(texts.select("id", "text"), make, "id long, n long, items array<long>"), "sets")
     stars = bucket.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    near = written(similarities(stars, full).where(F.col("inter") * 100 >= F.col("total") * min(LOOSE, similarity)), "near")
+    loose = min(LOOSE, similarity)
+    near = written(similarities(stars, full).where(F.col("inter") * 100 >= F.col("total") * loose), "near")
     links = near.where(F.col("inter") * 100 >= F.col("total") * similarity).select("a", "b")
     part = connected_components(links)
-    placed = connected_components(near.select("a", "b")).withColumnRenamed("component_id", "cluster").join(
-        part, "id", "left").select("cluster", "id", F.coalesce("component_id", "id").alias("part"))
+    clusters = connected_components(near.select("a", "b")).select(F.col("component_id").alias("cluster"), "id")
+    placed = clusters.union(far_members(bucket, near, similarity, loose)).join(part, "id", "left").select("cluster", "id", F.coalesce("component_id", "id").alias("part"))
     late = written(links_across(written(placed, "placed"), full, similarity), "late")
     if not late.isEmpty():
         part = connected_components(links.union(late))

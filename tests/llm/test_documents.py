@@ -73,6 +73,14 @@ def test_near_duplicates(docs):
     assert got[4][1] == got[5][1] == 4 and got[7][1] == 6
 
 
+def test_near_copies_far_from_the_smallest_of_their_bucket(spark, monkeypatch):
+    # Made-up texts that all share every bucket; the smallest id is near none of the others.
+    monkeypatch.setattr(minhash_dedup, "bands", lambda found: np.ones(2 * minhash_dedup.SIDE, np.uint64))
+    texts = ["quite another text", " ".join(WORDS), " ".join(WORDS[::-1]), " ".join([*WORDS[:150], "new", *WORDS[151:]])]
+    got = by_id(minhash_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i][1] for i in range(4)] == [0, 1, 2, 1]
+
+
 def test_personal_data(docs):
     found = by_id(personal_data.personal_data(docs))
     assert found[0] == ([],)
