@@ -81,13 +81,21 @@ def _digits(s: str) -> str:
 
 
 def _ibans(text: str) -> list[tuple[int, int]]:
-    """Account numbers; words that follow after a space are left out if the check fails with them."""
-    found = []
-    for m in IBAN.finditer(text):
+    """Account numbers; words that follow after a space are left out if the check fails with them.
+
+    The search goes on after the number, or from the next word if there was none, as another may start there.
+    """
+    found, at = [], 0
+    while m := IBAN.search(text, at):
         end = m.end()
+        at = text.find(" ", m.start(), end) + 1 or end
         while end - m.start() >= 15:
             if passes_mod97(text[m.start():end].replace(" ", "")):
-                found.append((m.start(), end))
+                # A code before a number may pass along with it by chance; the number then passes alone too.
+                later = (i + 1 for i in range(m.start(), end) if text[i] == " " and IBAN.fullmatch(text, i + 1, end))
+                start = max((i for i in later if passes_mod97(text[i:end].replace(" ", ""))), default=m.start())
+                found.append((start, end))
+                at = end
                 break
             end = text.rfind(" ", m.start(), end)
     return found

@@ -87,6 +87,16 @@ def test_personal_data(docs):
     assert [s["kind"] for s in found[13][0]] == ["email", "ip", "card", "phone", "iban"]
 
 
+@pytest.mark.parametrize("numbers", [
+    # Published sample account numbers.
+    ["BE68539007547034", "NL91ABNA0417164300"], ["AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00"],
+    ["DE89 3704 0044 0532 0130 00"] * 3])
+@pytest.mark.parametrize("before", ["", "AB12 ", "AB12 CD34 "])
+def test_account_numbers_side_by_side(numbers, before):
+    text = before + " ".join(numbers)
+    assert [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"] == numbers
+
+
 def test_packing_round_trip(spark, docs):
     unique = docs.dropDuplicates(["doc_id"])
     tokenizer = packing.default_tokenizer()
