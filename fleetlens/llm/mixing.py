@@ -9,6 +9,10 @@ Weights are whole parts, so the order repeats after as many slots as there are p
 One such period is worked out on the driver, and the slot of any block follows by
 arithmetic.  When a source is used up, the others go on with their weights in
 proportion; no document is dropped or repeated.
+
+There may be any number of small sources.  Those of about equal size are scheduled as one,
+with the sum of their weights, and take turns within it: document *j* of a source with
+weight *w* comes at time *(j + x) / w*, where *x* between 0 and 1 differs by source.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.session import run_dir
@@ -28,8 +32,10 @@ BLOCK_CHARS = 1 << 16
 PARTS = 1000
 TEMPER = 0.5
 SLICES = 1024
-#: Stands for all sources without a weight of their own, and for null.
+#: Stands for all sources without a weight, and for null.
 OTHER = "(other)"
+#: Stands for the small sources with at least 2 ** k documents and fewer than 2 ** (k + 1).
+SMALL = "(small {})"
 
 
 def period(weights: list[int]) -> list[np.ndarray]:
@@ -94,31 +100,65 @@ def tempered_weights(docs: DataFrame, parts: int = PARTS, temper: float = TEMPER
     """Weights in about ``parts`` parts, from each source's share of documents to the power ``temper``.
 
     Small sources so count for more than their size, large ones for less.  Sources below one
-    part of all documents share the weight of ``OTHER``, so at most ``parts`` rows are collected.
+    part of all documents are put together by size, as ``SMALL``, with the sum of their weights,
+    so little more than ``parts`` rows are collected.
     """
     sizes = docs.groupBy("source").count()
     total = sizes.agg(F.sum("count")).first()[0] or 0
-    large = {r["source"]: r["count"] for r in sizes.where(F.col("source").isNotNull() & (F.col("count") * parts >= total)).collect()}
-    large[OTHER] = large.get(OTHER, 0) + total - sum(large.values())
-    shares = {s: n ** temper for s, n in large.items() if n}
+    large = F.col("source").isNull() | (F.col("count") * parts >= total)
+    counts: dict[str, int] = {}
+    for r in sizes.where(large).collect():
+        source = OTHER if r["source"] is None else r["source"]
+        counts[source] = counts.get(source, 0) + r["count"]
+    shares = {s: n ** temper for s, n in counts.items()}
+    small = sizes.where(~large).groupBy(size_class("count").alias("k")).agg(F.sum(F.pow("count", F.lit(temper))).alias("share"))
+    shares |= {SMALL.format(r["k"]): r["share"] for r in small.collect()}
     return {s: max(1, round(parts * x / sum(shares.values()))) for s, x in shares.items()} | (
         {} if OTHER in shares else {OTHER: 1})
 
 
-def mixed_order(docs: DataFrame, weights: dict[str, int], block_chars: int = BLOCK_CHARS) -> DataFrame:
+def size_class(count: str) -> Column:
+    """The k for which a count is at least 2 ** k and less than 2 ** (k + 1)."""
+    return F.length(F.bin(count)) - 1
+
+
+def taking_turns(sized: DataFrame, weights: dict[str, int], temper: float) -> DataFrame:
+    """Documents of small sources, ``shuffled`` anew so that those put together take turns by their weights."""
+    own = Window.partitionBy("source")
+    k, count = size_class("count"), F.col("count")
+    name = F.concat(F.lit(SMALL.split("{")[0]), k.cast("string"), F.lit(SMALL.split("}")[1]))
+    first = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / float(1 << 20)
+    # Sources end at time count / weight; the largest of a class end last.
+    time = (F.col("nth") - 1 + first) / F.pow(count, F.lit(temper)) / F.pow(F.lit(2.0), (k + 1) * (1 - temper))
+    turn = ((time - 0.5) * 2.0 ** 64).cast("long")
+    known = name.isin(*weights)
+    return (sized.withColumn("count", F.count("*").over(own))
+            .withColumn("nth", F.row_number().over(own.orderBy("shuffled", "doc_id")))
+            .select("doc_id", F.when(known, name).otherwise(OTHER).alias("mixed_source"), "size",
+                    F.when(known, turn).otherwise(F.col("shuffled")).alias("shuffled")))
+
+
+def mixed_order(docs: DataFrame, weights: dict[str, int], block_chars: int = BLOCK_CHARS, temper: float = TEMPER) -> DataFrame:
     """``doc_id, mixed_source, block, slot, start``: reading by ``slot`` and ``start`` gives the mixture.
 
     Needs ``doc_id``, ``source`` and ``text``; other columns are ignored.  A document belongs to
     the block in which it starts; null and empty texts take up one character.  Sources
-    without a weight, and null, are mixed as ``OTHER``, with one part if that has none.
+    without a weight, and null, are mixed as ``OTHER``, with one part if that has none; if there
+    are weights for ``SMALL`` ones, made with the same ``temper``, they are mixed by these.
     Repeated rows each have their place; an empty table gives an empty result.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "mixing")
     weights = {OTHER: 1} | weights
-    docs.select(
-        "doc_id", F.when(F.col("source").isin(*weights), F.col("source")).otherwise(OTHER).alias("mixed_source"),
+    rows = docs.select(
+        "doc_id", "source", F.when(F.col("source").isin(*weights), F.col("source")).otherwise(OTHER).alias("mixed_source"),
         F.greatest(F.length(F.coalesce("text", F.lit(""))), F.lit(1)).cast("long").alias("size"),
-        F.xxhash64("doc_id", F.lit("order")).alias("shuffled")).write.parquet(path)
+        F.xxhash64("doc_id", F.lit("order")).alias("shuffled"))
+    if any(SMALL.format(k) in weights for k in range(64)):
+        small = F.col("source").isNotNull() & ~F.col("source").isin(*weights)
+        rows = rows.where(~small).drop("source").unionByName(taking_turns(rows.where(small), weights, temper))
+    else:
+        rows = rows.drop("source")
+    rows.write.parquet(path)
     sized = spark.read.parquet(path).withColumn("slice", F.floor(F.col("shuffled") / F.lit(2.0 ** 64 / SLICES)))
     # Sums up to each document: first over slices of a source, then within each slice.
     before = Window.partitionBy("mixed_source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

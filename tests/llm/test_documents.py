@@ -153,6 +153,22 @@ def test_sources_stay_within_one_block_of_their_weights():
             assert abs((slots[s] < now).sum() - now * w / 10) < 1
 
 
+def test_many_small_sources_keep_their_weights(spark):
+    # Made-up documents: a third are of one source, the others of 2,000 with four or six each.
+    rows = [(i, "large") for i in range(5000)]
+    rows += [(5000 + 10 * s + j, f"s{2 * s + (j > 3)}") for s in range(1000) for j in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string").selectExpr("*", "repeat('x', 100) as text")
+    mixed = mixing.mixed_order(docs, mixing.tempered_weights(docs), 1000).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(15000))
+    source = dict(rows)
+    order = [source[r.doc_id] for r in sorted(mixed, key=lambda r: (r.slot, r.start))]
+    # Square roots of the sizes: 71 for the large one, 2 and 2.4 for each of the others.
+    assert abs(order[:8000].count("large") / 8000 - 71 / (71 + 2000 + 2449)) < 0.005
+    early = [order[:5000].count(f"s{s}") for s in range(2000)]
+    assert min(early) >= 1 and max(early) <= 4
+    assert abs(sum(early[1::2]) / sum(early[::2]) - 1.5 ** 0.5) < 0.05
+
+
 def test_mixture_keeps_every_row(docs):
     mixed = mixing.mix_documents(docs, {"s": 3})
     assert mixed.columns == docs.columns and mixed.count() == docs.count()
