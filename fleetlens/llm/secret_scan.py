@@ -1,7 +1,8 @@
 """Secrets in texts: a pattern proposes candidates, a random forest removes the false ones.
 
-Any unbroken run of at least 16 letters, digits and ``+/_-`` with a digit in it is a
-candidate.  The forest sees its length and make-up, how usual its character transitions
+Any value assigned to a name that speaks of a secret is a candidate, whatever its length and
+symbols, and so is any unbroken run of at least 16 letters, digits and ``+/_-`` with a digit
+in it.  The forest sees its length and make-up, how usual its character transitions
 are in ordinary text, how much of it is made of dictionary words, the path of the document
 and the words around the candidate.  It learns from findings that people have labelled.
 All of this runs as DataFrame operations.
@@ -17,7 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+SECRET_WORDS = "token|secret|passw|pwd|key|auth|credential|bearer"
+NAMED = rf"(?i:{SECRET_WORDS})[A-Za-z0-9_.-]{{0,16}}[\"'`]?\s{{0,4}}[=:]>?\s{{0,4}}"
+#: Part of a value without quotes; closing marks after it are not part of it.
+PART = r"[^\s\"'`,;&]*[^\s\"'`,;&.)\]}>]"
+VALUES = [*(rf"(?<={NAMED}{q})[^{q}\r\n]+(?={q})" for q in "\"'`"), rf"(?<={NAMED}){PART}(?:[,;&](?!\w+=){PART}){{0,64}}"]
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+#: The first condition only saves looking for a name where none can be.
+CANDIDATE = rf"(?<=[=:]>?\s{{0,4}}[\"'`]?)(?:{'|'.join(VALUES)})|{RUN}"
 CONTEXT = 48
 TREES, DEPTH, SEED = 40, 8, 3
 THRESHOLD = 0.5
@@ -25,7 +33,7 @@ THRESHOLD = 0.5
 WORD_DOCS = 20_000
 DICTIONARY = 300
 
-NAMES_SECRET = r"(?i)(token|secret|passw|pwd|key|auth|credential|bearer)"
+NAMES_SECRET = rf"(?i)({SECRET_WORDS})"
 NAMES_OTHER = r"(?i)(commit|sha|md5|hash|digest|etag|uuid|guid|revision|build|order|invoice|card|phone|isbn|serial|version)"
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 FEATURES = ["length", "digits", "upper", "variety", "switches", "transitions", "dictionary",
@@ -88,7 +96,7 @@ def with_features(found: DataFrame, ordinary: OrdinaryText) -> DataFrame:
         return F.regexp_count(text, F.lit(pattern)) / size
     chances = F.from_json(F.lit(ordinary.log_chances), "array<double>")
     chars = F.split(text, "")
-    usual = F.aggregate(F.sequence(F.lit(0), size - 2), F.lit(0.0), lambda total, i: total + F.log(
+    usual = F.aggregate(F.sequence(F.lit(0), F.greatest(size - 2, F.lit(0))), F.lit(0.0), lambda total, i: total + F.log(
         F.get(chances, 28 * code(F.get(chars, i)) + code(F.get(chars, i + 1)))), lambda total: total / size)
     rest = F.regexp_replace(F.lower(text), "|".join(sorted(ordinary.words, key=len, reverse=True)), "") if ordinary.words else text
 

@@ -219,6 +219,18 @@ def test_secrets(spark):
     assert by_id(secret_scan.redact(docs, found)) == {1: (f"x token = [secret] y commit {key[1]} z",), 2: (None,), 3: ("",)}
 
 
+def test_short_and_broken_secrets_are_candidates(spark):
+    # Credentials made up for the test.
+    texts = {'password = "Winter-2024"': ["Winter-2024"], "pwd: a!b$c,d%e, then": ["a!b$c,d%e"], "api_key='two words'": ["two words"],
+             "TOKEN=abcdefghijklmnopqrstuvwxyz;user=me": ["abcdefghijklmnopqrstuvwxyz"], '{"secret": "x"}': ["x"],
+             "ratio: 5 and no name": [], "commit 0123456789abcdef01.": ["0123456789abcdef01"]}
+    found = defaultdict(list)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in sorted(secret_scan.candidates(docs).collect()):
+        found[row.doc_id].append(row.candidate)
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, line_dedup.drop_repeated_lines, minhash_dedup.near_duplicates, personal_data.personal_data,
     lambda d: packing.pack_documents(d, packing.default_tokenizer()), lambda d: mixing.mixed_order(d, mixing.tempered_weights(d)),
