@@ -1,4 +1,4 @@
-"""A cuckoo filter: an approximate set that also forgets."""
+"""A cuckoo filter: an approximate set that can grow."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ class CuckooFilter:
     """16-bit fingerprints of hashed keys in buckets of four; each key may lie in two buckets.
 
     A key that was added is always found; another key is found by chance about once
-    in 8,000 times.  Only keys that were added may be removed.  When a table is full, a
-    larger one is added, so no key is ever turned away.
+    in 8,000 times.  When a table is full, a larger one is added, so no key is ever
+    turned away.  Keys can't be removed, as others may have the same fingerprint.
     """
 
     def __init__(self, tables: list[bytes] | None = None):
@@ -80,13 +80,3 @@ class CuckooFilter:
             done += 1
         table[:] = rows
         return hashes[done:]
-
-    def remove(self, hashes: np.ndarray) -> None:
-        """Forget keys that were added before."""
-        for h in hashes:
-            for table in self.tables:
-                prints, one, two = self._places(np.array([h], np.uint64), len(table))
-                slots = [(at, s) for at in (one[0], two[0]) for s in np.flatnonzero(table[at] == prints[0])]
-                if slots:
-                    table[slots[0]] = 0
-                    break

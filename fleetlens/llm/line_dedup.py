@@ -104,12 +104,17 @@ class LineIndex:
 
         moved = (self._read("references", REFERENCE, [version]).where("(n_docs > 1) != (was_docs > 1)")
                  .select(shard_of("key").alias("shard"), "key", (F.col("n_docs") > 1).alias("repeats")))
+        if change < 0:
+            # A filter can't tell its keys apart, so one that loses keys is made anew from the exact counts.
+            lost = moved.where("not repeats").select("shard").distinct()
+            stay = self.references().select(shard_of("key").alias("shard"), "key", F.lit(True).alias("repeats"))
+            moved = moved.unionByName(stay.join(lost, "shard", "left_semi").join(moved.select("key"), "key", "left_anti"))
         filters = self._read("filters", FILTER, earlier[-1:])
 
         def renew(shard: tuple, old: pd.DataFrame, moved: pd.DataFrame) -> pd.DataFrame:
-            made = CuckooFilter(list(old["tables"].iloc[0]) if len(old) else None)
-            made.remove(_hashes(moved["key"][~moved["repeats"].astype(bool)]))
-            made.add(_hashes(moved["key"][moved["repeats"].astype(bool)]))
+            repeats = moved["repeats"].astype(bool)
+            made = CuckooFilter(list(old["tables"].iloc[0]) if len(old) and repeats.all() else None)
+            made.add(_hashes(moved["key"][repeats]))
             return pd.DataFrame({"shard": [int(shard[0])], "tables": [made.dump()]})
         filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInPandas(renew, FILTER).write.parquet(
             snapshot_path(f"{self.path}/filters", version))
