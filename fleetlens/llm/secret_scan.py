@@ -29,8 +29,6 @@ CANDIDATE = rf"(?<=[=:]>?\s{{0,4}}[\"'`]?)(?:{'|'.join(VALUES)})|{RUN}"
 CONTEXT = 48
 TREES, DEPTH, SEED = 40, 8, 3
 THRESHOLD = 0.5
-#: Documents that usual transitions and the dictionary are learned from, at most (about).
-WORD_DOCS = 20_000
 DICTIONARY = 300
 
 NAMES_SECRET = rf"(?i)({SECRET_WORDS})"
@@ -55,10 +53,8 @@ def code(char: Column) -> Column:
 
 
 def ordinary_text(docs: DataFrame) -> OrdinaryText:
-    """What words look like in about ``WORD_DOCS`` documents, chosen by a hash of their id."""
-    share = WORD_DOCS / max(1, docs.count())
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    words = (docs.where(part < share).select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)).alias("word"))
+    """What words look like in all documents."""
+    words = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)).alias("word"))
              .groupBy("word").count())
     words = words.where("length(word) < 40").persist()
     common = [r["word"] for r in words.where("length(word) > 3").orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()]

@@ -234,6 +234,11 @@ def test_secrets(spark):
     assert by_id(secret_scan.redact(docs, found)) == {1: (f"x token = [secret] y commit {key[1]} z",), 2: (None,), 3: ("",)}
 
 
+def test_ordinary_words_come_from_all_documents(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id < 200, translate(id + 1000, '0123456789', 'abcdefghij'), '') as text")
+    assert len(secret_scan.ordinary_text(docs).words) == 200
+
+
 def test_short_and_broken_secrets_are_candidates(spark):
     # Credentials made up for the test.
     texts = {'password = "Winter-2024"': ["Winter-2024"], "pwd: a!b$c,d%e, then": ["a!b$c,d%e"], "api_key='two words'": ["two words"],
