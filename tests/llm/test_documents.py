@@ -67,14 +67,14 @@ def test_repeated_lines_come_back_after_a_deletion(spark, docs):
 
 
 def test_deleted_lines_leave_others_with_their_fingerprint(spark, monkeypatch):
-    # Made-up keys: line 1005 has the fingerprint and buckets of line 5, but comes when the first table is full.
+    # Made-up keys: line 1005 has the fingerprint of line 5 and its buckets in the first table, but comes when that is full.
     monkeypatch.setattr(line_dedup, "line_key", lambda x: (
-        (int(x) % 1000) << 48 | int(x) % 1000 | int(x) // 1000 << 30).to_bytes(16, "little") if x else None)
+        (int(x) % 1000) << 48 | int(x) % 1000 | int(x) // 1000 << 4).to_bytes(16, "little") if x else None)
     index = line_dedup.LineIndex(spark, run_dir(spark, "test-fingerprints"))
 
     def pair(first, lines):
         return spark.createDataFrame([(first + i, "\n".join(map(str, lines))) for i in range(2)], "doc_id long, text string")
-    kept, late = pair(0, range(49)), pair(4, [1005])
+    kept, late = pair(0, range(49)), pair(4, [1005, *range(100, 160)])
     for docs in (kept, pair(2, range(49, 63)), late):
         index.insert(docs)
     index.delete(late)
