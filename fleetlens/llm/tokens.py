@@ -13,9 +13,9 @@ import tiktoken
 
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLANK = r"\t\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+BLANK = r"\t\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: Blanks that are split with regard to more than one word: side by side, other than two line feeds, or last.
-CROWDED = rf"[{_BLANK}][\n{_BLANK}]|\n[{_BLANK}]|\n\n\n|[\n{_BLANK}]\z"
+CROWDED = rf"[{BLANK}][\n{BLANK}]|\n[{BLANK}]|\n\n\n|[\n{BLANK}]\z"
 
 
 @cache
