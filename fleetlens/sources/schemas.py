@@ -86,6 +86,14 @@ SCHEMAS: dict[str, str] = {
         "event_id bigint, request_id string, context_id string, task_id string, status string, "
         "status_message string, created_at timestamp, received_at timestamp"
     ),
+    "match_changes": (
+        "change_id bigint, operation string, platform_account_id string, serial_number string, psirt_id bigint, "
+        "severity_level_name string, vulnerability_status string, changed_at timestamp"
+    ),
+    "components": (
+        "component_id string, parent_id string, platform_account_id string, kind string, "
+        "last_date_of_support timestamp, list_price double"
+    ),
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",

@@ -11,11 +11,9 @@ Each job is a transformation of a streaming DataFrame plus a sink:
   micro-batch's changed rows are appended to a change table tagged with the
   batch id, so a replayed batch rewrites identical rows and the current
   table is the newest row per key;
-* exposure alerts remember every (tenant, advisory) already alerted, for good;
-* context switches hold the previous request's entity filters per thread
-  in state and label each arriving request against them.
+* exposure alerts remember every (tenant, advisory) already alerted, for good.
 
-All state lives in the checkpoint folder, which must be on storage shared
+``threads`` and ``counters`` hold two more, which need timers or large state.  All state lives in the checkpoint folder, which must be on storage shared
 by the cluster.
 """
 
@@ -23,16 +21,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.functions.numeric import count_if, percent
 from fleetlens.functions.text import is_prompt, norm_lower, norm_upper
-from fleetlens.plans.conversation import entity_filters, merged_filters
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 PROGRESS_COLUMNS = ["event_id", "request_id", "context_id", "status", "status_message",
                     "created_at", "received_at"]
 PROGRESS_SCHEMA = ("event_id long, request_id string, context_id string, status string, "
@@ -73,6 +72,20 @@ def dedup_progress(events: DataFrame, lateness: str = "1 hour") -> DataFrame:
                                     GroupStateTimeout.EventTimeTimeout))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, which timers and keyed maps need.
+
+    A stream must always be started this way or never, as its checkpoint holds the state.
+    """
+    earlier = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER, earlier)
+
+
 def append_to_table(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
     """Run the stream over all available input into an append-only Parquet table."""
     query = (stream.writeStream.format("parquet").outputMode("append")
@@ -91,8 +104,11 @@ def read_file_sink(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame
 TREND_KEY = ["window_start", "app"]
 
 
-def execution_trend(traces: DataFrame, lateness: str = "48 hours") -> DataFrame:
-    """Per UTC day and app, prompt and routing-decision counts, kept current as traces arrive."""
+def execution_trend(traces: DataFrame, lateness: str = "96 hours") -> DataFrame:
+    """Per UTC day and app, prompt and routing-decision counts, kept current as traces arrive.
+
+    Traces that come more than ``lateness`` behind the newest one may be left out.
+    """
     d = F.col("routing_decision")
     counts = (traces.where(is_prompt("input"))
               .withWatermark("start_time", lateness)
@@ -154,61 +170,3 @@ def exposure_alerts(matches: DataFrame, bulletins: DataFrame) -> DataFrame:
             .select("platform_account_id", "psirt_id", "serial_number", "updated_at").join(critical, "psirt_id")
             .groupBy("platform_account_id", "psirt_id")
             .applyInPandasWithState(_first_match, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout))
-
-
-# ---------------------------------------------------- context switches
-
-SWITCH_SCHEMA = "trace_id string, thread_id string, start_time timestamp, label string"
-
-
-def entity_json(context: str = "context") -> Column:
-    """The request's entity filters as JSON text of sorted (key, sorted values) entries."""
-    return F.to_json(entity_filters(merged_filters(context)))
-
-
-def _label(prev: dict | None, cur: dict) -> str:
-    if prev is None or cur == prev:
-        return "no_switch"
-    if not cur and prev:
-        return "filters_cleared"
-    if all(k in cur and cur[k] == v for k, v in prev.items()):
-        return "filters_narrowed"
-    return "entity_changed"
-
-
-def _as_dict(text: str) -> dict:
-    return {e["key"]: e["value"] for e in json.loads(text)}
-
-
-def _switches(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches)).sort_values(["start_time", "trace_id"], kind="stable")
-    prev = _as_dict(state.get[0]) if state.exists else None
-    labels = []
-    for text in rows["entities"]:
-        cur = _as_dict(text)
-        labels.append(_label(prev, cur))
-        prev = cur
-    state.update((rows["entities"].iloc[-1],))
-    # A thread idle for a day of event time is over; its state goes once the watermark passes that.
-    last_ms = int(pd.Timestamp(rows["start_time"].max()).value // 1_000_000)
-    state.setTimeoutTimestamp(max(last_ms + 24 * 3600 * 1000, state.getCurrentWatermarkMs() + 1))
-    out = rows[["trace_id", "thread_id", "start_time"]].copy()
-    out["label"] = labels
-    yield out
-
-
-def context_switch_labels(traces: DataFrame, idle: str = "24 hours") -> DataFrame:
-    """Label each arriving request against the previous request of its thread held in state.
-
-    Requests of one micro-batch are ordered by start time; across batches
-    the state holds the last labelled request, so each request is compared
-    with the one before it in arrival order.
-    """
-    return (traces.select("trace_id", "thread_id", "start_time", entity_json().alias("entities"))
-            .withWatermark("start_time", idle)
-            .groupBy("thread_id")
-            .applyInPandasWithState(_switches, SWITCH_SCHEMA, "entities string", "append",
-                                    GroupStateTimeout.EventTimeTimeout))

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 TABLES = ["assets", "psirts", "bulletins", "field_notices", "notice_bulletins", "finding",
           "assessment", "column_catalog", "traces", "spans", "feedback", "progress",
-          "embeddings", "documents", "benchmark", "conversations", "labels", "searches", "passages"]
+          "embeddings", "documents", "benchmark", "conversations", "labels", "searches", "passages",
+          "match_changes", "components"]
 
 
 def duckdb_views(con, base_dir: str) -> None:
