@@ -1,25 +1,35 @@
-"""Exact k-nearest-neighbour search by cosine similarity, as a block matrix product.
-
-Exact top-k needs every (query, candidate) score, so the work is a product
-of the vector matrix with itself.  It is done the way Spark's own
-``BlockMatrix.multiply`` does it: vectors are hashed into blocks of about
-``block_size`` rows per equi-join key (vector length, plus any filter key
-such as a label), each vector is replicated once per block of the other
-side, and one pandas task scores one (query block, candidate block) pair
-with a NumPy matrix product.  A task therefore holds at most two blocks,
-however hot a key is, and it emits only its ``k`` best candidates per
-query, never the pairs themselves.  A final ranked window per query keeps
-the overall ``k`` from at most ``k`` rows per candidate block.
+"""Exact k-nearest-neighbour search by cosine similarity, as a block matrix product that skips far blocks.
+
+Vectors are compared within their key (vector length, plus any filter key such as a
+label).  A key with more than ``block_size`` vectors is cut into cells around centres, which are
+some of its vectors.  By the triangle inequality for angles, two cells with the angle *t*
+between their centres and the radii *r* and *s* hold no two vectors closer than *t - r - s* and none
+further apart than *t + r + s*.  So a cell needs only those cells that may beat what ``k`` vectors of
+some cell are sure to reach.
+
+One pandas task scores one pair of blocks with a NumPy matrix product; a large cell has
+several blocks, so a task holds at most two, however hot a key is.  It emits only its ``k`` best
+candidates per query, never the pairs themselves.  A final ranked window per query keeps the
+overall ``k`` from at most ``k`` rows per candidate block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+
+from fleetlens.session import run_dir
 
 RESULT_SCHEMA = "query_id long, doc_id long, score double"
+CELL = [StructField("cell", IntegerType()), StructField("angle", DoubleType())]
+#: Centres of all keys together, about; they are kept on the driver.
+CENTRES = 1024
+#: Angles of nearly equal vectors are exact to about 1e-8.
+ROUNDING = 1e-6
 
 
 def usable_vector(c: Column) -> Column:
@@ -29,7 +39,7 @@ def usable_vector(c: Column) -> Column:
             & F.exists(c, lambda x: x != 0))
 
 
-def _top_k_block(k: int, key_cols: list[str]):
+def _top_k_block(k: int):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["role"] == "q"]
         c = pdf[pdf["role"] == "c"]
@@ -65,6 +75,44 @@ def _top_k_block(k: int, key_cols: list[str]):
     return score
 
 
+def centres_of(vectors: DataFrame, sizes: dict[str, int], block_size: int) -> dict[str, np.ndarray]:
+    """For each key some of its vectors, scaled to length 1: one for ``block_size`` rows, ``CENTRES`` in all."""
+    share = max(block_size, -(-sum(sizes.values()) // CENTRES))
+    wanted = vectors.where(F.col("key").isin(*sizes)).withColumn(
+        "n", F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id"), "id")))
+    limits = F.create_map(*(F.lit(x) for key, n in sizes.items() for x in (key, -(-n // share))))
+    made: dict[str, list] = {key: [] for key in sizes}
+    for row in wanted.where(F.col("n") <= limits[F.col("key")]).select("key", "vec").collect():
+        v = np.array(row["vec"], float)
+        made[row["key"]].append(v / np.linalg.norm(v))
+    return {key: np.unique(np.array(v), axis=0) for key, v in made.items()}
+
+
+def closest_centre(centres: dict[str, np.ndarray]):
+    """Adds the ``cell`` of each vector and its ``angle`` to the centre; keys without centres have one cell."""
+    def run(batches):
+        for batch in batches:
+            keys = np.array(batch.column("key").to_pylist(), object)
+            cell, angle = np.zeros(len(keys), np.int32), np.zeros(len(keys))
+            for key in set(keys) & set(centres):
+                at = np.flatnonzero(keys == key)
+                v = np.array(batch.column("vec").take(pa.array(at)).to_pylist(), float)
+                cosine = (v / np.linalg.norm(v, axis=1, keepdims=True)) @ centres[key].T
+                cell[at] = cosine.argmax(1)
+                angle[at] = np.arccos(np.clip(cosine.max(1), -1, 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(angle)], names=[*batch.schema.names, "cell", "angle"])
+    return run
+
+
+def cells_needed(centres: np.ndarray, radius: np.ndarray, count: np.ndarray, k: int) -> np.ndarray:
+    """Which cells (columns) may hold one of the ``k`` closest vectors of a vector of each cell (rows)."""
+    between = np.arccos(np.clip(centres @ centres.T, -1, 1))
+    spread = radius[:, None] + radius[None, :]
+    # A vector isn't its own neighbour, so its own cell must hold one more.
+    furthest = np.where(count[None, :] - np.eye(len(count)) >= k, between + spread, np.inf).min(1, keepdims=True)
+    return between - spread <= furthest + ROUNDING
+
+
 def cosine_top_k(vectors: DataFrame, id_col: str, vec_col: str, k: int,
                  match_cols: list[str] | None = None, block_size: int = 2048) -> DataFrame:
     """Per vector, its ``k`` most cosine-similar other vectors of the same length (and match keys).
@@ -72,24 +120,53 @@ def cosine_top_k(vectors: DataFrame, id_col: str, vec_col: str, k: int,
     Returns (query_id, rank, doc_id, score); ties go to the lower doc id.
     Rows whose match keys are null match nothing.
     """
-    match_cols = match_cols or []
+    spark, match_cols = vectors.sparkSession, match_cols or []
     v = vectors.where(usable_vector(F.col(vec_col)))
     for c in match_cols:
         v = v.where(F.col(c).isNotNull())
-    v = v.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("vec"), *match_cols,
-                 F.size(vec_col).alias("dim"))
-    keys = [*match_cols, "dim"]
-    # One row per join key: the number of blocks that key is cut into.
-    sizes = v.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("nb"))
-    v = v.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("id"), F.col("nb")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("nb") - 1)
-    queries = v.select(*keys, "id", "vec", F.lit("q").alias("role"), F.col("block").alias("qb"),
-                       F.explode(others).alias("cb"))
-    cands = v.select(*keys, "id", "vec", F.lit("c").alias("role"), F.explode(others).alias("qb"),
-                     F.col("block").alias("cb"))
-    scored = (queries.unionByName(cands)
-              .groupBy(*keys, "qb", "cb")
-              .applyInPandas(_top_k_block(k, keys), RESULT_SCHEMA))
+    v = v.select(F.to_json(F.struct(F.size(vec_col).alias("size"), F.struct(*match_cols, F.lit(0)))).alias("key"),
+                 F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("vec"))
+    # Only keys with several blocks are cut, so there are never many of them.
+    large = {r["key"]: r["count"] for r in v.groupBy("key").count().where(F.col("count") > block_size).collect()}
+    if large:
+        centres, path = centres_of(v, large, block_size), run_dir(spark, "nearest")
+        v.mapInArrow(closest_centre(centres), StructType([*v.schema, *CELL])).write.parquet(path)
+        v = spark.read.parquet(path)
+        cells = v.where(F.col("key").isin(*large)).groupBy("key", "cell").agg(F.count("*").alias("n"), F.max("angle").alias("radius")).toPandas()
+        plan = cell_pairs(cells, centres, k, block_size)
+    else:
+        v, plan = v.withColumn("cell", F.lit(0)), cell_pairs(None, {}, k, block_size)
+    plan = spark.createDataFrame(plan, "key string, cell int, other int, blocks int, other_blocks int")
+
+    def sent(role: str) -> DataFrame:
+        """Each vector with the pairs of blocks it is scored in, as a query or as a candidate."""
+        mine, theirs = ("cell", "other") if role == "q" else ("other", "cell")
+        own, others = ("blocks", "other_blocks") if role == "q" else ("other_blocks", "blocks")
+        pairs = plan.select("key", F.col(mine).alias("mine"), F.col(theirs).alias("theirs"), F.col(own).alias("own"), F.col(others).alias("others"))
+        rows = v.join(pairs, (v["key"] == pairs["key"]) & (v["cell"] == pairs["mine"]), "left").select(
+            v["key"], "id", "vec", "cell", F.coalesce("theirs", F.lit(0)).alias("theirs"),
+            F.pmod(F.xxhash64("id"), F.coalesce("own", F.lit(1))).cast("int").alias("block"),
+            F.explode(F.sequence(F.lit(0), F.coalesce("others", F.lit(1)) - 1)).alias("other_block"))
+        names = ("qc", "cc", "qb", "cb") if role == "q" else ("cc", "qc", "cb", "qb")
+        return rows.select("key", "id", "vec", F.lit(role).alias("role"),
+                           *(F.col(c).alias(n) for c, n in zip(("cell", "theirs", "block", "other_block"), names, strict=True)))
+    scored = (sent("q").unionByName(sent("c")).groupBy("key", "qc", "qb", "cc", "cb")
+              .applyInPandas(_top_k_block(k), RESULT_SCHEMA))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+
+
+def cell_pairs(cells: pd.DataFrame | None, centres: dict[str, np.ndarray], k: int, block_size: int) -> pd.DataFrame:
+    """Pairs of cells to score (``key, cell, other``), with the number of blocks of each.
+
+    ``cells`` has the number ``n`` and largest angle, ``radius``, of the vectors of each cell.
+    """
+    made = [pd.DataFrame({"key": [], "cell": [], "other": [], "blocks": [], "other_blocks": []})]
+    for key, held in [] if cells is None else cells.groupby("key"):
+        cell, n = held["cell"].to_numpy(), held["n"].to_numpy()
+        i, j = np.nonzero(cells_needed(centres[key][cell], held["radius"].to_numpy(), n, k))
+        blocks = -(-n // block_size)
+        made.append(pd.DataFrame({"key": key, "cell": cell[i], "other": cell[j], "blocks": blocks[i], "other_blocks": blocks[j]}))
+    kinds = {"key": str, "cell": "int32", "other": "int32", "blocks": "int32", "other_blocks": "int32"}
+    return pd.concat(made if len(made) == 1 else made[1:]).astype(kinds)

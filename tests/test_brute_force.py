@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from fleetlens.plans import conversation, corpus, retrieval, structured
-from fleetlens.operators.knn import cosine_top_k
+from fleetlens.operators.knn import cells_needed, cosine_top_k
 from fleetlens.sources.tables import scan_table
 from fleetlens.testing import assert_same
 
@@ -96,6 +96,26 @@ def test_block_product_matches_sql_with_many_blocks(spark, data_root):
     assert_same(got, duck(base).execute(retrieval.FILTERED_TOP_K_SQL).fetchall())
 
 
+def test_cells_that_are_far_apart_are_not_compared(spark):
+    """Tight clusters made up for the test: the results are exact and few pairs of cells are scored."""
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 16))
+    made = np.array([centres[i % 20] + 0.02 * rng.normal(size=16) for i in range(1000)])
+    df = spark.createDataFrame([(i, v.tolist(), i % 2) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    for match in ([], ["label"]):
+        cosine = unit @ unit.T
+        cosine[np.eye(1000, dtype=bool) | (bool(match) & ((np.arange(1000)[:, None] - np.arange(1000)) % 2 == 1))] = -2
+        got = cosine_top_k(df, "vec_id", "embedding", 3, match, block_size=25).collect()
+        want = np.argsort(-cosine, axis=1, kind="stable")[:, :3]
+        assert sorted((r.query_id, r.rank, r.doc_id) for r in got) == [(i, n + 1, j) for i, row in enumerate(want.tolist()) for n, j in enumerate(row)]
+    cells = np.array([np.flatnonzero(np.arange(1000) % 20 == c) for c in range(20)])
+    heads = unit[cells[:, 0]]
+    radius = np.array([np.arccos(np.clip(unit[c] @ h, -1, 1)).max() for c, h in zip(cells, heads)])
+    needed = cells_needed(heads, radius, np.full(20, 50), 3)
+    assert needed.diagonal().all() and needed.mean() < 0.1
+
+
 def test_cosine_top_k_small_made_up_vectors(spark):
     # Made-up vectors: a zero vector and a null vector are excluded; ties go to the lower id.
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, 0.0]), (5, None), (6, [2.0, 0.0])]
