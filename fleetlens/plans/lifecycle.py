@@ -162,6 +162,36 @@ SELECT * FROM (
 """
 
 
+def refresh_calendar(assets: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant and location, assets past support (period ``past``) or losing it in a month of the next 12, with list price.
+
+    ``location_rank`` puts the locations with most assets first, once for the past and once for
+    all twelve months together.  Assets without a location form one group.
+    """
+    ldos, site = F.col("last_date_of_support"), F.trim("location")
+    period = F.when(ldos < ts(as_of), "past").otherwise(F.date_format(ldos, "yyyy-MM"))
+    key = ["platform_account_id", "location", "period"]
+    counted = (assets.where(ldos < ts(shift_months(as_of, 12)))
+               .select("platform_account_id", F.when(site != "", site).alias("location"), period.alias("period"), "list_price")
+               .groupBy(*key).agg(F.count("*").alias("assets"), F.coalesce(F.sum("list_price"), F.lit(0.0)).alias("list_price")))
+    past = (F.col("period") == "past").alias("past")
+    total = F.sum("assets").over(Window.partitionBy("platform_account_id", "location", past))
+    order = Window.partitionBy("platform_account_id", past).orderBy(F.desc("total"), F.asc_nulls_last("location"))
+    return counted.withColumn("total", total).select(*key, "assets", "list_price", F.dense_rank().over(order).alias("location_rank"))
+
+
+REFRESH_CALENDAR_SQL = """
+WITH c AS (SELECT platform_account_id, nullif(trim(location), '') AS location,
+    CASE WHEN last_date_of_support < TIMESTAMP '2026-04-01' THEN 'past' ELSE strftime(last_date_of_support, '%Y-%m') END AS period,
+    count(*) AS assets, coalesce(sum(list_price), 0) AS list_price
+  FROM assets WHERE last_date_of_support < TIMESTAMP '2027-04-01' GROUP BY 1, 2, 3),
+l AS (SELECT platform_account_id, location, period = 'past' AS past, sum(assets) AS n FROM c GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY platform_account_id, past ORDER BY n DESC, location ASC NULLS LAST) AS INTEGER) AS location_rank FROM l)
+SELECT c.*, location_rank FROM c JOIN r ON r.platform_account_id = c.platform_account_id
+  AND r.location IS NOT DISTINCT FROM c.location AND r.past = (c.period = 'past')
+"""
+
+
 def opportunity_size(assets: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per tenant and family, summed list price of assets already past last date of support."""
     return (assets.where(F.col("last_date_of_support") < ts(as_of))
@@ -548,6 +578,10 @@ def ldos_ranking_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ldos_ranking(*scan_tables(spark, base_dir, "assets"))
 
 
+def refresh_calendar_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh_calendar(*scan_tables(spark, base_dir, "assets"))
+
+
 def opportunity_size_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return opportunity_size(*scan_tables(spark, base_dir, "assets"))
 
