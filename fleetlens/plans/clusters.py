@@ -37,6 +37,7 @@ def kmeans_clusters(points: DataFrame, k: int = 8, seeds: tuple[int, ...] = (1,
             continue
         if best is None or summary.trainingCost < best.summary.trainingCost:
             best = model
+    points.unpersist()
     if best is None:
         raise ValueError(f"no fit produced {k} non-empty clusters")
     out = best.transform(points).select("trace_id", F.col("prediction").cast("int").alias("cluster"))

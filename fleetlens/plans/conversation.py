@@ -185,8 +185,13 @@ NAMED_ENTITY = (r"((?i:CVE-\d{4}-\d{4,7}|FN\d{3,6}|rule-\d{5}|\bfsa-[a-z0-9-]+-\
 
 
 # Words that point at the entity in view ("this", "it") rather than naming one.
-# "These" and "those" after an "and" point back into the sentence itself.
-DEICTIC = r"(?is)\b(this|it|that)\b|^((?!\band\b).)*\b(these|those)\b"
+# "These" and "those" after an "and" point back into the sentence itself, and so does "that"
+# after a noun ("assets that are past support").
+NOUNS = "assets?|devices?|chassis|modules?|routers?|switch(?:es)?|products?|advisor(?:y|ies)|vulnerabilit(?:y|ies)|notices?|rules?|ones?|everything|all"
+DEICTIC = rf"(?is)\b(this|it)\b|(?<!\b(?:{NOUNS})\s)\bthat\b|^((?!\band\b).)*\b(these|those)\b"
+# Wording that sets two entities side by side.
+COMPARING = r"(?i)\b(compare|compared|versus|vs|difference|differ)\b"
+SEVERITIES = ["critical", "high", "medium", "low", "informational"]
 # Words that point at the entity before the one in view.
 PREVIOUS = r"(?i)\b(the )?(previous|earlier|last) (one|asset|device|advisory)\b"
 
@@ -194,6 +199,10 @@ PREVIOUS = r"(?i)\b(the )?(previous|earlier|last) (one|asset|device|advisory)\b"
 def resolve_scope(traces: DataFrame) -> DataFrame:
     """Which entity each request is about: named in it, the page, the history, the fleet, or unclear.
 
+    A request that names several ids, or compares the one it names with the one it points
+    at, is a ``comparison`` of all of them, joined by ``;``.  A request that asks about another severity than the
+    page is filtered by contradicts the page, and needs clarification before the page is used.
+
     Precedence: an id named in the prompt wins.  "The previous one" is the
     thread's earlier entity, if there is one.  A prompt that points at
     something ("this", "it") takes the page's entity filters, else the
@@ -203,32 +212,41 @@ def resolve_scope(traces: DataFrame) -> DataFrame:
     latest one of the thread's earlier requests (a window over one thread,
     bounded by the conversation), or an id named in the carried history.
     """
-    named = F.regexp_extract("input", NAMED_ENTITY, 1)
+    ids = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("input", F.lit("")), F.lit(NAMED_ENTITY), 1), F.upper))
+    named = F.when(F.size(ids) > 0, F.array_join(ids, ";"))
     page = entity_filters(merged_filters())
+    shown = F.transform(F.coalesce(F.element_at(merged_filters(), "severityLevelName"), F.array()), F.lower)
+    asked = F.array_intersect(F.split(F.lower(F.coalesce("input", F.lit(""))), r"[^\p{L}]+"), F.array(*map(F.lit, SEVERITIES)))
     page_entity = F.when(F.size(page) > 0, F.concat_ws(
         ";", F.transform(page, lambda e: F.concat(e["key"], F.lit("="), F.array_join(e["value"], ",")))))
-    own = F.when(named != "", F.upper(named)).when(F.size(page) > 0, page_entity)
+    own = F.when(named.isNotNull(), named).when(F.size(page) > 0, page_entity)
     earlier = Window.partitionBy("thread_id").orderBy("start_time", "trace_id").rowsBetween(
         Window.unboundedPreceding, -1)
     hist_text = F.regexp_extract(F.coalesce("history", F.lit("")), NAMED_ENTITY, 1)
     text = F.coalesce("input", F.lit(""))
     steps = (traces.select("trace_id", "thread_id", "start_time", own.alias("own"),
-                           F.when(named != "", F.upper(named)).alias("named"), page_entity.alias("page"),
+                           named.alias("named"), (F.size(ids) > 1).alias("several"), page_entity.alias("page"),
+                           text.rlike(COMPARING).alias("comparing"),
+                           ((F.size(shown) > 0) & (F.size(asked) > 0) & ~F.arrays_overlap(shown, asked)).alias("contradicts"),
                            hist_text.alias("hist_text"), text.rlike(FLEET_WORDING).alias("fleet"),
                            text.rlike(DEICTIC).alias("deictic"), text.rlike(PREVIOUS).alias("previous"))
              .withColumn("prior", F.last("own", ignorenulls=True).over(earlier)))
     history = F.coalesce(F.col("prior"), F.when(F.col("hist_text") != "", F.upper("hist_text")))
     has_page, has_history = F.col("page").isNotNull(), history.isNotNull()
-    scope = (F.when(F.col("named").isNotNull(), "named_entity")
+    pointed_at = F.when(F.col("comparing") & F.col("deictic"), F.coalesce("page", history))
+    scope = (F.when(F.col("several") | (F.col("named").isNotNull() & pointed_at.isNotNull()), "comparison")
+             .when(F.col("named").isNotNull(), "named_entity")
              .when(F.col("previous") & has_history, "history")
+             .when(F.col("deictic") & has_page & F.col("contradicts"), "clarify")
              .when(F.col("deictic") & has_page, "page")
              .when(F.col("deictic") & has_history, "history")
              .when(F.col("deictic"), "clarify")
              .when(F.col("fleet"), "fleet")
+             .when(has_page & F.col("contradicts"), "clarify")
              .when(has_page, "page")
              .when(has_history, "history")
              .otherwise("clarify"))
-    entity = (F.when(scope == "named_entity", F.col("named")).when(scope == "page", F.col("page"))
+    entity = (F.when(scope == "comparison", F.concat_ws(";", pointed_at, "named")).when(scope == "named_entity", F.col("named")).when(scope == "page", F.col("page"))
               .when(scope == "history", history))
     return steps.select("trace_id", "thread_id", scope.alias("scope"), entity.alias("entity"))
 

@@ -10,13 +10,17 @@ bulletin rows never multiply them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import count_if
 from fleetlens.functions.text import norm_lower, norm_upper
 from fleetlens.session import table_dir
-from fleetlens.sources.snapshots import read_latest, upsert_snapshot, write_snapshot
+from fleetlens.sources.snapshots import read_latest, spread_by, upsert_snapshot, write_snapshot
 from fleetlens.sources.tables import scan_tables
 
 ASSET = ["platform_account_id", "serial_number"]
@@ -177,6 +181,21 @@ def merge_notice_matches(spark: SparkSession, batch: DataFrame, state_dir: str)
 
 # ---------------------------------------------------------- log ingest
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` held by the executors, so that several writes compute them once."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def parted(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined with ``reason``) rows."""
+    return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
+
+
 def trace_problems(traces: DataFrame) -> Column:
     """Why a trace record is invalid, or null when it is valid."""
     return (F.when(F.col("trace_id").isNull(), "missing trace_id")
@@ -186,28 +205,25 @@ def trace_problems(traces: DataFrame) -> Column:
                   "unknown routing_decision"))
 
 
-def split_traces(traces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined with ``reason``); later copies of a trace id are quarantined.
+def checked_traces(traces: DataFrame) -> DataFrame:
+    """All traces with the ``reason`` to quarantine them, null for clean ones; later copies of a trace id have one.
 
-    The copy ranking is a window per trace id over valid rows only; copies
-    of one id are few, so no partition grows with the log.
+    The copy ranking is a window per trace id; copies of one id are few, and traces without an
+    id are spread by their own columns, so no partition grows with the log.
     """
-    checked = traces.withColumn("reason", trace_problems(traces))
-    valid = checked.where(F.col("reason").isNull())
-    first = Window.partitionBy("trace_id").orderBy("ingested_at", "import_index")
-    ranked = valid.withColumn("copy", F.row_number().over(first))
-    clean = ranked.where(F.col("copy") == 1).drop("copy", "reason")
-    dupes = (ranked.where(F.col("copy") > 1).drop("copy")
-             .withColumn("reason", F.lit("repeated trace_id")))
-    quarantined = checked.where(F.col("reason").isNotNull()).unionByName(dupes)
-    return clean, quarantined
+    problem = trace_problems(traces)
+    copies = Window.partitionBy("trace_id", "reason", F.when(F.col("reason").isNotNull(), F.xxhash64("thread_id", "start_time"))).orderBy(
+        "ingested_at", "import_index")
+    ranked = traces.withColumn("reason", problem).withColumn("copy", F.row_number().over(copies))
+    return ranked.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("copy") > 1), "repeated trace_id").otherwise(F.col("reason"))).drop("copy")
 
 
 def ingest_traces(spark: SparkSession, traces: DataFrame, out_dir: str) -> DataFrame:
     """Write clean traces partitioned by date and quarantined ones with a reason; count per date."""
-    clean, quarantined = split_traces(traces)
-    clean_path = write_snapshot(clean, f"{out_dir}/clean", partition_by=["date"])
-    bad_path = write_snapshot(quarantined, f"{out_dir}/quarantine")
+    with kept(checked_traces(traces)) as checked:
+        clean, quarantined = parted(checked)
+        clean_path = write_snapshot(spread_by(clean, "date"), f"{out_dir}/clean", partition_by=["date"])
+        bad_path = write_snapshot(quarantined, f"{out_dir}/quarantine")
     written_clean = spark.read.schema(clean.schema).parquet(clean_path)
     written_bad = spark.read.schema(quarantined.schema).parquet(bad_path)
     return (written_clean.select("date", F.lit("clean").alias("outcome"))
@@ -227,25 +243,24 @@ FROM r GROUP BY 1, 2
 """
 
 
-def split_feedback(feedback: DataFrame, traces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined with ``reason``) feedback after removing exact repeats."""
+def checked_feedback(feedback: DataFrame, traces: DataFrame) -> DataFrame:
+    """Feedback without exact repeats, with the ``reason`` to quarantine it; null for clean rows."""
     rows = feedback.distinct()
     known = traces.select("trace_id").distinct().withColumn("_known", F.lit(True))
     checked = rows.join(known, "trace_id", "left").withColumn(
         "reason", F.when(F.col("_known").isNull(), "unknown trace_id")
         .when(F.col("score").isNotNull() & ((F.col("score") < 0) | (F.col("score") > 1)), "score out of range"))
-    checked = checked.drop("_known").select(*feedback.columns, "reason")
-    return (checked.where(F.col("reason").isNull()).drop("reason"),
-            checked.where(F.col("reason").isNotNull()))
+    return checked.select(*feedback.columns, "reason")
 
 
 def ingest_feedback(spark: SparkSession, feedback: DataFrame, traces: DataFrame, out_dir: str) -> DataFrame:
     """Write clean feedback partitioned by submission date and quarantined rows with a reason."""
-    clean, quarantined = split_feedback(feedback, traces)
-    clean_path = write_snapshot(clean.withColumn("submitted_date", F.to_date("submitted_at")),
-                                f"{out_dir}/clean", partition_by=["submitted_date"])
-    bad_path = write_snapshot(quarantined, f"{out_dir}/quarantine")
-    written_clean = spark.read.parquet(clean_path)
+    with kept(checked_feedback(feedback, traces)) as checked:
+        clean, quarantined = parted(checked)
+        clean = clean.withColumn("submitted_date", F.to_date("submitted_at"))
+        clean_path = write_snapshot(spread_by(clean, "submitted_date"), f"{out_dir}/clean", partition_by=["submitted_date"])
+        bad_path = write_snapshot(quarantined, f"{out_dir}/quarantine")
+    written_clean = spark.read.schema(clean.schema).parquet(clean_path)
     written_bad = spark.read.schema(quarantined.schema).parquet(bad_path)
     return (written_clean.select(F.lit("clean").alias("outcome"), "is_test")
             .unionByName(written_bad.select(F.lit("quarantined").alias("outcome"), "is_test"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import count_if
 from fleetlens.session import table_dir
+from fleetlens.plans.etl import kept
 from fleetlens.sources.snapshots import write_snapshot
 from fleetlens.sources.tables import scan_tables
 
@@ -55,10 +56,11 @@ def graph_nodes(traces: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_trace_graph(spark: SparkSession, traces: DataFrame, out_dir: str) -> DataFrame:
-    """Write node and edge tables; return all edges read back from the edge tables."""
-    for name, df in graph_nodes(traces).items():
-        write_snapshot(df, f"{out_dir}/nodes/{name}")
-    paths = [write_snapshot(df, f"{out_dir}/edges/{name.lower()}") for name, df in graph_edges(traces).items()]
+    """Write node and edge tables from one scan; return all edges read back from the edge tables."""
+    with kept(traces.select("trace_id", *QUESTION_PROPS, "app", "agent_name", "agent_skill")) as held:
+        for name, df in graph_nodes(held).items():
+            write_snapshot(df, f"{out_dir}/nodes/{name}")
+        paths = [write_snapshot(df, f"{out_dir}/edges/{name.lower()}") for name, df in graph_edges(held).items()]
     schema = "edge_type string, src string, dst string, skill string"
     return spark.read.schema(schema).parquet(*paths)
 

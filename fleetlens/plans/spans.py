@@ -147,41 +147,37 @@ FROM e WHERE text IS NOT NULL GROUP BY 1, 2
 # ids, UUID-shaped record ids and raw key names such as rule_id or ruleId.
 INTERNAL_ID_PATTERN = (r"\bPA-[0-9A-F]{8}\b|\b[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\b"
                        r"|\b[a-z]+(?:_[a-z]+)*_id\b|\b[a-z]+(?:[A-Z][a-z]+)*Id\b")
-# A quoted score: a number following the word score ("CVSS score 9.8", "score: 9.8", "the score is 9.8").
-SCORE_PATTERN = r"(?i)\bscore\s*(?:of\b|is\b|was\b|:|=)?\s*(\d+(?:\.\d+)?)"
+# A quoted score: a number following the word score or CVSS ("CVSS 7.8", "score: 9.8", "the score is 9.8").
+SCORE_PATTERN = r"(?i)\b(?:cvss|score)\s*(?:of\b|is\b|was\b|:|=)?\s*(\d+(?:\.\d+)?)"
+# A version of the scoring standard is no score ("CVSS:3.1/AV:N", "CVSS v3.1 score").
+VERSION_PATTERN = r"(?i)\bcvss[\s:]*v?[234]\.[01]\s*(?:/|(?:base\s+)?(?:score|vector))"
 NUMBER_PATTERN = r"\d+(?:\.\d+)?"
 
 
 def response_audit(traces: DataFrame, spans: DataFrame) -> DataFrame:
     """Per trace, answers that expose internal ids or quote scores that no tool output of the trace holds.
 
-    The answer is the trace's output plus the text of its answer-generation
-    spans.  Quoted scores are checked against the numbers in the trace's
-    tool-call outputs with an anti-join on (trace, number), so nothing per
-    trace is collected into one value.
+    The answer is the trace's output plus the text of its answer-generation spans.  Every number
+    becomes a row that tells whether an answer quotes it and whether a tool gave it, so both tables are
+    read once and nothing per trace is collected into one value.
     """
-    gen = (spans.where(F.col("name") == "answer_generation")
-           .select("trace_id", F.coalesce(F.get_json_object("output", "$.text"), F.col("output")).alias("answer")))
-    answers = (traces.select("trace_id", F.col("output").alias("answer")).unionByName(gen)
-               .where(F.col("answer").isNotNull()))
-    quoted = (answers.select("trace_id", F.explode(F.regexp_extract_all("answer", F.lit(SCORE_PATTERN), 1))
-                             .alias("number"))
-              .select("trace_id", F.col("number").cast("double").alias("number")).distinct())
-    tool_numbers = (spans.where(F.col("name") == "tool_call")
-                    .select("trace_id", F.explode(F.regexp_extract_all("output", F.lit(NUMBER_PATTERN), 0))
-                            .alias("number"))
-                    .select("trace_id", F.col("number").cast("double").alias("number")).distinct())
-    unsupported = (quoted.join(tool_numbers, ["trace_id", "number"], "left_anti")
-                   .groupBy("trace_id").agg(F.count(F.lit(1)).alias("unsupported_scores")))
-    quoted_n = quoted.groupBy("trace_id").agg(F.count(F.lit(1)).alias("quoted_scores"))
-    ids = (answers.groupBy("trace_id")
-           .agg(F.max(F.coalesce(F.col("answer").rlike(INTERNAL_ID_PATTERN), F.lit(False)))
-                .alias("exposes_internal_id")))
-    out = (ids.join(quoted_n, "trace_id", "left").join(unsupported, "trace_id", "left")
-           .select("trace_id", "exposes_internal_id",
-                   F.coalesce("quoted_scores", F.lit(0)).alias("quoted_scores"),
-                   F.coalesce("unsupported_scores", F.lit(0)).alias("unsupported_scores")))
-    return out.withColumn("flagged", F.col("exposes_internal_id") | (F.col("unsupported_scores") > 0))
+    text = F.when(F.col("name") == "tool_call", F.col("output")).otherwise(
+        F.coalesce(F.get_json_object("output", "$.text"), F.col("output")))
+    said = (traces.select("trace_id", F.col("output").alias("text"), F.lit(False).alias("by_tool"))
+            .unionByName(spans.where(F.col("name").isin("tool_call", "answer_generation"))
+                         .select("trace_id", text.alias("text"), (F.col("name") == "tool_call").alias("by_tool")))
+            .where(F.col("text").isNotNull()))
+    scores = F.regexp_extract_all(F.regexp_replace("text", VERSION_PATTERN, "score "), F.lit(SCORE_PATTERN), 1)
+    numbers = F.when(F.col("by_tool"), F.regexp_extract_all("text", F.lit(NUMBER_PATTERN), 0)).otherwise(scores)
+    exposes = ~F.col("by_tool") & F.col("text").rlike(INTERNAL_ID_PATTERN)
+    rows = said.select("trace_id", "by_tool", exposes.alias("exposes"), F.explode_outer(numbers.cast("array<double>")).alias("number"))
+    each = rows.groupBy("trace_id", "number").agg(
+        F.max(~F.col("by_tool")).alias("answered"), F.max("by_tool").alias("given"), F.max("exposes").alias("exposes"))
+    quoted = F.col("answered") & F.col("number").isNotNull()
+    out = each.groupBy("trace_id").agg(
+        F.max("answered").alias("answered"), F.max("exposes").alias("exposes_internal_id"),
+        F.count_if(quoted).alias("quoted_scores"), F.count_if(quoted & ~F.col("given")).alias("unsupported_scores"))
+    return out.where("answered").drop("answered").withColumn("flagged", F.col("exposes_internal_id") | (F.col("unsupported_scores") > 0))
 
 
 RESPONSE_AUDIT_SQL = """
@@ -190,7 +186,7 @@ WITH gen AS (SELECT trace_id, coalesce(CASE WHEN json_valid(output) THEN json_ex
              FROM spans WHERE name = 'answer_generation'),
 a AS (SELECT * FROM (SELECT trace_id, output AS answer FROM traces UNION ALL SELECT * FROM gen)
       WHERE answer IS NOT NULL),
-quoted AS (SELECT DISTINCT trace_id, CAST(unnest(regexp_extract_all(answer, '{score}', 1)) AS DOUBLE) AS number FROM a),
+quoted AS (SELECT DISTINCT trace_id, CAST(unnest(regexp_extract_all(regexp_replace(answer, '{version}', 'score ', 'g'), '{score}', 1)) AS DOUBLE) AS number FROM a),
 tooln AS (SELECT DISTINCT trace_id, CAST(unnest(regexp_extract_all(output, '{number}', 0)) AS DOUBLE) AS number
           FROM spans WHERE name = 'tool_call'),
 uns AS (SELECT trace_id, count(*) AS unsupported_scores FROM quoted q
@@ -202,7 +198,7 @@ SELECT ids.trace_id, exposes_internal_id, coalesce(quoted_scores, 0) AS quoted_s
        coalesce(unsupported_scores, 0) AS unsupported_scores,
        exposes_internal_id OR coalesce(unsupported_scores, 0) > 0 AS flagged
 FROM ids LEFT JOIN qn USING (trace_id) LEFT JOIN uns USING (trace_id)
-""".replace("{score}", SCORE_PATTERN).replace("{number}", NUMBER_PATTERN).replace("{ids}", INTERNAL_ID_PATTERN)
+""".replace("{score}", SCORE_PATTERN).replace("{version}", VERSION_PATTERN).replace("{number}", NUMBER_PATTERN).replace("{ids}", INTERNAL_ID_PATTERN)
 
 
 def span_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:

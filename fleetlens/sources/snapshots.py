@@ -73,9 +73,12 @@ def upsert_snapshot(spark: SparkSession, updates: DataFrame, table_dir: str,
     """New snapshot = ``updates`` plus every current row whose key ``updates`` lacks.
 
     Rows of ``updates`` replace current rows with the same key; absent keys
-    stay.  Applying the same updates again yields the same table.  The
+    stay.  Applying the same updates again yields the same table.  Updates that hold
+    a key twice are refused, as it would be left open which row counts.  The
     anti-join shuffles both sides on the key, so neither side is collected.
     """
+    if repeated := updates.groupBy(*key).count().where("count > 1").first():
+        raise ValueError(f"the updates hold {tuple(repeated)[:-1]} {repeated['count']} times")
     current = read_latest(spark, table_dir, updates.schema)
     merged = updates if current is None else updates.unionByName(
         current.select(*updates.columns).join(updates.select(*key), key, "left_anti"))

@@ -222,6 +222,45 @@ def test_resolve_scope_on_made_up_threads(spark):
                    "b3": ("clarify", None)}
 
 
+def test_resolve_scope_follows_page_and_wording(spark):
+    """Requests made up for the test: each thread has an earlier device, most requests a page about another one."""
+    from datetime import datetime
+
+    from fleetlens.sources.schemas import SCHEMAS
+    a, b, page = "SAL00000001", "SAL00000002", {"page_filters": {"serialNumber": ["SAL00000002"]}}
+    critical = {"page_filters": {"serialNumber": [b], "severityLevelName": ["Critical"]}}
+    cases = [("tell me about this vulnerability", page, "page", f"serialNumber={b}"), ("Is CVE-2024-1111 fixed?", page, "named_entity", "CVE-2024-1111"),
+             ("how many critical advisories?", page, "fleet", None), ("recommend next steps", page, "page", f"serialNumber={b}"),
+             ("is this high?", critical, "clarify", None), ("show the high ones", critical, "clarify", None),
+             ("is this critical?", critical, "page", f"serialNumber={b}"), ("and with end of support next year", critical, "page", f"serialNumber={b}"),
+             ("what about the previous one?", page, "history", a), ("what about this one?", {}, "history", a),
+             ("compare CVE-2024-1111 and CVE-2024-2222", page, "comparison", "CVE-2024-1111;CVE-2024-2222"),
+             (f"how does this differ from {a}", page, "comparison", f"serialNumber={b};{a}"),
+             ("List all assets that are past support", page, "fleet", None), ("devices that reach end of support: how many", {}, "fleet", None),
+             ("can you fix that", page, "page", f"serialNumber={b}"), ("what can you help me with?", page, "page", f"serialNumber={b}")]
+    rows = []
+    for i, (text, context, _, _) in enumerate(cases):
+        rows += [{"trace_id": f"{i}-0", "thread_id": str(i), "start_time": datetime(2026, 1, 5), "input": f"about {a}", "context": {}},
+                 {"trace_id": f"{i}-1", "thread_id": str(i), "start_time": datetime(2026, 1, 6), "input": text, "context": context}]
+    got = {r.trace_id: (r.scope, r.entity) for r in conversation.resolve_scope(spark.createDataFrame(rows, SCHEMAS["traces"])).collect()}
+    for i, (text, _, scope, entity) in enumerate(cases):
+        assert got[f"{i}-1"] == (scope, entity), text
+    alone = spark.createDataFrame([{**rows[0], "input": "tell me more about that"}], SCHEMAS["traces"])
+    assert conversation.resolve_scope(alone).first().scope == "clarify"
+
+
+def test_response_audit_finds_invented_scores(spark):
+    """Answers made up for the test; the tool gave 9.8 in every trace."""
+    from fleetlens.plans.spans import response_audit
+    from fleetlens.sources.schemas import SCHEMAS
+    cases = {"It has CVSS 7.8.": (1, 1), "CVSS 9.8": (1, 0), "CVSS:3.1/AV:N/AC:L": (0, 0), "CVSS v3.1 score of 9.8": (1, 0),
+             "CVSS 3.1 base score: 7.5": (1, 1), "cvss score is 5": (1, 1), "7 devices": (0, 0)}
+    traces = spark.createDataFrame([{"trace_id": t, "output": t} for t in cases], SCHEMAS["traces"])
+    spans = spark.createDataFrame([{"trace_id": t, "name": "tool_call", "output": '{"cvss": 9.8}'} for t in [*cases, "only a tool"]], SCHEMAS["spans"])
+    got = {r.trace_id: (r.quoted_scores, r.unsupported_scores) for r in response_audit(traces, spans).collect()}
+    assert got == cases
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_advisory_json_arrays_match_sql(spark, data_root, dataset):
     from fleetlens.plans import exposure

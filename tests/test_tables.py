@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import etl
+from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.snapshots import committed_versions, read_latest, upsert_snapshot, write_snapshot
 from fleetlens.sources.tables import scan_table
 from fleetlens.testing import assert_same
@@ -53,3 +55,15 @@ def test_trace_ingest_writes_partitioned_clean_and_quarantine_with_reason(spark,
     assert "reason" in bad.columns and bad.where(F.col("reason").isNull()).count() == 0
     total = counts.agg(F.sum("rows")).first()[0]
     assert total == traces.count()
+
+
+def test_updates_with_a_repeated_key_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="'a'"):
+        upsert_snapshot(spark, spark.createDataFrame([("a", 1), ("a", 2)], "id string, n long"), str(tmp_path / "t"), ["id"])
+
+
+def test_feedback_without_a_clean_row_is_ingested(spark, tmp_path):
+    # Made-up feedback for a trace that nobody logged.
+    feedback = spark.createDataFrame([{"trace_id": "t", "score": 1.0, "is_test": False}], SCHEMAS["feedback"])
+    got = etl.ingest_feedback(spark, feedback, spark.createDataFrame([], SCHEMAS["traces"]), str(tmp_path))
+    assert rows(got) == [("quarantined", False, 1)]
