@@ -8,9 +8,10 @@ covered by the fewest sequences:
 
 * every length has a price, at first its share of a sequence;
 * dynamic programming (a knapsack) finds the configurations of the highest price;
-* these are used for a part of what is left, and the prices of lengths that lag
+* these are used for a fraction of what is left, and the prices of lengths that lag
   behind the others are multiplied up, of those ahead down;
-* amounts are whole numbers, and the last part is put in place by best fit.
+* the fractions are rounded to whole sequences.  What rounding leaves over is solved again, and
+  the few documents that fill no sequence in the end are put in place by best fit.
 
 Documents then get their places by their rank among those of equal length.  If the
 documents have an order, they are ranked by it and each stretch of sequences uses the
@@ -29,16 +30,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import slices
-from fleetlens.llm.tokens import WordTokenizer, vocabulary
+from fleetlens.llm.tokens import WordTokenizer, special_tokens, vocabulary
 from fleetlens.session import run_dir
 from fleetlens.sources.tables import scan_table
 
 CAPACITY = 2048
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
-ROUNDS, STEP, RATE, NEAR_BEST = 60, 0.2, 0.3, 1 - 1e-3
-#: What is left to best fit; it still has lengths of all kinds.
-REST = 0.2
+ROUNDS, STEP, RATE, NEAR_BEST = 60, 0.2, 0.3, 1 - 1e-6
+#: Shares of the documents that are left to best fit, which needs lengths of all kinds.  Each is tried until
+#: one is within ``GOOD`` of what the total length asks for; the fewest sequences win.
+LAST, GOOD = (0.25, 0.5, 0.75), 1.0001
+#: Amounts of documents below this count as none.
+LEAST = 1e-3
 SLICE_BYTES = 24 << 20
 SALTS, SALTED_ROWS = 64, 1_000_000
 #: Into how many stretches of sequences a configuration is dealt out; single ones lie a golden section apart.
@@ -96,35 +100,81 @@ def best_fit(left: np.ndarray, capacity: int) -> dict[Configuration, int]:
     return made
 
 
-def solve(histogram: np.ndarray, capacity: int = CAPACITY) -> dict[Configuration, int]:
-    """How often to use which configuration, for ``histogram[length]`` documents of each length."""
-    left, wanted = histogram.astype(np.int64).copy(), np.maximum(histogram, 1)
+def fractional_cover(histogram: np.ndarray, capacity: int, rest: float) -> dict[Configuration, float]:
+    """How often to use which full configuration, in fractions, to cover all documents but a share of ``rest``."""
+    left, wanted = histogram.astype(float), np.maximum(histogram, 1)
     prices = np.arange(capacity + 1) / capacity
-    made: dict[Configuration, int] = {}
+    made: dict[Configuration, float] = {}
     for _ in range(ROUNDS):
-        if left.sum() <= REST * histogram.sum():
+        if left.sum() <= rest * histogram.sum():
             break
-        lengths, before = np.flatnonzero(left), left.sum()
+        lengths, before = np.flatnonzero(left > LEAST), left.sum()
         worth, take = knapsack(prices, lengths, capacity)
         for length in lengths[::-1].tolist():
             if prices[length] + worth[capacity - length] < NEAR_BEST * worth[capacity]:
                 continue
             held = tuple(sorted([length, *fill(capacity - length, take)], reverse=True))
-            each = Counter(held)
-            times = int(STEP * min(left[k] / n for k, n in each.items()))
-            if sum(held) == capacity and times:
+            if sum(held) == capacity:
+                each = Counter(held)
+                times = STEP * min(left[k] / n for k, n in each.items())
                 for k, n in each.items():
                     left[k] -= n * times
                 made[held] = made.get(held, 0) + times
-        if left.sum() == before:
+        if left.sum() > (1 - LEAST) * before:
             break
         lag = left / wanted - left.sum() / wanted.sum()
         prices *= np.exp(RATE * np.where(histogram > 0, lag, 0))
-    for held, times in best_fit(left, capacity).items():
-        made[held] = made.get(held, 0) + times
     return made
 
 
+def rounded(cover: dict[Configuration, float], left: np.ndarray) -> dict[Configuration, int]:
+    """The same configurations in whole numbers, of documents that are ``left``, which are taken from there.
+
+    First come the whole parts.  Then as many more as the fractions add up to are used once each, the
+    largest fractions first, as long as there are documents for them.
+    """
+    made: dict[Configuration, int] = {}
+    by_fraction = sorted(cover.items(), key=lambda x: (-(x[1] % 1), x[0]))
+    more = round(sum(x % 1 for x in cover.values()))
+    for held, times in [*((h, int(x)) for h, x in by_fraction), *((h, 1) for h, _ in by_fraction[:more])]:
+        each = Counter(held)
+        if times := min(times, *(int(left[k]) // n for k, n in each.items())):
+            for k, n in each.items():
+                left[k] -= n * times
+            made[held] = made.get(held, 0) + times
+    return made
+
+
+def solve_program(histogram: np.ndarray, capacity: int = CAPACITY, last: float = LAST[0]) -> tuple[dict[Configuration, int], np.ndarray]:
+    """Full sequences from the linear program, and the lengths that are left over.
+
+    What rounding leaves is solved again, until a share of ``last`` is left or no sequence can be filled.
+    """
+    left, made = histogram.astype(np.int64).copy(), {}
+    while left.sum() > last * histogram.sum():
+        used = rounded(fractional_cover(left, capacity, 0.6 * last), left)
+        for held, times in used.items():
+            made[held] = made.get(held, 0) + times
+        if not used:
+            break
+    return made, left
+
+
+def solve(histogram: np.ndarray, capacity: int = CAPACITY) -> dict[Configuration, int]:
+    """How often to use which configuration, for ``histogram[length]`` documents of each length."""
+    fewest: dict[Configuration, int] = {}
+    wanted = -(-int(histogram @ np.arange(len(histogram))) // capacity)
+    for last in LAST:
+        made, left = solve_program(histogram, capacity, last)
+        for held, times in best_fit(left, capacity).items():
+            made[held] = made.get(held, 0) + times
+        if not fewest or sum(made.values()) < sum(fewest.values()):
+            fewest = made
+        if sum(fewest.values()) <= GOOD * wanted:
+            break
+    return fewest
+
+
 def dealt(made: dict[Configuration, int]) -> list[tuple[Configuration, int]]:
     """The same configurations in parts, so ordered that every stretch of sequences has its share of each."""
     most, parts = -(-sum(made.values()) // STRETCHES), []
@@ -159,14 +209,15 @@ def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of all pieces, and on request their ``ids``.
 
-    A document is its token ids and one ``END_ID``; null counts as an empty text.
+    A document is its token ids and one ``END_ID``; null counts as an empty text.  Special tokens that a text
+    spells out have their own ids, as the tokenizer file asks for.
     ``tokenizer`` is a tokenizer file, which only the driver reads.
     """
-    ranks = vocabulary(tokenizer)
+    ranks, special = vocabulary(tokenizer), special_tokens(tokenizer)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def run(batches):
-        words = WordTokenizer(ranks)
+        words = WordTokenizer(ranks, special)
         for batch in batches:
             for part in slices(batch, SLICE_BYTES):
                 rows = [(doc, k, start, len(ids), zlib.crc32(ids.tobytes()), *[ids] * with_ids)

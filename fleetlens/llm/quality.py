@@ -151,7 +151,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS
     # The chosen labels number train_docs at most, so sending them to every task is safe.
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
               .select("doc_id", "text", "label").mapInArrow(run, "doc_id long, label double, stats array<double>")
-              .coalesce(FIT_PARTITIONS).persist())
+              .repartition(FIT_PARTITIONS).persist())
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(4)) == 0
     moments = _sums(sample, lambda x, y: (np.array([len(x)]), x.sum(0), (x * x).sum(0)))
     if not moments:

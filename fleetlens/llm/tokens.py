@@ -30,25 +30,38 @@ def vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in t): i for t, i in held["model"]["vocab"].items() if i not in special}
 
 
+@cache
+def special_tokens(path: str) -> dict[str, int]:
+    """Strings and ids of the special tokens of a tokenizer file."""
+    return {t["content"]: t["id"] for t in json.loads(Path(path).read_text(encoding="utf-8"))["added_tokens"]}
+
+
 class WordTokenizer:
     """Token ids of many texts at once, where each different word is encoded once.
 
     A word's ids depend only on whether a space or a line feed stands before it, unless
-    blanks are crowded; such texts are encoded as they are.  All others are cut into
-    words and put together again from the ids of the different words.
+    blanks are crowded or special tokens are spelt out; such texts are encoded as they are.  All
+    others are cut into words and put together again from the ids of the different words.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None):
+        self.special = special or {}
+        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
         self.line_feed = ranks[b"\n"]
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text), "<u4")
 
+    def encode_whole(self, text: str) -> np.ndarray:
+        """Ids of a text with the special tokens it spells out."""
+        return np.array(self.encoding.encode(text, allowed_special="all", disallowed_special=()), "<u4")
+
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
-        """Ids of whole texts; null has none, and strings of special tokens are ordinary text."""
+        """Ids of whole texts; null has none."""
         texts = pc.binary_join_element_wise("\n", pc.fill_null(texts, ""), "")
         crowded = pc.match_substring_regex(texts, CROWDED).to_numpy(zero_copy_only=False)
+        for token in self.special:
+            crowded = crowded | pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         even = texts.filter(pa.array(~crowded))
         words = pc.split_pattern(pc.replace_substring(even, "\n", " \n"), " ")
         coded = words.flatten().dictionary_encode()
@@ -63,7 +76,7 @@ class WordTokenizer:
         # The line feed put before each text is taken off again.
         whole = iter([joined[a + 1:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
         rest = iter(texts.filter(pa.array(crowded)).to_pylist())
-        return [self.encode(next(rest)[1:]) if c else next(whole) for c in crowded]
+        return [self.encode_whole(next(rest)[1:]) if c else next(whole) for c in crowded]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all words one after another; where each begins, and how many it has.

@@ -145,6 +145,24 @@ def test_sequences_follow_the_mixture(spark):
         assert abs(tokens["small"] / sum(tokens.values()) - 0.25) < 0.06
 
 
+def test_spelt_out_special_tokens_have_their_ids(spark):
+    # Texts made up for the test.
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>\n\n y", "<|endoftext|", "a  b"]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.ids for r in packing.tokenized_pieces(docs, packing.default_tokenizer(), with_ids=True).collect()}
+    assert got == {i: [*plain.encode(t, add_special_tokens=False).ids, packing.END_ID] for i, t in enumerate(texts)}
+
+
+def test_the_program_places_most_documents():
+    """Even where few documents have the same length, and in no more sequences than best fit alone."""
+    lengths = np.clip(np.random.default_rng(8).lognormal(6, 0.9, 10_000).astype(int), 1, packing.CAPACITY)
+    histogram = np.bincount(lengths, minlength=packing.CAPACITY + 1)
+    made, left = packing.solve_program(histogram)
+    assert all(sum(held) == packing.CAPACITY for held in made) and left.sum() < 0.3 * len(lengths)
+    assert sum(packing.solve(histogram).values()) <= sum(packing.best_fit(histogram, packing.CAPACITY).values())
+
+
 def test_packing_covers_every_length():
     histogram = np.random.default_rng(1).integers(0, 400, packing.CAPACITY + 1)
     histogram[0] = 0
