@@ -19,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECRET_WORDS = "token|secret|passw|pwd|key|auth|credential|bearer"
-NAMED = rf"(?i:{SECRET_WORDS})[A-Za-z0-9_.-]{{0,16}}[\"'`]?\s{{0,4}}[=:]>?\s{{0,4}}"
+NAMED = rf"(?i:{SECRET_WORDS})[A-Za-z0-9_.-]*+[\"'`]?\s*+[=:]>?\s*+"
+QUOTED = "|".join(rf"({q})([^{q}\r\n]++)(?={q})" for q in "\"'`")
 #: Part of a value without quotes; closing marks after it are not part of it.
 PART = r"[^\s\"'`,;&]*[^\s\"'`,;&.)\]}>]"
-VALUES = [*(rf"(?<={NAMED}{q})[^{q}\r\n]+(?={q})" for q in "\"'`"), rf"(?<={NAMED}){PART}(?:[,;&](?!\w+=){PART}){{0,64}}"]
 RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
-#: The first condition only saves looking for a name where none can be.
-CANDIDATE = rf"(?<=[=:]>?\s{{0,4}}[\"'`]?)(?:{'|'.join(VALUES)})|{RUN}"
+CANDIDATE = rf"({NAMED})(?:{QUOTED}|({PART}(?:[,;&](?!\w+=){PART})*+))|({RUN})"
+#: Put on both sides of each candidate to cut texts there.  No character has this number, so no text should hold it.
+MARK = "\ufdd0"
+#: What stands before the candidate, and the candidate, whichever way it was found.
+MARKED = f"$1$2$4$6{MARK}$3$5$7$8$9{MARK}"
 CONTEXT = 48
 TREES, DEPTH, SEED = 40, 8, 3
 THRESHOLD = 0.5
@@ -69,18 +72,23 @@ def ordinary_text(docs: DataFrame) -> OrdinaryText:
     return OrdinaryText(common, "[" + ",".join(f"{c:.5g}" for c in chances) + "]")
 
 
+def parts(text: Column) -> Column:
+    """A text in parts: every second one is a candidate, the others are what lies between."""
+    return F.split(F.regexp_replace(F.regexp_replace(text, MARK, " "), CANDIDATE, MARKED), MARK, -1)
+
+
 def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id, nth, path, before, candidate, after`` of all candidates in whole texts.
 
     ``nth`` counts a document's candidates from 0; ``path`` names the column that says where a
     document is from.  Null and empty texts have no candidates.
     """
-    around = F.split("text", CANDIDATE, -1)
-    found = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
-    rows = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", (F.col(path) if path else F.lit(None)).cast("string").alias("path"), around.alias("around"), F.posexplode(found).alias("nth", "candidate"))
-    return rows.select("doc_id", "nth", "path", F.right(F.get("around", F.col("nth")), F.lit(CONTEXT)).alias("before"),
-                       "candidate", F.left(F.get("around", F.col("nth") + 1), F.lit(CONTEXT)).alias("after"))
+    rows = docs.select("doc_id", (F.col(path) if path else F.lit(None)).cast("string").alias("path"), parts(F.col("text")).alias("parts"))
+    found = F.transform(F.sequence(F.lit(1), F.size("parts") - 1, F.lit(2)), lambda i: F.struct(
+        F.right(F.get("parts", i - 1), F.lit(CONTEXT)).alias("before"), F.get("parts", i).alias("candidate"),
+        F.left(F.get("parts", i + 1), F.lit(CONTEXT)).alias("after")))
+    rows = rows.select("doc_id", "path", F.when(F.size("parts") > 1, found).alias("found"))
+    return rows.select("doc_id", "path", F.posexplode("found").alias("nth", "one")).select("doc_id", "nth", "path", "one.*")
 
 
 def with_features(found: DataFrame, ordinary: OrdinaryText) -> DataFrame:
@@ -140,8 +148,6 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, path: str | None = None)
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``doc_id, text`` of all documents, with the secrets among ``found`` replaced by ``mark``."""
     gone = found.where("secret").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("nth").alias("gone"))
-    around, held = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
-    parts = F.transform(around, lambda part, i: F.concat(part, F.when(F.array_contains("gone", i), mark).otherwise(
-        F.coalesce(F.get(held, i), F.lit("")))))
+    hidden = F.transform(parts(F.col("text")), lambda part, i: F.when((i % 2 == 1) & F.array_contains("gone", F.shiftright(i, 1)), mark).otherwise(part))
     return (docs.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("id"), "left")
-            .select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(parts, "")).alias("text")))
+            .select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(hidden, "")).alias("text")))

@@ -261,7 +261,9 @@ def test_short_and_broken_secrets_are_candidates(spark):
     # Credentials made up for the test.
     texts = {'password = "Winter-2024"': ["Winter-2024"], "pwd: a!b$c,d%e, then": ["a!b$c,d%e"], "api_key='two words'": ["two words"],
              "TOKEN=abcdefghijklmnopqrstuvwxyz;user=me": ["abcdefghijklmnopqrstuvwxyz"], '{"secret": "x"}': ["x"],
-             "ratio: 5 and no name": [], "commit 0123456789abcdef01.": ["0123456789abcdef01"]}
+             "ratio: 5 and no name": [], "commit 0123456789abcdef01.": ["0123456789abcdef01"],
+             'password_for_the_production_db = "hunter2"': ["hunter2"], 'api_key      = "hunter2"': ["hunter2"],
+             "key=" + ",".join(["ab1"] * 9000): [",".join(["ab1"] * 9000)], 'secret = "' + "x y" * 90_000 + '"': ["x y" * 90_000]}
     found = defaultdict(list)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in sorted(secret_scan.candidates(docs).collect()):
