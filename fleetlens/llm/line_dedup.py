@@ -8,7 +8,8 @@ kept only in the document with the smallest id.
 
 * ``postings``: which document gained or lost which key;
 * ``references``: exact counts of the documents holding a key, for repeated keys;
-* ``filters``: for each shard of the keys a cuckoo filter of the repeated ones.
+* ``filters``: for each shard of the keys a cuckoo filter of the repeated ones.  Lines are sent to the
+  filter of their shard, and the number of shards grows with the repeated keys.
 
 Documents can be inserted and deleted at any time.  A deletion lowers the counts, so
 that lines come back once no other document holds them.  The filters are a few
@@ -22,7 +23,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import map_columns
@@ -32,15 +33,15 @@ from fleetlens.sources.snapshots import committed_versions, new_version, snapsho
 from fleetlens.sources.tables import scan_table
 
 MIN_LENGTH = 10
-SHARDS = 256
-#: Filters are sent to every task only if they take no more than this together; else all
-#: lines go to the exact join.
-MAX_FILTER_BYTES = 64 << 20
+#: There are 2 ** BITS shards at least, and more as soon as one would hold more repeated keys than this.
+BITS, SHARD_KEYS = 6, 1 << 16
+#: The lines of a shard are looked up in so many parts, as one line may be in very many documents.
+PARTS = 16
 BLANKS = b" \t\n\x0b\x0c\r"
 
 POSTING = "key binary, doc_id long, change int"
 REFERENCE = "key binary, n_docs long, keep_id long, was_docs long, version string"
-FILTER = "shard int, tables array<binary>"
+FILTER = "bits int, shard int, tables array<binary>"
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -55,9 +56,9 @@ def _hashes(keys) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint64)[::2]
 
 
-def shard_of(key):
-    """The shard of a key: its last byte."""
-    return F.conv(F.hex(F.substring(key, -1, 1)), 16, 10).cast("int")
+def shard_of(key: str, bits: int) -> Column:
+    """The shard of a key: the last bits of its last three bytes."""
+    return (F.conv(F.hex(F.substring(key, -3, 3)), 16, 10).cast("int") % (1 << bits)).alias("shard")
 
 
 class LineIndex:
@@ -102,20 +103,26 @@ class LineIndex:
             F.count_if(F.col("was") > 0).alias("was_docs")).where("n_docs > 1 or was_docs > 1")
         counts.withColumn("version", F.lit(version)).write.parquet(snapshot_path(f"{self.path}/references", version))
 
-        moved = (self._read("references", REFERENCE, [version]).where("(n_docs > 1) != (was_docs > 1)")
-                 .select(shard_of("key").alias("shard"), "key", (F.col("n_docs") > 1).alias("repeats")))
-        if change < 0:
-            # A filter can't tell its keys apart, so one that loses keys is made anew from the exact counts.
-            lost = moved.where("not repeats").select("shard").distinct()
-            stay = self.references().select(shard_of("key").alias("shard"), "key", F.lit(True).alias("repeats"))
-            moved = moved.unionByName(stay.join(lost, "shard", "left_semi").join(moved.select("key"), "key", "left_anti"))
         filters = self._read("filters", FILTER, earlier[-1:])
+        held = self._read("references", REFERENCE, [*earlier, version]).where("n_docs > 1").count()
+        old_bits = getattr(filters.first(), "bits", BITS)
+        bits = max(old_bits, (held // SHARD_KEYS).bit_length())
+        moved = (self._read("references", REFERENCE, [version]).where("(n_docs > 1) != (was_docs > 1)")
+                 .select(shard_of("key", bits), "key", (F.col("n_docs") > 1).alias("repeats")))
+        if change < 0 or bits > old_bits:
+            # A filter can't tell its keys apart, so one that loses keys or is divided is made anew from the exact counts.
+            stay = self.references().select(shard_of("key", bits), "key", F.lit(True).alias("repeats"))
+            if bits > old_bits:
+                filters = filters.limit(0)
+            else:
+                stay = stay.join(moved.where("not repeats").select("shard").distinct(), "shard", "left_semi")
+            moved = moved.unionByName(stay.join(moved.select("key"), "key", "left_anti"))
 
         def renew(shard: tuple, old: pd.DataFrame, moved: pd.DataFrame) -> pd.DataFrame:
             repeats = moved["repeats"].astype(bool)
             made = CuckooFilter(list(old["tables"].iloc[0]) if len(old) and repeats.all() else None)
             made.add(_hashes(moved["key"][repeats]))
-            return pd.DataFrame({"shard": [int(shard[0])], "tables": [made.dump()]})
+            return pd.DataFrame({"bits": [bits], "shard": [int(shard[0])], "tables": [made.dump()]})
         filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInPandas(renew, FILTER).write.parquet(
             snapshot_path(f"{self.path}/filters", version))
 
@@ -129,27 +136,16 @@ class LineIndex:
 
     def maybe_repeated(self, keys: DataFrame) -> DataFrame:
         """The rows of ``keys`` (``key``, ``doc_id``) that the filters can't rule out."""
-        versions = committed_versions(self.spark, f"{self.path}/filters")
-        filters = self._read("filters", FILTER, versions[-1:])
-        size = filters.select(F.sum(F.aggregate("tables", F.lit(0), lambda n, t: n + F.length(t)))).first()[0] or 0
-        if size > MAX_FILTER_BYTES:
-            return keys
-        shards = {r["shard"]: [bytes(t) for t in r["tables"]] for r in filters.collect()}
-
-        def make():
-            sets = {shard: CuckooFilter(tables) for shard, tables in shards.items()}
-
-            def apply(keys, ids):
-                kept = np.zeros(len(keys), bool)
-                if keys:
-                    hashes, shard = _hashes(keys), np.array([k[-1] for k in keys])
-                    for s in np.unique(shard):
-                        if s in sets:
-                            kept[shard == s] = sets[s].contains(hashes[shard == s])
-                at = np.flatnonzero(kept)
-                return {"key": [keys[i] for i in at], "doc_id": [ids[i] for i in at]}
-            return apply
-        return map_columns(keys.select("key", "doc_id"), make, "key binary, doc_id long")
+        filters = self._read("filters", FILTER, committed_versions(self.spark, f"{self.path}/filters")[-1:])
+        bits = getattr(filters.first(), "bits", BITS)
+
+        def look_up(keys: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+            if keys.empty or held.empty:
+                return keys[:0][["key", "doc_id"]]
+            return keys[CuckooFilter(list(held["tables"].iloc[0])).contains(_hashes(keys["key"]))][["key", "doc_id"]]
+        asked = keys.select("key", "doc_id", shard_of("key", bits), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
+        spread = filters.select("shard", "tables", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
+        return asked.groupBy("shard", "part").cogroup(spread.groupBy("shard", "part")).applyInPandas(look_up, "key binary, doc_id long")
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Take repeated lines out of documents that are in the index.

@@ -277,3 +277,39 @@ def test_short_and_broken_secrets_are_candidates(spark):
     lambda d: language_id.predict_language(d, language_id.fit_filters(d))])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def plain_line_dedup(rows):
+    """What the repeated-line removal must return, worked out line by line: lines, dropped lines and the rest of each text."""
+    def key(line):
+        bare = line.strip(" \t\n\x0b\x0c\r").translate({c: c + 32 for c in range(65, 91)})
+        return bare if len(bare) >= 10 else None
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(i)
+    made = {}
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if key(x) is None or min(holders[key(x)]) == i]
+        made[i] = (len(lines), len(lines) - len(kept), "\n".join(kept))
+    return made
+
+
+@pytest.mark.parametrize("shard_keys", [1 << 16, 3])
+def test_repeated_lines_are_those_of_a_full_comparison(spark, monkeypatch, shard_keys):
+    # Made-up lines, some of them odd; with few keys to a shard their number grows from update to update.
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", shard_keys)
+    rng = np.random.default_rng(6)
+    lines = [f"  Line {i:05} of a text\t" if i % 3 else f"line {i:05} OF A TEXT" for i in range(400)] + ["", "short", "ÀÉÎÕÜ àéîõü", "ÀÉÎÕÜ ÀÉÎÕÜ", "x" * 50_000, "common line of all"] * 30
+    rows = [(i, "\n".join([*rng.choice(lines, rng.integers(0, 30)), "common line of all"])) for i in range(120)] + [(500, None), (501, ""), (502, "\r\n".join(lines[:9]))]
+    docs = spark.createDataFrame([(i, t, "k", 1) for i, t in rows], "doc_id long, text string, key string, shard int")
+    index = line_dedup.LineIndex(spark, run_dir(spark, "test-shards"))
+    for part in range(3):
+        index.insert(docs.where(f"doc_id % 3 = {part}"))
+    got = {r.document.doc_id: (r.n_lines, r.n_dropped, r.document.text) for r in index.clean(docs).collect()}
+    assert got == plain_line_dedup(rows)
+    index.delete(docs.where("doc_id < 40"))
+    rest = [r for r in rows if r[0] >= 40]
+    got = {r.document.doc_id: (r.n_lines, r.n_dropped, r.document.text) for r in index.clean(docs.where("doc_id >= 40")).collect()}
+    assert got == plain_line_dedup(rest)

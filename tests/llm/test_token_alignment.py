@@ -86,4 +86,4 @@ def test_empty_table(spark):
 def test_units_are_aligned_once():
     aligner = Aligner(default_tokenizers())
     (_, units, codes, _), = aligner.units(pa.array(["a b a b", "b a", None]))
-    assert len(units) == 2 and len(codes) == 6
+    assert units.good.tolist() == [True, True] and len(codes) == 6
