@@ -4,7 +4,7 @@ Kinds, in the order in which they are reported:
 
 * ``email``, ``ip`` (four parts of at most 255), ``card`` (13 to 19 digits that
   pass the Luhn check) and ``phone`` (``+`` and 9 to 15 digits): always reported;
-* ``iban`` (country, check digits, 11 to 30 more characters that pass the mod-97
+* ``iban`` (a country's code, check digits and as many characters as it uses, which pass the mod-97
   check) and ``national_id`` (``ddd-dd-dddd``): reported when their score reaches
   ``MIN_SCORE``.
 
@@ -46,6 +46,17 @@ CONTEXT = 40
 CONTEXT_WORTH = 0.2
 MIN_SCORE = 0.5
 
+#: Length of an account number, by its country's code.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FK": 18, "FO": 18,
+    "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23,
+    "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27,
+    "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28,
+    "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27,
+    "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+}
+
 _FOR = {k: re.compile(v, re.I) for k, v in SPEAKS_FOR.items()}
 _AGAINST = re.compile(SPEAKS_AGAINST, re.I)
 
@@ -57,8 +68,8 @@ def passes_luhn(digits: str) -> bool:
 
 
 def passes_mod97(iban: str) -> bool:
-    """Mod-97 check of an account number without spaces."""
-    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    """Length and mod-97 check of an account number without spaces."""
+    return IBAN_LENGTHS.get(iban[:2]) == len(iban) and int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
 def find_emails(text: str) -> list[tuple[int, int]]:

@@ -13,6 +13,8 @@ within the blocks.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,10 @@ BLOCK = 512
 #: Buckets are meant to hold about so many vectors of one label.
 BUCKET = 256
 SEED = 5
+#: Share of the pairs at the least similarity that may be missed.
+MISSED = 1e-4
+#: Numbers in one trial of random vectors.
+TRIAL = 1 << 20
 
 
 def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -41,17 +47,38 @@ def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return x
 
 
+def padded_size(length: int) -> int:
+    return 1 << max(1, int(np.ceil(np.log2(length))))
+
+
+@cache
+def tables_needed(size: int, hashes: int, similarity: float = SIMILARITY) -> int:
+    """How many tables let a pair of this ``similarity`` share a bucket but for one in ``1 / MISSED`` cases.
+
+    A hash agrees if the two closest axes of one vector and of the other have one in common.  How
+    often they do depends on the length of the vectors, and is measured on random pairs.
+    """
+    rng, agree, tried = np.random.default_rng(SEED), 0, 0
+    while tried < 20_000:
+        a, b = rng.normal(size=(2, max(1, TRIAL // size), size))
+        b = similarity * a + (1 - similarity ** 2) ** 0.5 * b
+        near = [2 * (top := np.argpartition(-np.abs(x), 1, axis=1)[:, :2]) + (np.take_along_axis(x, top, 1) > 0) for x in (a, b)]
+        agree += (near[0][:, :, None] == near[1][:, None, :]).any((1, 2)).sum()
+        tried += len(a)
+    chance = min((agree / tried) ** hashes, 1 - 1e-9)
+    return max(3 + 2 * hashes, int(np.ceil(np.log(MISSED) / np.log(1 - chance))))
+
+
 def bucket_numbers(vectors: np.ndarray, hashes: int) -> np.ndarray:
     """The buckets of each row: for each table all mixtures of the two closest axes of each hash.
 
-    More hashes make smaller buckets; tables are added so that a pair of cosine 0.93 is
-    missed less than once in a thousand times.
+    More hashes make smaller buckets, and more tables make up for it.
     """
-    size = 1 << max(1, int(np.ceil(np.log2(vectors.shape[1]))))
+    size = padded_size(vectors.shape[1])
     padded = np.zeros((len(vectors), size))
     padded[:, :vectors.shape[1]] = vectors
     rng, made = np.random.default_rng(SEED), []
-    for table in range(3 + 2 * hashes):
+    for table in range(tables_needed(size, hashes)):
         mixed = np.full((len(vectors), 1), table, np.int64)
         for _ in range(hashes):
             turned = rotate(padded, rng.choice([-1.0, 1.0], (3, size)))

@@ -112,6 +112,33 @@ def test_account_numbers_side_by_side(numbers, before):
     assert [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"] == numbers
 
 
+def test_account_numbers_need_a_country_and_its_length():
+    # Made-up codes that pass the mod-97 check.
+    def checked(country, rest):
+        return f"{country}{98 - int(''.join(str(int(c, 36)) for c in rest + country + '00')) % 97:02}{rest}"
+    texts = {checked("DE", "1" * 18): 1, checked("DE", "1" * 17): 0, checked("ZZ", "1" * 18): 0, checked("NO", "2" * 11): 1}
+    assert {t: sum(kind == "iban" for kind, *_ in personal_data.find_spans(t)) for t in texts} == texts
+
+
+def plain_base_spans(text):
+    """The four kinds that are always reported, by their plain patterns."""
+    found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) <= 255 for p in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(c) for c in m[0] if c.isdigit()][::-1]
+        if 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0:
+            found.append(("card", *m.span()))
+    return found + [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
+
+
+def test_base_spans_are_those_of_the_plain_patterns():
+    # Random strings of the characters that matter, made up for the test.
+    rng = np.random.default_rng(12)
+    for _ in range(4000):
+        text = "".join(rng.choice(list("0123456789@.-+ ()aZ_%é"), rng.integers(0, 60)))
+        assert [(k, a, b) for k, a, b, _ in personal_data.find_spans(text) if k in personal_data.BASE_KINDS] == plain_base_spans(text), text
+
+
 def test_packing_round_trip(spark, docs):
     unique = docs.dropDuplicates(["doc_id"])
     tokenizer = packing.default_tokenizer()
@@ -241,6 +268,60 @@ def test_vectors(spark):
     assert all(got[i] == (0, i) for i in range(200, 205))
 
 
+@pytest.mark.parametrize("size", [64, 1024])
+@pytest.mark.parametrize("hashes", [1, 2, 3])
+def test_similar_vectors_share_a_bucket(size, hashes):
+    """Random pairs whose cosine is just at the limit."""
+    a, b = np.random.default_rng(9).normal(size=(2, 500, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.93 * a + (1 - 0.93 ** 2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    held = [vector_dedup.bucket_numbers(x, hashes).tolist() for x in (a, b)]
+    assert sum(not set(x) & set(y) for x, y in zip(*held, strict=True)) <= 1
+
+
+def test_vector_links_are_those_of_all_pairs(spark):
+    """Vectors made up in clusters of different width, with a repeated vector and columns whose names clash."""
+    rng = np.random.default_rng(3)
+    made = np.concatenate([c + w * rng.normal(size=(30, 24)) for c, w in zip(rng.normal(size=(8, 24)), np.linspace(0.05, 0.4, 8), strict=True)])
+    made = np.concatenate([made, made[:5]])
+    labels = np.arange(len(made)) % 2
+    df = spark.createDataFrame([(i, v.tolist(), int(labels[i]), "u", 1) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int, unit string, links int")
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(made), dtype=bool)
+    reach = np.arange(len(made))
+    for _ in made:
+        reach = np.minimum(reach, np.where(linked, reach, len(made)).min(1))
+    assert by_id(vector_dedup.linked_vectors(df)) == {i: (int(linked[i].sum()), int(reach[i])) for i in range(len(made))}
+    assert vector_dedup.linked_vectors(df.limit(0)).count() == 0
+
+
+def test_near_duplicates_are_those_of_all_pairs(spark):
+    """Texts made up in families of edited copies, with odd and repeated ones."""
+    rng = np.random.default_rng(4)
+    texts = [None, "", "one two", "one two", "one TWO three four five", " \t"]
+    for _ in range(12):
+        base = rng.choice(WORDS, 120)
+        for changes in (0, 0, 1, 3, 6, 12):
+            copy = base.copy()
+            copy[rng.choice(120, changes, replace=False)] = "edited"
+            texts.append(" ".join(copy))
+
+    def shingles(text):
+        words = re.findall("[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
+        return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    sets = [shingles(t) for t in texts]
+    reach = list(range(len(texts)))
+    for _ in range(6):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if a and 100 * len(a & b) >= 80 * len(a | b):
+                    reach[i] = reach[j] = min(reach[i], reach[j])
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, component_id string")
+    got = by_id(minhash_dedup.near_duplicates(docs, words=4))
+    assert {i: r[1] for i, r in got.items()} == dict(enumerate(reach)) and {i: r[0] for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
+
+
 def test_secrets(spark):
     # Values and surroundings are made up.
     key = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
