@@ -11,8 +11,9 @@ arithmetic.  When a source is used up, the others go on with their weights in
 proportion; no document is dropped or repeated.
 
 There may be any number of small sources.  Those of about equal size are scheduled as one,
-with the sum of their weights, and take turns within it: document *j* of a source with
-weight *w* comes at time *(j + x) / w*, where *x* between 0 and 1 differs by source.
+with the sum of their weights, and take turns within it: a document that comes after *t*
+characters of a source with weight *w* is released at time *(t + x) / w*, where *x* differs by source and is at
+most the length of a document.  So each of them stays within one block of its own weight too.
 """
 
 from __future__ import annotations
@@ -123,19 +124,26 @@ def size_class(count: str) -> Column:
 
 
 def taking_turns(sized: DataFrame, weights: dict[str, int], temper: float) -> DataFrame:
-    """Documents of small sources, ``shuffled`` anew so that those put together take turns by their weights."""
-    own = Window.partitionBy("source")
-    k, count = size_class("count"), F.col("count")
-    name = F.concat(F.lit(SMALL.split("{")[0]), k.cast("string"), F.lit(SMALL.split("}")[1]))
+    """Documents of small sources, ``shuffled`` anew so that those put together take turns by their weights.
+
+    Each document is released when its source's weight asks for the text before it.  Sources begin at
+    different points, up to the length of one of their documents.
+    """
+    weight = F.pow("count", F.lit(temper))
+    sources = sized.groupBy("source").agg(F.count("*").alias("count"), F.sum("size").alias("total"))
+    sources = sources.select(F.col("source").alias("of"), "count", size_class("count").alias("k"), "total")
+    ends = {r["k"]: r["end"] for r in sources.groupBy("k").agg(F.max(F.col("total") * (1 + 1 / F.col("count")) / weight).alias("end")).collect()}
+    if not ends:
+        return sized.select("doc_id", F.lit(OTHER).alias("mixed_source"), "size", "shuffled")
+    end = F.create_map(*(F.lit(x) for pair in ends.items() for x in pair))[F.col("k")]
     first = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / float(1 << 20)
-    # Sources end at time count / weight; the largest of a class end last.
-    time = (F.col("nth") - 1 + first) / F.pow(count, F.lit(temper)) / F.pow(F.lit(2.0), (k + 1) * (1 - temper))
-    turn = ((time - 0.5) * 2.0 ** 64).cast("long")
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("shuffled", "doc_id")) - F.col("size")
+    time = (before + first * F.col("total") / F.col("count")) / weight / end
+    name = F.concat(F.lit(SMALL.split("{")[0]), F.col("k").cast("string"), F.lit(SMALL.split("}")[1]))
     known = name.isin(*weights)
-    return (sized.withColumn("count", F.count("*").over(own))
-            .withColumn("nth", F.row_number().over(own.orderBy("shuffled", "doc_id")))
-            .select("doc_id", F.when(known, name).otherwise(OTHER).alias("mixed_source"), "size",
-                    F.when(known, turn).otherwise(F.col("shuffled")).alias("shuffled")))
+    return sized.join(sources, sized["source"] == sources["of"]).withColumn("turn", ((time - 0.5) * 2.0 ** 64).cast("long")).select(
+        "doc_id", F.when(known, name).otherwise(OTHER).alias("mixed_source"), "size",
+        F.when(known, F.col("turn")).otherwise(F.col("shuffled")).alias("shuffled"))
 
 
 def mixed_order(docs: DataFrame, weights: dict[str, int], block_chars: int = BLOCK_CHARS, temper: float = TEMPER) -> DataFrame:

@@ -229,6 +229,32 @@ def test_many_small_sources_keep_their_weights(spark):
     assert abs(sum(early[1::2]) / sum(early[::2]) - 1.5 ** 0.5) < 0.05
 
 
+def test_every_small_source_stays_within_a_block_of_its_weight(spark):
+    """2,000 sources made up for the test, whose documents are of very different length."""
+    rng = np.random.default_rng(2)
+    rows = [(i, "large", 1000) for i in range(9000)]
+    for s in range(2000):
+        sizes = rng.integers(1, 200 if s % 2 else 40, 5 if s % 2 else 7)
+        rows += [(len(rows) + i, f"s{s}", int(n)) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n int").selectExpr("doc_id", "source", "repeat('x', n) as text")
+    block, total = 100, defaultdict(int)
+    source, size = {i: s for i, s, _ in rows}, {i: n for i, _, n in rows}
+    for i, s, n in rows:
+        total[s] += n
+    mixed = mixing.mixed_order(docs, mixing.tempered_weights(docs), block).where("mixed_source != 'large'").collect()
+    order = [r.doc_id for r in sorted(mixed, key=lambda r: (r.slot, r.start))]
+    shares = {f"s{s}": (5 if s % 2 else 7) ** 0.5 for s in range(2000)}
+    given, now, whole = defaultdict(int), 0, sum(shares.values())
+    lasting = min((total[s] - block) * whole / w for s, w in shares.items() if total[s] > 2 * block)
+    for i in order:
+        s = source[i]
+        # Text is given by whole documents, so a source may be ahead by the one that it just began.
+        if now < lasting and total[s] > 2 * block:
+            assert -1.1 * block - size[i] < given[s] - now * shares[s] / whole < 1.1 * block
+        given[s] += size[i]
+        now += size[i]
+
+
 def test_mixture_keeps_every_row(docs):
     mixed = mixing.mix_documents(docs, {"s": 3})
     assert mixed.columns == docs.columns and mixed.count() == docs.count()
