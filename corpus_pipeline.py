@@ -1,7 +1,7 @@
 """Training corpus from raw documents: five stages, each over all that the one before it kept.
 
-Low-quality documents go, lines that repeat across documents stay in one of them, one
-document of each near-duplicate group stays, the sources are interleaved by weight,
+Low-quality documents go, lines that repeat across documents stay in one of them, documents
+left without text go, one document of each near-duplicate group stays, the sources are interleaved by weight,
 and the result is packed into token sequences.
 """
 
@@ -27,11 +27,14 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the lines that one with a smaller id holds; ``n_chars`` follows the text."""
-    document = F.col("document")
+    """The documents without the lines that one with a smaller id holds; ``n_chars`` follows the text.
+
+    A document of which no text is left was a copy of others, and goes.
+    """
+    document, emptied = F.col("document"), (F.col("n_dropped") > 0) & ~F.col("document.text").rlike(r"[^\x20\x09-\x0D]")
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("document.text").cast(docs.schema["n_chars"].dataType))
-    return drop_repeated_lines(docs).select(document.alias("document")).select("document.*")
+    return drop_repeated_lines(docs).where(~emptied).select(document.alias("document")).select("document.*")
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
