@@ -21,7 +21,7 @@ import hashlib
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -46,6 +46,8 @@ UNCUT = rf"\A | \z|  |[\n{BLANK}] [\n{BLANK}]"
 ROOM = 1.5
 #: Vectors are sent in pieces of so many counts, and so many are summed at once.
 PIECE, FAN_IN = 1 << 16, 16
+#: Larger slices hold fewer different words for their size.
+SLICE_BYTES = 16 << 20
 
 
 class PerfectHash:
@@ -81,13 +83,41 @@ class PerfectHash:
         return found
 
 
-class Unit(NamedTuple):
-    """A stretch of text between spaces, cut by both tokenizers; ``links`` are pairs of ids as keys."""
+def gathered(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches of ``pool``, one after another."""
+    moved = starts - np.cumsum(lengths) + lengths
+    return pool[np.repeat(moved, lengths) + np.arange(int(lengths.sum()))]
 
-    first: int
-    second: int
-    links: list[int]
-    groups: bytes
+
+class Strings:
+    """Byte strings by number, for putting many together at once."""
+
+    def __init__(self, strings: list[bytes]):
+        self.pool = np.frombuffer(b"".join(strings), np.uint8)
+        self.lengths = np.array([len(x) for x in strings], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        return gathered(self.pool, self.starts[numbers], self.lengths[numbers])
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum of the next ``sizes[i]`` values for each i."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, np.cumsum(sizes))])
+
+
+class Units(NamedTuple):
+    """Stretches of text cut by both tokenizers: their numbers of tokens, and of links, which are pairs of ids as keys.
+
+    ``good`` are those that both tokenizers give back.  ``ends`` tells which tokens end a group.
+    """
+
+    good: np.ndarray
+    tokens: tuple[np.ndarray, np.ndarray]
+    sizes: tuple[np.ndarray, np.ndarray]
+    ends: tuple[np.ndarray, np.ndarray]
+    links: np.ndarray
+    n_links: np.ndarray
 
 
 class Tokenizers(NamedTuple):
@@ -123,54 +153,63 @@ class Aligner:
     def __init__(self, tokenizers: Tokenizers):
         self.first = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=tokenizers.ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.model)
-        self.token_of = {i: t for t, i in tokenizers.ranks.items()}
-        self.pieces = tokenizers.pieces()
-
-    def align(self, text: str, second: list[int]) -> Unit | None:
-        """Tokens of a space and ``text``; None if either tokenizer doesn't give its bytes back."""
-        first = self.first.encode_ordinary(" " + text)
-        tokens, pieces = [self.token_of[i] for i in first], [self.pieces[i] for i in second]
-        if not b"".join(tokens) == b"".join(pieces) == b" " + text.encode():
-            return None
-        ends = {end: j for j, end in enumerate(accumulate(map(len, pieces)))}
-        links, groups, a, b = [], [], 0, 0
-        for i, end in enumerate(accumulate(map(len, tokens))):
-            if (j := ends.get(end)) is not None:
-                links.append(first[i] << 32 | second[j])
-                groups.append(f"{','.join(map(str, first[a:i + 1]))}|{','.join(map(str, second[b:j + 1]))}")
-                a, b = i + 1, j + 1
-        return Unit(len(first), len(second), links, ";".join(groups).encode())
-
-    def units(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, list[Unit], np.ndarray, np.ndarray]]:
-        """Numbers of texts, the different units in them, and for each text in turn its units: their codes and where they begin.
+        tokens = {i: t for t, i in tokenizers.ranks.items()}
+        self.lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
+        self.pieces = Strings(tokenizers.pieces())
+        # Each id of either side as text, with what stands behind it within a group and at its end.
+        self.written = Strings([f"{i}{mark}".encode() for n, marks in ((len(self.lengths), ",|"), (len(self.pieces.lengths), ",;"))
+                                for i in range(n) for mark in marks])
+
+    def align(self, texts: list[str]) -> Units:
+        """Tokens of a space and each text."""
+        encoded = [self.first.encode_ordinary(" " + t) for t in texts], self.second.encode(texts, num_threads=1)
+        sizes = [np.fromiter(map(len, x), np.int64, len(texts)) for x in encoded]
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, int(n.sum())) for x, n in zip(encoded, sizes, strict=True))
+        raw = [(" " + t).encode() for t in texts]
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        good = (sums(self.lengths[a], sizes[0]) == lengths) & (sums(self.pieces.lengths[b], sizes[1]) == lengths)
+        # The first tokenizer gives all bytes back; those of the second are compared where there are as many.
+        a, b = a[np.repeat(good, sizes[0])], b[np.repeat(good, sizes[1])]
+        sizes, lengths = [n * good for n in sizes], lengths * good
+        wrong = np.frombuffer(b"".join([r for r, g in zip(raw, good, strict=True) if g]), np.uint8) != self.pieces.joined(b)
+        good &= sums(wrong, lengths) == 0
+        ends_a, ends_b = np.cumsum(self.lengths[a]), np.cumsum(self.pieces.lengths[b])
+        at = np.searchsorted(ends_b, ends_a)
+        ends = np.append(ends_b, -1)[at] == ends_a
+        other = np.zeros(len(b), bool)
+        other[at[ends]] = True
+        return Units(good, (a, b), (sizes[0], sizes[1]), (ends, other), a[ends] << 32 | b[other], sums(ends, sizes[0]))
+
+    def groups(self, units: Units) -> list[bytes]:
+        """The groups of each unit as text, with a semicolon behind each."""
+        (a, b), (ends_a, ends_b) = units.tokens, units.ends
+        upto_a, upto_b = (np.append(0, np.flatnonzero(e) + 1) for e in (ends_a, ends_b))
+        order = np.zeros(len(a) + len(b), np.int64)
+        # Before a token come the tokens of its own side, and of the other side those of the groups before it, or its own too.
+        order[np.arange(len(a)) + upto_b[np.cumsum(ends_a) - ends_a]] = 2 * a + ends_a
+        order[np.arange(len(b)) + upto_a[np.cumsum(ends_b) - ends_b + 1]] = 2 * (b + len(self.lengths)) + ends_b
+        text = self.written.joined(order).tobytes()
+        cuts = np.append(0, np.cumsum(sums(self.written.lengths[order], units.sizes[0] + units.sizes[1]))).tolist()
+        return [text[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    def units(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, Units, np.ndarray, np.ndarray]]:
+        """Numbers of texts, the different units in them, and the units of one text after another, as codes, with how many each has.
 
         Texts are left out if they are null or empty, or aren't given back by both tokenizers.
         """
         usable = pc.greater(pc.fill_null(pc.binary_length(texts), 0), 0).to_numpy(zero_copy_only=False)
         uncut = pc.fill_null(pc.match_substring_regex(texts, UNCUT), False).to_numpy(zero_copy_only=False)
         for chosen, whole in ((usable & uncut, True), (usable & ~uncut, False)):
+            if not chosen.any():
+                continue
             held, at = texts.filter(pa.array(chosen)), np.flatnonzero(chosen)
-            if whole:
-                coded, starts = held.dictionary_encode(), np.arange(len(held) + 1)
-            else:
-                words = pc.split_pattern(held, " ")
-                coded, starts = words.flatten().dictionary_encode(), words.offsets.to_numpy() - (words.offsets[0].as_py() if len(held) else 0)
-            different = coded.dictionary.to_pylist()
-            made = [self.align(t, ids) for t, ids in zip(different, self.second.encode(different, num_threads=1), strict=True)]
-            codes = coded.indices.to_numpy()
-            if bad := [i for i, u in enumerate(made) if u is None]:
-                spoilt = np.append(0, np.cumsum(np.isin(codes, bad)))
-                good = spoilt[starts[1:]] == spoilt[starts[:-1]]
-                codes = codes[np.repeat(good, np.diff(starts))]
-                at, starts = at[good], np.append(0, np.cumsum(np.diff(starts)[good]))
-            if len(at):
-                yield at, made, codes, starts
-
-
-def flat_links(units: list[Unit | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All links of the units one after another, and how many each has."""
-    sizes = np.array([len(u.links) if u else 0 for u in units], np.int64)
-    return np.fromiter((k for u in units if u for k in u.links), np.int64, int(sizes.sum())), sizes
+            words = None if whole else pc.split_pattern(held, " ")
+            coded = (held if whole else words.flatten()).dictionary_encode()
+            sizes = np.ones(len(at), np.int64) if whole else np.diff(words.offsets.to_numpy()).astype(np.int64)
+            units, codes = self.align(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+            good = sums(~units.good[codes], sizes) == 0
+            if good.any():
+                yield at[good], units, codes[np.repeat(good, sizes)], sizes[good]
 
 
 def summed(vectors: DataFrame) -> DataFrame:
@@ -188,12 +227,10 @@ def link_counts(docs: DataFrame, tokenizers: Tokenizers, numbered: PerfectHash,
     def count(batches):
         aligner, counts = Aligner(tokenizers), np.zeros(len(keys), np.int64)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE_BYTES):
                 for _, units, codes, _ in aligner.units(part.column(0)):
-                    links, sizes = flat_links(units)
-                    numbers = checked_numbers(numbered, keys, links)
-                    times = np.repeat(np.bincount(codes, minlength=len(units)), sizes)
-                    np.add.at(counts, numbers, times)
+                    times = np.repeat(np.bincount(codes, minlength=len(units.good)), units.n_links)
+                    np.add.at(counts, checked_numbers(numbered, keys, units.links[times > 0]), times[times > 0])
         if counts.any():
             rows = [counts[at:at + PIECE].tobytes() for at in range(0, len(counts), PIECE)]
             yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()] * len(rows), pa.int32()),
@@ -245,19 +282,18 @@ def align_tokens(docs: DataFrame, tokenizers: Tokenizers, with_groups: bool = Fa
         aligner = Aligner(tokenizers)
         names = [c.split()[0] for c in ALIGNED.split(", ")]
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE_BYTES):
                 figures = np.zeros((part.num_rows, 6), np.int64)
                 digests, texts = [""] * part.num_rows, [""] * part.num_rows
-                for at, units, codes, starts in aligner.units(part.column(1)):
-                    links, sizes = flat_links(units)
-                    numbers, ends = checked_numbers(numbered, ordered, links), np.append(0, np.cumsum(sizes))
-                    each = [[(u.first if u else 0) for u in units], [(u.second if u else 0) for u in units], sizes, sizes]
-                    each += [np.diff(np.append(0, np.cumsum(x[numbers]))[ends]) for x in (best, counts)]
+                for at, units, codes, sizes in aligner.units(part.column(1)):
+                    numbers = checked_numbers(numbered, ordered, units.links)
+                    each = [*units.sizes, units.n_links, units.n_links, *(sums(x[numbers], units.n_links) for x in (best, counts))]
                     for i, column in enumerate(each):
-                        figures[at, i] = np.diff(np.append(0, np.cumsum(np.asarray(column, np.int64)[codes]))[starts])
-                    groups = [u.groups if u else b"" for u in units]
-                    for n, a, b in zip(at.tolist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                        text = b";".join([groups[c] for c in codes[a:b]])
+                        figures[at, i] = sums(column[codes], sizes)
+                    groups, ends = aligner.groups(units), np.cumsum(sizes).tolist()
+                    written = [groups[c] for c in codes.tolist()]
+                    for n, start, end in zip(at.tolist(), [0, *ends], ends, strict=False):
+                        text = b"".join(written[start:end])[:-1]
                         digests[n] = hashlib.sha256(text).hexdigest()
                         texts[n] = text.decode() if with_groups else ""
                 yield pa.RecordBatch.from_arrays(
