@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -19,6 +20,13 @@ def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.Record
         yield batch.slice(start, step)
 
 
+def release_memory() -> None:
+    """Give free memory back to the system; a Python worker waits for its next task with all it ever took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict[str, list]]], schema: str) -> DataFrame:
     """Map the rows of ``df`` with Python, a slice at a time.
 
@@ -37,5 +45,6 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict[str, list]]
                 made = apply(*(c.to_pylist() for c in piece.columns))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(made[f.name], type=f.type) for f in out], schema=out)
+        release_memory()
 
     return df.mapInArrow(run, kind)

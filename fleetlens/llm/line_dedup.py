@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import map_columns
+from fleetlens.llm.batches import map_columns, release_memory
 from fleetlens.llm.cuckoo import CuckooFilter
 from fleetlens.session import run_dir
 from fleetlens.sources.snapshots import committed_versions, new_version, snapshot_path
@@ -169,6 +169,7 @@ class LineIndex:
                 gone = set() if drop is None else set(drop)
                 kept = [x for x in lines if line_key(x) not in gone] if gone else lines
                 out.append((b"\n".join(kept), len(lines), len(lines) - len(kept)))
+            release_memory()
             return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
         made = rows.withColumn("made", without(F.col("document.text").cast("binary"), F.col("keys")))
         return made.select(F.col("document").withField("text", F.col("made.text").cast("string")).alias("document"),

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import slices
+from fleetlens.llm.batches import release_memory, slices
 from fleetlens.sources.tables import scan_table
 
 #: Labelled documents that the classifier is fitted on, at most (about).
@@ -181,7 +181,9 @@ def quality_score(text: Column, model: QualityModel | None) -> Column:
     def score(texts: pd.Series) -> pd.Series:
         if model is None or texts.empty:
             return pd.Series(np.ones(len(texts)))
-        return pd.Series(model.score(np.array([statistics(t) for t in texts])))
+        scores = model.score(np.array([statistics(t) for t in texts]))
+        release_memory()
+        return pd.Series(scores)
     return score(text)
 
 
