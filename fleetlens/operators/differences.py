@@ -19,6 +19,19 @@ def row_hash(df: DataFrame, salt: int) -> Column:
     return F.xxhash64(F.lit(salt), *(x for c in held for x in (c.isNull(), c)))
 
 
+def compared_ranges(old: DataFrame, new: DataFrame, ranges: list[str]) -> DataFrame:
+    """Every range of either table with ``same``: whether both hold the same rows there, repeats included.
+
+    ``ranges`` are the columns that make up a range.  Both tables have the same columns.  Only a
+    count and sums of hashes for each range are shuffled, whatever the tables' size.
+    """
+    def digest(df: DataFrame, side: int) -> DataFrame:
+        hashes = [F.sum(row_hash(df, salt).cast("decimal(38,0)") * side).alias(f"h{salt}") for salt in (1, 2)]
+        return df.groupBy(*ranges).agg((F.count("*") * side).alias("n"), *hashes)
+    both = digest(old, 1).unionByName(digest(new.select(old.columns), -1)).groupBy(*ranges).agg(*(F.sum(c).alias(c) for c in ("n", "h1", "h2")))
+    return both.select(*ranges, ((F.col("n") == 0) & (F.col("h1") == 0) & (F.col("h2") == 0)).alias("same"))
+
+
 def differences(old: DataFrame, new: DataFrame, group: str) -> DataFrame:
     """Per value of ``group``: ``old_rows``, ``new_rows``, and the rows ``missing`` in ``new`` and ``extra`` there.
 

@@ -19,12 +19,15 @@ collapsed each hot group to one row per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import DEFAULT_AS_OF, in_range, parse_iso, shift_months, whole_days
 from fleetlens.functions.numeric import count_if, percent
 from fleetlens.functions.text import contains_word, norm_lower, norm_upper
+from fleetlens.operators.differences import compared_ranges
 from fleetlens.session import run_dir
 from fleetlens.sources.snapshots import spread_by
 from fleetlens.sources.tables import scan_tables
@@ -482,18 +485,43 @@ GROUP BY 1, 2
 """
 
 
+#: Parts into which each tenant's keys are cut; a part without a change isn't joined.
+KEY_PARTS = 256
+
+
 def reconcile_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     """Keys added, removed, changed or equal between two versions of the match table.
 
-    Keys compare null-safely; a version's value per key is its sorted set of statuses.
+    Keys compare null-safely; a version's value per key is its sorted set of statuses.  Key ranges in which
+    both versions hold the same rows are found by their digests.  Their keys are only counted, and
+    the versions are joined in the other ranges.
     """
-    key = ["platform_account_id", "serial_number", "psirt_id"]
-
-    def version(df: DataFrame, name: str) -> DataFrame:
-        return (df.select(*key, norm_upper("vulnerability_status").alias("s"))
-                .groupBy(*key).agg(F.array_sort(F.collect_set("s")).alias(name)))
-
-    o, n = version(old, "o"), version(new, "n")
+    spark, path = old.sparkSession, run_dir(old.sparkSession, "reconcile")
+    key, ranges = ["platform_account_id", "serial_number", "psirt_id"], ["platform_account_id", "part"]
+    old, new = (df.select(*key, norm_upper("vulnerability_status").alias("s"), F.pmod(F.xxhash64(*key), F.lit(KEY_PARTS)).alias("part"))
+                for df in (old, new))
+    compared_ranges(old, new, ranges).write.parquet(path)
+    compared = spark.read.parquet(path)
+    states = []
+    for same in (True, False):
+        chosen = compared.where(F.col("same") == same).select(F.col("platform_account_id").alias("tenant"), F.col("part").alias("range"))
+        if chosen.isEmpty():
+            continue
+        within = F.col("platform_account_id").eqNullSafe(F.col("tenant")) & (F.col("part") == F.col("range"))
+        states.append(_equal_keys(new.join(chosen, within, "left_semi"), key) if same else
+                      _key_states(*(df.join(chosen, within, "left_semi") for df in (old, new)), key))
+    if not states:
+        return spark.createDataFrame([], "state string, keys long")
+    return reduce(DataFrame.unionByName, states).groupBy("state").agg(F.sum("keys").alias("keys"))
+
+
+def _equal_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.select(*key).distinct().groupBy(F.lit("equal").alias("state")).agg(F.count("*").alias("keys"))
+
+
+def _key_states(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """Number of keys in each state, from a join of both versions."""
+    o, n = (df.groupBy(*key).agg(F.array_sort(F.collect_set("s")).alias(name)) for df, name in ((old, "o"), (new, "n")))
     cond = [o[k].eqNullSafe(n[k]) for k in key]
     state = (F.when(o["o"].isNull(), "added").when(n["n"].isNull(), "removed")
              .when(o["o"] == n["n"], "equal").otherwise("changed"))

@@ -3,9 +3,14 @@
 import re
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from fleetlens.operators.differences import differences
+from fleetlens.plans import exposure
 from fleetlens.plans.components import with_tops
+from fleetlens.plans.lifecycle import search_assets
 from fleetlens.plans.request_replay import Condition, Replayed, request_replay
+from fleetlens.plans.search_index import search_by_index, write_search_index
 from fleetlens.plans.serving import clone_table, serving_exposure, serving_table
 from fleetlens.plans.sessions import session_build
 from fleetlens.sources.schemas import SCHEMAS
@@ -43,6 +48,30 @@ def test_differences_count_repeats_and_tell_null_from_empty(spark):
     assert {tuple(r) for r in again.collect()} == {("x", 4, 4, 0, 0), (None, 1, 1, 0, 0), ("same", 1, 1, 0, 0)}
 
 
+def test_equal_ranges_of_two_versions_are_not_joined(spark, sf001, monkeypatch):
+    """All but one row of the match table are the same in both versions."""
+    joined, states = [], exposure._key_states
+    monkeypatch.setattr(exposure, "_key_states", lambda old, new, key: joined.append(new.count()) or states(old, new, key))
+    new = scan_table(spark, sf001, "psirts")
+    odd = new.where("psirt_id is not null").limit(1).withColumn("vulnerability_status", F.lit("GONE"))
+    keys = new.select("platform_account_id", "serial_number", "psirt_id").distinct().count()
+    assert {r.state: r["keys"] for r in exposure.reconcile_snapshots(new.unionByName(odd), new).collect()} == {"equal": keys - 1, "changed": 1}
+    assert joined[0] < new.count() / 100
+    assert [tuple(r) for r in exposure.reconcile_snapshots(new, new).collect()] == [("equal", keys)] and len(joined) == 1
+
+
+def test_search_by_index_finds_what_a_full_scan_finds(spark, sf001, tmp_path):
+    assets = scan_table(spark, sf001, "assets")
+    odd = assets.limit(2).withColumns({"id": F.concat("id", F.lit("-odd")), "hostname": F.lit("LAB% Ünit_1"), "location": F.lit(None).cast("string")})
+    assets = assets.unionByName(odd)
+    write_search_index(assets, str(tmp_path / "index"))
+    for term in ("lab", "Plant", "ünit_", "%", "b% ü", "17.3.3", "la", "x", "no such thing", "são paulo edge"):
+        got = search_by_index(spark, str(tmp_path / "index"), term)
+        assert sorted(got.collect()) == sorted(search_assets(assets, term).collect()), term
+    scan = search_by_index(spark, str(tmp_path / "index"), "plant")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in scan and "numPartitions" not in scan
+
+
 def test_faulty_requests_get_a_reason_and_stop_nobody(spark):
     psirts = spark.createDataFrame([{"serial_number": "a", "psirt_id": 1}, {"serial_number": "b", "psirt_id": None}], SCHEMAS["psirts"])
     assets = spark.createDataFrame([{"serial_number": "a", "role": "core"}], SCHEMAS["assets"])

@@ -14,7 +14,7 @@ from conftest import duck
 
 MODULES = ["exposure", "lifecycle", "compliance", "routing", "feedback", "spans",
            "conversation", "etl", "graph", "corpus", "catalog", "structured", "retrieval",
-           "fleet", "requests", "sessions", "components", "serving", "request_replay"]
+           "fleet", "requests", "sessions", "components", "serving", "request_replay", "search_index", "worklist"]
 
 
 def pairs():
