@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import slices
+from fleetlens.llm.batches import release_memory, slices
 from fleetlens.llm.tokens import WordTokenizer, special_tokens, vocabulary
 from fleetlens.session import run_dir
 from fleetlens.sources.tables import scan_table
@@ -43,7 +43,7 @@ ROUNDS, STEP, RATE, NEAR_BEST = 60, 0.2, 0.3, 1 - 1e-6
 LAST, GOOD = (0.25, 0.5, 0.75), 1.0001
 #: Amounts of documents below this count as none.
 LEAST = 1e-3
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 12 << 20
 SALTS, SALTED_ROWS = 64, 1_000_000
 #: Into how many stretches of sequences a configuration is dealt out; single ones lie a golden section apart.
 STRETCHES, GOLDEN = 4096, (5 ** 0.5 - 1) / 2
@@ -227,6 +227,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
                 columns = list(zip(*rows, strict=True))
                 yield pa.RecordBatch.from_pydict({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds, strict=False)})
+            release_memory()
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
