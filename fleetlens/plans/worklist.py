@@ -1,4 +1,4 @@
-"""Devices to see to first, for tenants that have a critical field notice in effect."""
+"""Devices to see to first, for tenants that have a serious field notice in effect."""
 
 from __future__ import annotations
 
@@ -20,10 +20,10 @@ GROUP BY platform_account_id, product_family
 def support_worklist(assets: DataFrame, field_notices: DataFrame, notice_bulletins: DataFrame, importance: str = "Critical") -> DataFrame:
     """Per tenant and family, chassis of one importance past support or losing it within six months.
 
-    Only tenants with a field notice of critical impact in effect are listed.
+    Only tenants with a field notice of critical or high impact in effect are listed.
     """
-    critical = notice_bulletins.where(norm_lower("impact_rating") == "critical").select("field_notice_id")
-    tenants = field_notices.where(~F.coalesce("delete_flag", F.lit(False))).join(critical, "field_notice_id", "left_semi")
+    serious = notice_bulletins.where(norm_lower("impact_rating").isin("critical", "high")).select("field_notice_id")
+    tenants = field_notices.where(~F.coalesce("delete_flag", F.lit(False))).join(serious, "field_notice_id", "left_semi")
     due = filter_date_bucket(scope_tenant(assets, tenants), "last_date_of_support", ["past", "0_6_months"])
     return run_sql(assets.sparkSession, WORKLIST, {"due_devices": due}, {"importance": importance})
 
@@ -32,7 +32,7 @@ SUPPORT_WORKLIST_SQL = """
 SELECT platform_account_id, product_family, count(*) AS devices, min(last_date_of_support) AS first_support_end
 FROM assets WHERE importance = 'Critical' AND equipment_type = 'CHASSIS' AND last_date_of_support < TIMESTAMP '2026-10-01'
   AND platform_account_id IN (SELECT f.platform_account_id FROM field_notices f JOIN notice_bulletins n USING (field_notice_id)
-                              WHERE f.delete_flag IS NOT TRUE AND lower(trim(n.impact_rating)) = 'critical')
+                              WHERE f.delete_flag IS NOT TRUE AND lower(trim(n.impact_rating)) IN ('critical', 'high'))
 GROUP BY 1, 2
 """
 
