@@ -7,14 +7,17 @@ between their centres and the radii *r* and *s* hold no two vectors closer than
 further apart than *t + r + s*.  So a cell needs only those cells that may beat what ``k`` vectors of
 some cell are sure to reach.
 
-One pandas task scores one pair of blocks with a NumPy matrix product; a large cell has
-several blocks, so a task holds at most two, however hot a key is.  It emits only its ``k`` best
-candidates per query, never the pairs themselves.  A final ranked window per query keeps the
-overall ``k`` from at most ``k`` rows per candidate block.
+Cells that lie close together form an area, and a task gets the vectors of two areas.  A key has about
+``AREAS`` of them whatever its size, so each vector is sent a fixed number of times; only where an
+area would outgrow a task's memory are there more.  In the task each cell is multiplied with the cells
+it needs, a few rows at a time.  It emits only its ``k`` best candidates per query, never the
+pairs themselves.  A final ranked window per query keeps the overall ``k``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,11 +28,18 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from fleetlens.session import run_dir
 
 RESULT_SCHEMA = "query_id long, doc_id long, score double"
+PLACE = "key string, cell int, places array<struct<area: int, sees: array<int>, seen: array<int>>>"
 CELL = [StructField("cell", IntegerType()), StructField("angle", DoubleType())]
 #: Centres of all keys together, about; they are kept on the driver.
 CENTRES = 1024
 #: Angles of nearly equal vectors are exact to about 1e-8.
 ROUNDING = 1e-6
+#: Parts of a large key; each vector is sent to twice as many tasks.
+AREAS = 12
+#: Components that the vectors of one area have together at most, about.
+AREA_NUMBERS = 1 << 23
+#: Similarities that a task holds at a time.
+TILE = 1 << 20
 
 
 def usable_vector(c: Column) -> Column:
@@ -39,39 +49,66 @@ def usable_vector(c: Column) -> Column:
             & F.exists(c, lambda x: x != 0))
 
 
-def _top_k_block(k: int):
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == "q"]
-        c = pdf[pdf["role"] == "c"]
-        if q.empty or c.empty:
-            return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
-        qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
-        cv = np.stack(c["vec"].to_numpy()).astype(np.float64)
-        qv /= np.linalg.norm(qv, axis=1, keepdims=True)
-        cv /= np.linalg.norm(cv, axis=1, keepdims=True)
-        sims = qv @ cv.T
-        qid = q["id"].to_numpy()
-        cid = c["id"].to_numpy()
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        out_q, out_c, out_s = [], [], []
-        take = min(k, len(cid))
-        for i in range(len(qid)):
-            row = sims[i]
-            if take < len(row):
-                # Keep every candidate tied with the k-th best so ties resolve by id.
-                kth = np.partition(row, len(row) - take)[len(row) - take]
-                idx = np.nonzero(row >= kth)[0]
-            else:
-                idx = np.arange(len(row))
-            idx = idx[np.isfinite(row[idx])]
-            order = np.lexsort((cid[idx], -row[idx]))[:take]
-            sel = idx[order]
-            out_q.extend([qid[i]] * len(sel))
-            out_c.extend(cid[sel])
-            out_s.extend(row[sel])
-        return pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64),
-                             "doc_id": np.asarray(out_c, dtype=np.int64),
-                             "score": np.asarray(out_s, dtype=np.float64)})
+def best_of(unit: np.ndarray, ids: np.ndarray, others: np.ndarray, other_ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Query ids, candidate ids and cosines of the ``k`` closest ``others`` of each vector; all have length 1.
+
+    ``other_ids`` ascend.  Products in single precision rule most pairs out; the rest are computed in
+    double precision one by one, so equal vectors have equal scores.
+    """
+    rough, slack = others.astype(np.float32).T, (unit.shape[1] + 4) * 2.0 ** -23
+    fold = max(1, min(64, len(others) // (8 * k)))
+    sets, step = len(others) // fold, max(1, TILE // len(others))
+    held = np.empty((min(step, len(unit)), len(others)), np.float32)
+    for start in range(0, len(unit), step):
+        q, own = unit[start:start + step], ids[start:start + step]
+        cosine = np.matmul(q.astype(np.float32), rough, out=held[:len(q)])
+        first = np.searchsorted(other_ids, own)
+        n = np.searchsorted(other_ids, own, "right") - first
+        cosine[np.repeat(np.arange(len(q)), n), np.arange(n.sum()) - np.repeat(n.cumsum() - n - first, n)] = -np.inf
+        # The k-th best of the maxima of disjoint sets is reached by k vectors at least.
+        top = cosine[:, :sets * fold].reshape(len(q), fold, sets).max(1)
+        least = np.maximum(np.partition(top, -k, axis=1)[:, -k] - slack if sets >= k else -2, -2) * np.ones(len(q), np.float32)
+        i, j = np.nonzero(top >= least[:, None])
+        i, j = np.repeat(i, fold), (j[:, None] + sets * np.arange(fold)).ravel()
+        rest = np.nonzero(cosine[:, sets * fold:] >= least[:, None])
+        i, j = np.concatenate([i, rest[0]]), np.concatenate([j, rest[1] + sets * fold])
+        good = cosine[i, j] >= least[i]
+        i, j = i[good], j[good]
+        score = np.concatenate([np.einsum("ij,ij->i", q[i[at:at + 65536]], others[j[at:at + 65536]]) for at in range(0, max(1, len(i)), 65536)])
+        order = np.lexsort((j, -score, i))
+        order = order[np.arange(len(i)) - np.searchsorted(i[order], i[order]) < k]
+        yield own[i[order]], other_ids[j[order]], score[order]
+
+
+def best_between_areas(k: int, needed: dict[str, np.ndarray]):
+    """The ``k`` best candidates of each query; for keys in ``needed`` only cells that need each other are compared."""
+    def score(key: tuple, rows: pa.Table) -> pa.Table:
+        ids = rows["id"].to_numpy()
+        vectors = rows["vec"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+        cells, asks, near, found = rows["cell"].to_numpy(), rows["query"].to_numpy(), needed.get(key[0].as_py()), []
+
+        def side(chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+            at = np.flatnonzero(chosen)
+            at = at[np.argsort(ids[at], kind="stable")]
+            unit = vectors[at].astype(float)
+            with np.errstate(invalid="ignore"):
+                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            finite = np.isfinite(unit).all(1)
+            return unit[finite], ids[at][finite], cells[at][finite]
+        (q, own, of), (c, other, place) = side(asks), side(~asks)
+        if len(c):
+            # Equal vectors tie, so only those with the lowest ids can be results, and one may be the query itself.
+            same = np.unique(c.view(np.dtype((np.void, c.itemsize * c.shape[1])))[:, 0], return_inverse=True)[1]
+            kept = (pd.Series(other).groupby(same).rank("dense") <= k + 1).to_numpy()
+            c, other, place = c[kept], other[kept], place[kept]
+        for cell in [None] if near is None else np.unique(of):
+            mine, theirs = (slice(None), slice(None)) if near is None else (of == cell, near[cell][place])
+            if near is not None and theirs.all():
+                theirs = slice(None)
+            if len(other[theirs]):
+                found.extend(best_of(q[mine], own[mine], c[theirs], other[theirs], k))
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
+        return pa.table(columns, names=["query_id", "doc_id", "score"])
     return score
 
 
@@ -121,52 +158,53 @@ def cosine_top_k(vectors: DataFrame, id_col: str, vec_col: str, k: int,
     Rows whose match keys are null match nothing.
     """
     spark, match_cols = vectors.sparkSession, match_cols or []
-    v = vectors.where(usable_vector(F.col(vec_col)))
+    # The angle to a vector with an infinite component is undefined.
+    v = vectors.where(usable_vector(F.col(vec_col)) & F.forall(vec_col, lambda x: F.abs(x) < float("inf")))
     for c in match_cols:
         v = v.where(F.col(c).isNotNull())
     v = v.select(F.to_json(F.struct(F.size(vec_col).alias("size"), F.struct(*match_cols, F.lit(0)))).alias("key"),
                  F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("vec"))
     # Only keys with several blocks are cut, so there are never many of them.
     large = {r["key"]: r["count"] for r in v.groupBy("key").count().where(F.col("count") > block_size).collect()}
+    needed, places = {}, []
     if large:
         centres, path = centres_of(v, large, block_size), run_dir(spark, "nearest")
         v.mapInArrow(closest_centre(centres), StructType([*v.schema, *CELL])).write.parquet(path)
         v = spark.read.parquet(path)
         cells = v.where(F.col("key").isin(*large)).groupBy("key", "cell").agg(F.count("*").alias("n"), F.max("angle").alias("radius")).toPandas()
-        plan = cell_pairs(cells, centres, k, block_size)
+        for key, held in cells.groupby("key"):
+            cell, n = held["cell"].to_numpy(), held["n"].to_numpy()
+            near = cells_needed(centres[key][cell], held["radius"].to_numpy(), n, k)
+            needed[key] = np.zeros((len(centres[key]),) * 2, bool)
+            needed[key][np.ix_(cell, cell)] = near
+            places.extend((key, int(c), at) for c, at in zip(cell, places_of(centres[key][cell], n, near, block_size), strict=True))
     else:
-        v, plan = v.withColumn("cell", F.lit(0)), cell_pairs(None, {}, k, block_size)
-    plan = spark.createDataFrame(plan, "key string, cell int, other int, blocks int, other_blocks int")
-
-    def sent(role: str) -> DataFrame:
-        """Each vector with the pairs of blocks it is scored in, as a query or as a candidate."""
-        mine, theirs = ("cell", "other") if role == "q" else ("other", "cell")
-        own, others = ("blocks", "other_blocks") if role == "q" else ("other_blocks", "blocks")
-        pairs = plan.select("key", F.col(mine).alias("mine"), F.col(theirs).alias("theirs"), F.col(own).alias("own"), F.col(others).alias("others"))
-        rows = v.join(pairs, (v["key"] == pairs["key"]) & (v["cell"] == pairs["mine"]), "left").select(
-            v["key"], "id", "vec", "cell", F.coalesce("theirs", F.lit(0)).alias("theirs"),
-            F.pmod(F.xxhash64("id"), F.coalesce("own", F.lit(1))).cast("int").alias("block"),
-            F.explode(F.sequence(F.lit(0), F.coalesce("others", F.lit(1)) - 1)).alias("other_block"))
-        names = ("qc", "cc", "qb", "cb") if role == "q" else ("cc", "qc", "cb", "qb")
-        return rows.select("key", "id", "vec", F.lit(role).alias("role"),
-                           *(F.col(c).alias(n) for c, n in zip(("cell", "theirs", "block", "other_block"), names, strict=True)))
-    scored = (sent("q").unionByName(sent("c")).groupBy("key", "qc", "qb", "cc", "cb")
-              .applyInPandas(_top_k_block(k), RESULT_SCHEMA))
+        v = v.withColumn("cell", F.lit(0))
+    # A vector's place is its area, the areas it sees as a query and those it is seen from as a candidate.
+    alone = F.array(F.struct(F.lit(0).alias("area"), F.array(F.lit(0)).alias("sees"), F.array(F.lit(0)).alias("seen")))
+    placed = v.join(F.broadcast(spark.createDataFrame(places, PLACE)), ["key", "cell"], "left").withColumn("places", F.coalesce("places", alone))
+    place = F.col("places")[F.pmod(F.xxhash64("id"), F.size("places")).cast("int")]
+    sent = placed.withColumn("place", place).select("key", "id", "vec", "cell", F.explode(F.concat(
+        F.transform("place.sees", lambda x: F.struct(F.col("place.area").alias("asking"), x.alias("asked"), F.lit(True).alias("query"))),
+        F.transform("place.seen", lambda x: F.struct(x.alias("asking"), F.col("place.area").alias("asked"), F.lit(False).alias("query"))))).alias("to"))
+    scored = sent.select("key", "id", "vec", "cell", "to.*").groupBy("key", "asking", "asked").applyInArrow(best_between_areas(k, needed), RESULT_SCHEMA)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
 
 
-def cell_pairs(cells: pd.DataFrame | None, centres: dict[str, np.ndarray], k: int, block_size: int) -> pd.DataFrame:
-    """Pairs of cells to score (``key, cell, other``), with the number of blocks of each.
+def places_of(centres: np.ndarray, count: np.ndarray, near: np.ndarray, block_size: int) -> list[list[tuple]]:
+    """For each cell its places ``(area, sees, seen)``: one, or several if it is larger than an area.
 
-    ``cells`` has the number ``n`` and largest angle, ``radius``, of the vectors of each cell.
+    Cells around the same of the first centres follow each other and so share areas.
     """
-    made = [pd.DataFrame({"key": [], "cell": [], "other": [], "blocks": [], "other_blocks": []})]
-    for key, held in [] if cells is None else cells.groupby("key"):
-        cell, n = held["cell"].to_numpy(), held["n"].to_numpy()
-        i, j = np.nonzero(cells_needed(centres[key][cell], held["radius"].to_numpy(), n, k))
-        blocks = -(-n // block_size)
-        made.append(pd.DataFrame({"key": key, "cell": cell[i], "other": cell[j], "blocks": blocks[i], "other_blocks": blocks[j]}))
-    kinds = {"key": str, "cell": "int32", "other": "int32", "blocks": "int32", "other_blocks": "int32"}
-    return pd.concat(made if len(made) == 1 else made[1:]).astype(kinds)
+    most = max(1, min(max(block_size, -(-int(count.sum()) // AREAS)), AREA_NUMBERS // centres.shape[1]))
+    order = np.argsort((centres @ centres[:AREAS].T).argmax(1), kind="stable")
+    start = np.empty(len(count), int)
+    start[order] = np.cumsum(count[order]) - count[order]
+    areas = [np.unique((s + np.arange(parts) * (n / parts)).astype(int) // most) for s, n, parts in zip(start, count, -(-count // most), strict=True)]
+    within = np.zeros((len(count), 1 + max(int(a.max()) for a in areas)), np.float32)
+    for cell, at in enumerate(areas):
+        within[cell, at] = 1
+    meet = within.T @ near.astype(np.float32) @ within > 0
+    return [[(int(a), np.flatnonzero(meet[a]).tolist(), np.flatnonzero(meet[:, a]).tolist()) for a in at] for at in areas]

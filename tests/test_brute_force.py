@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from fleetlens.plans import conversation, corpus, retrieval, structured
-from fleetlens.operators.knn import cells_needed, cosine_top_k
+from fleetlens.operators.knn import cells_needed, cosine_top_k, places_of
 from fleetlens.sources.tables import scan_table
 from fleetlens.testing import assert_same
 
@@ -116,6 +116,27 @@ def test_cells_that_are_far_apart_are_not_compared(spark):
     assert needed.diagonal().all() and needed.mean() < 0.1
 
 
+def test_vectors_are_sent_equally_often_however_many_there_are():
+    """Centres made up for the test, where every cell needs every other; one cell is larger than an area."""
+    centres = np.random.default_rng(1).normal(size=(1000, 8))
+    for cells in (20, 200, 1000):
+        count = np.full(cells, 2048)
+        count[3] = 2048 * cells // 4
+        places = places_of(centres[:cells], count, np.ones((cells, cells), bool), 2048)
+        assert max(len(sees) + len(seen) for at in places for _, sees, seen in at) <= 26
+        assert len(places[3]) > 1
+
+
+def test_equal_vectors_have_equal_scores_in_every_block(spark):
+    """Vectors made up for the test: 40 copies of each of 30, one of them with an infinite component."""
+    made = np.random.default_rng(2).normal(size=(30, 7)).tolist()
+    made[4][0] = float("inf")
+    df = spark.createDataFrame([(i, made[i % 30]) for i in range(1200)], "vec_id long, embedding array<double>")
+    got = sorted((r.query_id, r.rank, r.doc_id) for r in cosine_top_k(df, "vec_id", "embedding", 3, block_size=100).collect())
+    assert got == [(i, n + 1, j) for i in range(1200) if i % 30 != 4
+                   for n, j in enumerate([j for j in range(i % 30, 150, 30) if j != i][:3])]
+
+
 def test_cosine_top_k_small_made_up_vectors(spark):
     # Made-up vectors: a zero vector and a null vector are excluded; ties go to the lower id.
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, 0.0]), (5, None), (6, [2.0, 0.0])]
