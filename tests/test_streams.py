@@ -119,3 +119,9 @@ def test_alert_for_the_first_affected_device_only(spark, tmp_path):
         spark.readStream.schema(SCHEMAS["psirts"]).parquet(landing), bulletins), f"{tmp_path}/sink", f"{tmp_path}/checkpoint"), 3)
     got = jobs.read_file_sink(spark, f"{tmp_path}/sink", jobs.ALERT_SCHEMA).collect()
     assert sorted((r.platform_account_id, r.advisory_id, r.serial_number) for r in got) == [("a", "adv-1", "s1"), ("b", "adv-1", "s1")]
+
+
+def test_progress_dedup_needs_no_call_per_request(spark, tmp_path):
+    stream = jobs.dedup_progress(spark.readStream.schema(SCHEMAS["progress"]).parquet(str(tmp_path)))
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "DeduplicateWithinWatermark" in plan and "WithState" not in plan
