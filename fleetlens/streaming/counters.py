@@ -1,8 +1,7 @@
 """Counters of serious advisories per device, kept current from single changes of its matches.
 
 For each match the newest change is held with what it adds to the counters.  A newer one takes
-its place, and the counters move by the difference; an older or repeated one changes nothing.  So
-the counters equal a full recount at any time, in whatever order the changes come.
+its place; an older or repeated one changes nothing.  So the counters equal a full recount at any time, in whatever order the changes come.
 """
 
 from __future__ import annotations
@@ -15,35 +14,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fleetlens.functions.text import norm_lower, norm_upper
+from fleetlens.streaming.shards import HeldTable, shard_of
 
 OPERATIONS = ["insert", "update", "delete"]
 DEVICE = ["platform_account_id", "serial_number"]
 COUNTERS = ["critical", "high", "affected"]
+#: Of two changes of a match the greater one is newer.
+CHANGE = ["at", "change_id", *COUNTERS]
 COUNTER_SCHEMA = "platform_account_id string, serial_number string, critical long, high long, affected long"
 
 
+def device_totals(matches: pd.DataFrame) -> pd.DataFrame:
+    return matches.groupby(DEVICE, dropna=False, sort=False)[COUNTERS].sum().reset_index()
+
+
 class DeviceCounters(StatefulProcessor):
-    """The newest change of each of a device's matches, and the sums over them."""
+    """The newest change of each match of a shard's devices; the counters are the sums over them."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.matches = handle.getMapState("matches", "psirt_id long", "at long, change_id long, critical long, high long, affected long")
-        self.totals = handle.getValueState("totals", "critical long, high long, affected long")
+        self.matches = HeldTable(handle, "matches")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        newest: dict[int, tuple] = {}
-        for part in rows:
-            for psirt_id, *change in part[["psirt_id", "at", "change_id", *COUNTERS]].itertuples(index=False, name=None):
-                newest[int(psirt_id)] = max(newest.get(int(psirt_id), ()), tuple(map(int, change)))
-        before = tuple(self.totals.get()) if self.totals.exists() else None
-        totals = before or (0, 0, 0)
-        for psirt_id, change in newest.items():
-            held = tuple(self.matches.getValue((psirt_id,))) if self.matches.containsKey((psirt_id,)) else None
-            if held is None or change > held:
-                totals = tuple(t + new - old for t, new, old in zip(totals, change[2:], (held or (0,) * 5)[2:], strict=True))
-                self.matches.updateValue((psirt_id,), change)
-        if totals != before:
-            self.totals.update(totals)
-            yield pd.DataFrame([[*key, *totals]], columns=[*DEVICE, *COUNTERS])
+        held, new = self.matches.get(), [part[[*DEVICE, "psirt_id", *CHANGE]] for part in rows]
+        newest = (pd.concat(new if held is None else [held, *new]).sort_values(CHANGE)
+                  .drop_duplicates([*DEVICE, "psirt_id"], keep="last"))
+        self.matches.put(newest)
+        totals = device_totals(newest)
+        if held is not None:
+            known = totals.merge(device_totals(held), "left", [*DEVICE, *COUNTERS], indicator="known")["known"]
+            totals = totals[(known == "left_only").to_numpy()]
+        yield totals
 
 
 def known_changes(changes: DataFrame, known: bool = True) -> DataFrame:
@@ -58,6 +58,6 @@ def match_counters(changes: DataFrame) -> DataFrame:
     serious = [present & severity.eqNullSafe(level) for level in ("critical", "high")]
     affected = (serious[0] | serious[1]) & norm_upper("vulnerability_status").eqNullSafe("VUL")
     return (known_changes(changes)
-            .select(*DEVICE, "psirt_id", F.unix_micros("changed_at").alias("at"), "change_id",
+            .select(shard_of(*DEVICE), *DEVICE, "psirt_id", F.unix_micros("changed_at").alias("at"), "change_id",
                     *(flag.cast("long").alias(name) for name, flag in zip(COUNTERS, [*serious, affected], strict=True)))
-            .groupBy(*DEVICE).transformWithStateInPandas(DeviceCounters(), COUNTER_SCHEMA, "update", "none"))
+            .groupBy("shard").transformWithStateInPandas(DeviceCounters(), COUNTER_SCHEMA, "update", "none"))

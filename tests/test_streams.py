@@ -13,6 +13,7 @@ from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import scan_table
 from fleetlens.streaming import jobs
 from fleetlens.streaming import replay as Q
+from fleetlens.streaming.counters import DeviceCounters
 from fleetlens.testing import assert_same
 
 
@@ -125,3 +126,40 @@ def test_progress_dedup_needs_no_call_per_request(spark, tmp_path):
     stream = jobs.dedup_progress(spark.readStream.schema(SCHEMAS["progress"]).parquet(str(tmp_path)))
     plan = stream._jdf.queryExecution().analyzed().toString()
     assert "DeduplicateWithinWatermark" in plan and "WithState" not in plan
+
+
+class Handle:
+    """State and clock made up for the test."""
+    value, now = None, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def registerTimer(self, at):
+        self.timer = at
+
+    def getCurrentWatermarkInMs(self):
+        return self.now
+
+
+def test_one_call_counts_for_many_devices():
+    """Changes made up for the test: each of 1000 devices gains a match, then every tenth loses it."""
+    counters = DeviceCounters()
+    counters.init(Handle())
+
+    def changes(devices, at, high):
+        return pd.DataFrame([("t", f"d{i}", 7, at, at, 0, high, 0) for i in devices],
+                            columns=["platform_account_id", "serial_number", "psirt_id", "at", "change_id", "critical", "high", "affected"])
+    got = pd.concat(counters.handleInputRows((0,), iter([changes(range(1000), 1, 1)]), None))
+    assert len(got) == 1000 and set(got["high"]) == {1}
+    got = pd.concat(counters.handleInputRows((0,), iter([changes(range(0, 1000, 10), 2, 0), changes(range(5), 0, 0)]), None))
+    assert sorted(got["serial_number"]) == sorted(f"d{i}" for i in range(0, 1000, 10)) and set(got["high"]) == {0}
