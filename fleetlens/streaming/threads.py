@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fleetlens.plans.conversation import entity_filters, merged_filters
+from fleetlens.streaming.shards import HeldTable, shard_of
 
 SWITCH_SCHEMA = "trace_id string, thread_id string, start_time timestamp, label string"
 
@@ -37,41 +38,39 @@ def switch_label(earlier: str | None, now: str) -> str:
 
 
 class SwitchLabels(StatefulProcessor):
-    """Holds the requests of a thread that may still be overtaken, and the filters of the last one that was labelled."""
+    """Holds the requests that may still be overtaken, and of each thread the last one that was labelled."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", "at long, trace_id string, entities string")
-        self.last = handle.getValueState("last", "entities string")
+        self.requests = HeldTable(handle, "requests")
 
-    def _wake(self, rows: list) -> None:
-        """Have the timer called as soon as the watermark passes the earliest of ``rows``."""
-        self.handle.registerTimer(min(r[0] for r in rows) // 1000 + 1)
+    def _wake(self, waiting: pd.Series) -> None:
+        """Have the timer called as soon as the watermark passes the earliest time in ``waiting``."""
+        self.handle.registerTimer(int(waiting.min()) // 1000 + 1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = [r for part in rows for r in part[["at", "trace_id", "entities"]].itertuples(index=False, name=None)]
-        self.waiting.appendList(new)
-        self._wake(new)
+        held = self.requests.get()
+        new = pd.concat([part[["thread_id", "at", "trace_id", "entities"]] for part in rows]).assign(labelled=False)
+        waiting = new["at"][:0] if held is None else held["at"][~held["labelled"]]
+        if waiting.empty or new["at"].min() < waiting.min():
+            self._wake(new["at"])
+        self.requests.put(new if held is None else pd.concat([held, new]))
         yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        held = sorted(tuple(r) for r in self.waiting.get())
-        done, rest = [r for r in held if r[0] <= passed], [r for r in held if r[0] > passed]
-        if not done:
+        held = self.requests.get()
+        passed = held["labelled"] | (held["at"] <= timerValues.getCurrentWatermarkInMs() * 1000)
+        done, rest = held[passed].sort_values(["labelled", "at", "trace_id"], ascending=[False, True, True]), held[~passed]
+        if done["labelled"].all():
             return
-        earlier, labels = self.last.get()[0] if self.last.exists() else None, []
-        for _, _, entities in done:
-            labels.append(switch_label(earlier, entities))
-            earlier = entities
-        self.last.update((earlier,))
-        if rest:
-            self.waiting.put(rest)
-            self._wake(rest)
-        else:
-            self.waiting.clear()
-        yield pd.DataFrame({"trace_id": [r[1] for r in done], "thread_id": key[0],
-                            "start_time": pd.to_datetime([r[0] for r in done], unit="us"), "label": labels})
+        earlier = done.groupby("thread_id", dropna=False)["entities"].shift()
+        last = done.drop_duplicates("thread_id", keep="last").assign(labelled=True)
+        self.requests.put(pd.concat([last, rest]))
+        if len(rest):
+            self._wake(rest["at"])
+        done = done.assign(earlier=earlier.astype(object).where(earlier.notna(), None))[~done["labelled"]]
+        yield pd.DataFrame({"trace_id": done["trace_id"], "thread_id": done["thread_id"], "start_time": pd.to_datetime(done["at"], unit="us"),
+                            "label": [switch_label(*x) for x in zip(done["earlier"], done["entities"], strict=True)]})
 
 
 def context_switch_labels(traces: DataFrame, lateness: str = "72 hours") -> DataFrame:
@@ -80,7 +79,7 @@ def context_switch_labels(traces: DataFrame, lateness: str = "72 hours") -> Data
     A thread's state is the filters of its last labelled request, which stay for good, and
     the requests of the last ``lateness``.
     """
-    requests = traces.select("trace_id", "thread_id", "start_time", F.unix_micros("start_time").alias("at"),
+    requests = traces.select(shard_of("thread_id"), "trace_id", "thread_id", "start_time", F.unix_micros("start_time").alias("at"),
                              entity_json().alias("entities"))
-    return requests.withWatermark("start_time", lateness).groupBy("thread_id").transformWithStateInPandas(
+    return requests.withWatermark("start_time", lateness).groupBy("shard").transformWithStateInPandas(
         SwitchLabels(), SWITCH_SCHEMA, "append", "eventTime")

@@ -14,6 +14,7 @@ from fleetlens.sources.tables import scan_table
 from fleetlens.streaming import jobs
 from fleetlens.streaming import replay as Q
 from fleetlens.streaming.counters import DeviceCounters
+from fleetlens.streaming.threads import SwitchLabels
 from fleetlens.testing import assert_same
 
 
@@ -163,3 +164,18 @@ def test_one_call_counts_for_many_devices():
     assert len(got) == 1000 and set(got["high"]) == {1}
     got = pd.concat(counters.handleInputRows((0,), iter([changes(range(0, 1000, 10), 2, 0), changes(range(5), 0, 0)]), None))
     assert sorted(got["serial_number"]) == sorted(f"d{i}" for i in range(0, 1000, 10)) and set(got["high"]) == {0}
+
+
+def test_one_call_labels_many_threads():
+    """Requests made up for the test: 500 threads of three; the last one waits for the clock."""
+    handle, labels = Handle(), SwitchLabels()
+    labels.init(handle)
+    none, one = "[]", '[{"key":"psirtId","value":["7"]}]'
+    rows = [(f"h{i}", at * 1000, f"{i}-{at}", entities) for at, entities in ((3, none), (1, none), (2, one)) for i in range(500)]
+    list(labels.handleInputRows((0,), iter([pd.DataFrame(rows, columns=["thread_id", "at", "trace_id", "entities"])]), handle))
+    assert handle.timer == 2
+    for now, want in ((2, {"1": "no_switch", "2": "filters_narrowed"}), (4, {"3": "filters_cleared"})):
+        handle.now = now
+        got = pd.concat(labels.handleExpiredTimer((0,), handle, None))
+        assert len(got) == 500 * len(want)
+        assert all(label == want[trace.split("-")[1]] for trace, label in zip(got["trace_id"], got["label"]))
