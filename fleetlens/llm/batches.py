op6_vector_dedup: compare buckets on Arrow arrays, and count only linked vectors

Symptom: op6_vector_dedup spent most of its CPU time in Python, on small buckets with few or no links.
Evidence: on 51,282 vectors, comparing buckets took 36 of 52 task seconds. Each bucket became a pandas frame of separate arrays, and all its pairs were checked against every earlier bucket, linked or not.
Fix: buckets and embeddings stay Arrow arrays that NumPy reads without copies. Earlier buckets are looked up only among vectors with a link, and vectors without one no longer leave the task. The hashing works on whole columns and gives the same bucket numbers.
Effect: at 0.6 GB of input CPU 343 -> 268 s, shuffle 0.50 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11407 -> 2914 s, shuffle 14.85 -> 14.60 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.59 GB, longest task 71 -> 26 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 0.6 GB of input CPU 411 -> 362 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -27,12 +27,13 @@ def release_memory() -> None:
         trim(0)
 
 
-def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict[str, list]]], schema: str) -> DataFrame:
+def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str, lists: bool = True) -> DataFrame:
     """Map the rows of ``df`` with Python, a slice at a time.
 
     ``make`` runs once in each task and returns the function to apply.  That
     function gets one list for each column of ``df`` (strings as ``str``, binary
     as ``bytes``) and returns the output columns by name, all equally long.
+    Without ``lists`` it gets Arrow arrays, which spares a Python object for each number.
     """
     kind = _parse_datatype_string(schema)
     assert isinstance(kind, StructType)
@@ -42,7 +43,7 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict[str, list]]
         apply = make()
         for batch in batches:
             for piece in slices(batch):
-                made = apply(*(c.to_pylist() for c in piece.columns))
+                made = apply(*(c.to_pylist() if lists else c for c in piece.columns))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(made[f.name], type=f.type) for f in out], schema=out)
         release_memory()

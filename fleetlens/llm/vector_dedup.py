@@ -6,7 +6,7 @@ also enters the bucket of the second closest axis.  Vectors with the same label
 share a bucket have their cosine computed.
 
 A bucket is cut into blocks of bounded size, and a task compares two blocks by one
-matrix product.  It returns two numbers for each vector, never the pairs: how many
+matrix product.  It returns two numbers for each linked vector, never the pairs: how many
 links it found that no earlier bucket finds too, and the smallest vector reachable
 within the blocks.
 """
@@ -16,7 +16,8 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +38,12 @@ TRIAL = 1 << 20
 
 
 def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Random rotation of the rows, whose length is a power of two."""
+    """Random rotation of the columns of ``x``, whose length is a power of two."""
     for flip in signs:
-        x, step = x * flip, 1
-        while step < x.shape[1]:
-            pairs = x.reshape(len(x), -1, 2, step)
-            x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2).reshape(len(x), -1)
+        x, step = x * flip[:, None], 1
+        while step < len(x):
+            pairs = x.reshape(-1, 2, step, x.shape[1])
+            x = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], 1).reshape(x.shape)
             step *= 2
     return x
 
@@ -74,16 +75,19 @@ def bucket_numbers(vectors: np.ndarray, hashes: int) -> np.ndarray:
 
     More hashes make smaller buckets, and more tables make up for it.
     """
-    size = padded_size(vectors.shape[1])
-    padded = np.zeros((len(vectors), size))
-    padded[:, :vectors.shape[1]] = vectors
+    size, each = padded_size(vectors.shape[1]), np.arange(len(vectors))
+    padded = np.zeros((size, len(vectors)))
+    padded[:vectors.shape[1]] = vectors.T
     rng, made = np.random.default_rng(SEED), []
     for table in range(tables_needed(size, hashes)):
         mixed = np.full((len(vectors), 1), table, np.int64)
         for _ in range(hashes):
             turned = rotate(padded, rng.choice([-1.0, 1.0], (3, size)))
-            axes = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :2]
-            axes = 2 * axes + (np.take_along_axis(turned, axes, 1) > 0)
+            extent = np.abs(turned)
+            first = extent.argmax(0)
+            extent[first, each] = -1
+            axes = np.stack([first, extent.argmax(0)], 1)
+            axes = 2 * axes + (turned[axes, each[:, None]] > 0)
             mixed = (mixed[:, :, None] * (2 * size + 1) + axes[:, None, :]).reshape(len(vectors), -1)
         made.append(mixed)
     return np.hstack(made)
@@ -93,51 +97,61 @@ def usable_vectors(vectors: DataFrame, hashes: int) -> DataFrame:
     """``vec_id, label, unit, buckets`` of the vectors that can be linked, scaled to length 1."""
     def make():
         def apply(ids, embeddings, labels):
-            kept, rows = [], []
-            for i, e in enumerate(embeddings):
-                if e and labels[i] is not None and ids[i] is not None and None not in e:
-                    v = np.array(e, float)
-                    top = np.abs(v).max()
-                    if np.isfinite(top) and top > 0:
-                        v /= top
-                        kept.append(i)
-                        rows.append(v / np.sqrt(v @ v))
-            numbers: list = [None] * len(rows)
-            for length in {len(r) for r in rows}:
-                at = [i for i, r in enumerate(rows) if len(r) == length]
-                for i, b in zip(at, bucket_numbers(np.array([rows[i] for i in at]), hashes).tolist(), strict=True):
-                    numbers[i] = b
-            return {"vec_id": [ids[i] for i in kept], "label": [labels[i] for i in kept], "unit": rows, "buckets": numbers}
+            lengths = embeddings.value_lengths().fill_null(0).to_numpy()
+            starts = np.cumsum(lengths) - lengths
+            parts = embeddings.flatten().to_numpy(zero_copy_only=False).astype(float)  # null parts become NaN
+            known = pc.and_(ids.is_valid(), labels.is_valid()).to_numpy(zero_copy_only=False) & (lengths > 0)
+            kept, units, numbers = [], [], []
+            for length in np.unique(lengths[known]):
+                at = np.flatnonzero(known & (lengths == length))
+                rows = parts[starts[at][:, None] + np.arange(length)]
+                top = np.abs(rows).max(1)
+                usable = np.isfinite(top) & (top > 0)
+                if usable.any():
+                    rows = rows[usable] / top[usable, None]
+                    rows /= np.sqrt(np.vecdot(rows, rows))[:, None]
+                    kept += at[usable].tolist()
+                    units += list(rows)
+                    numbers += list(bucket_numbers(rows, hashes))
+            at = pa.array(kept, pa.int64())
+            return {"vec_id": ids.take(at), "label": labels.take(at), "unit": units, "buckets": numbers}
         return apply
     return map_columns(vectors.select("vec_id", "embedding", F.col("label").cast("long")), make,
-                       "vec_id long, label long, unit array<double>, buckets array<long>")
+                       "vec_id long, label long, unit array<double>, buckets array<long>", lists=False)
 
 
-def _compare(similarity: float):
-    """Compare the vectors of two blocks of one bucket, or of one block."""
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, _, bucket, i, j = key
-        rows = rows.sort_values("vec_id")
+def _compare(similarity: float, mixtures: int):
+    """Compare the vectors of two blocks of one bucket, or of one block; vectors without a link are left out.
+
+    A vector is in ``mixtures`` buckets of each table.
+    """
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        bucket, i, j = (k.as_py() for k in key[2:])
+        rows = rows.sort_by("vec_id").combine_chunks()
         ids, sides = rows["vec_id"].to_numpy(), rows["block"].to_numpy()
-        unit, numbers = np.stack(rows["unit"]), np.stack(rows["buckets"])
+        unit, numbers = (rows[c].combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for c in ("unit", "buckets"))
         linked = unit @ unit.T >= similarity
         np.fill_diagonal(linked, False)
         if i != j:
             linked &= sides[:, None] != sides[None, :]
+        # Most vectors of a bucket have no link, and the rest looks at pairs several times.
+        some = np.flatnonzero(linked.any(1))
+        linked, ids, numbers = linked[np.ix_(some, some)], ids[some], numbers[some]
         reach = np.arange(len(ids))
         while True:
-            lower = np.minimum(reach, np.where(linked, reach[None, :], len(ids)).min(1))
+            lower = np.minimum(reach, np.where(linked, reach[None, :], len(ids)).min(1, initial=len(ids)))
             lower = lower[lower]
             if (lower == reach).all():
                 break
             reach = lower
-        # A pair counts in the smallest bucket number that it shares.
+        # A pair counts in the smallest bucket number that it shares; numbers of different tables differ.
         earlier = np.zeros(linked.shape, bool)
-        for a in numbers.T:
-            for b in numbers.T:
-                if a.min() < bucket:
-                    earlier |= (a[:, None] == b[None, :]) & (a < bucket)[:, None]
-        return pd.DataFrame({"vec_id": ids, "links": (linked & ~earlier).sum(1), "low": ids[reach]})
+        for k, a in enumerate(numbers.T):
+            if (a < bucket).any():
+                table = k - k % mixtures
+                for b in numbers.T[table:table + mixtures]:
+                    earlier |= np.where(a < bucket, a, -1)[:, None] == b[None, :]
+        return pa.table({"vec_id": ids, "links": (linked & ~earlier).sum(1), "low": ids[reach]})
     return compare
 
 
@@ -165,7 +179,7 @@ def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFr
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(*group, "vec_id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
     compared = (placed.join(units.select("vec_id", "unit", "buckets"), "vec_id")
-                .groupBy(*group, "i", "j").applyInPandas(_compare(similarity), "vec_id long, links long, low long"))
+                .groupBy(*group, "i", "j").applyInArrow(_compare(similarity, 2 ** hashes), "vec_id long, links long, low long"))
     compared.groupBy("vec_id", "low").agg(F.sum("links").alias("links")).write.parquet(f"{path}/compared")
     found = spark.read.parquet(f"{path}/compared")
     part = connected_components(found.where("vec_id != low").select(F.col("vec_id").alias("a"), F.col("low").alias("b")))

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -322,6 +323,23 @@ def test_vector_links_are_those_of_all_pairs(spark):
     assert vector_dedup.linked_vectors(df.limit(0)).count() == 0
 
 
+def test_only_linked_vectors_leave_a_bucket():
+    unit = np.eye(4)[[0, 1, 0, 2]]
+    numbers = [[5, 6], [5, 7], [5, 6], [5, 8]]
+    rows = pa.table({"vec_id": [4, 3, 2, 1], "block": [0, 0, 0, 0], "unit": unit.tolist(), "buckets": numbers})
+    for bucket, links in ((5, 1), (6, 0)):
+        key = tuple(map(pa.scalar, (0, 4, bucket, 0, 0)))
+        assert vector_dedup._compare(0.93, 2)(key, rows).to_pydict() == {"vec_id": [2, 4], "links": [links] * 2, "low": [2, 2]}
+
+
+def test_vectors_with_repeated_or_missing_ids(spark):
+    """A row that comes twice counts with each of its copies; rows without an id have no links."""
+    made = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (2, [0.0, 1.0], 0), (None, [1.0, 0.0], 0), (3, [1.0, 0.01], 0), (4, [], 0), (5, [1.0, 0.0], None)]
+    got = vector_dedup.linked_vectors(spark.createDataFrame(made, "vec_id long, embedding array<float>, label int"))
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        (1, 1, 1), (2, 12, 2), (2, 12, 2), (3, 1, 1), (4, 0, 4), (5, 0, 5), (None, 0, None)]
+
+
 def test_near_duplicates_are_those_of_all_pairs(spark):
     """Texts made up in families of edited copies, with odd and repeated ones."""
     rng = np.random.default_rng(4)
