op10_near_dedup: count shared runs by place, and sketch texts with less work

Symptom: op10_near_dedup spent most of its CPU time in Python, on sketching texts and on comparing groups that the first links leave apart.
Evidence: over 0.51 GB, sketching took 107 task seconds and comparing such groups 55. Every document of a block searched all items of both blocks again, np.unique was far slower than a sort, and the hash functions were made anew for each text.
Fix: the items of two blocks are looked up once, and each document then only marks its own. Sets are made distinct by sorting, and the hash functions are made once. All hash values and links stay as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1042 -> 898 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 154 -> 154 MB; at 6 GB of input CPU 7693 -> 3990 s, shuffle 27.56 -> 27.56 GB, spill 0.00 -> 0.00 GB, read 17.40 -> 17.40 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 0.6 GB of input CPU 1746 -> 936 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 99 -> 19 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -20,9 +20,10 @@ only the links found leave a task, never all pairs.
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -43,6 +44,12 @@ LOOSE = 60
 BLOCK = 256
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values sorted, each once; for numbers much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingles(text: bytes | None, words: int = WORDS) -> np.ndarray:
     """Sorted hashes of all distinct runs of ``words`` words.
 
@@ -56,21 +63,30 @@ def shingles(text: bytes | None, words: int = WORDS) -> np.ndarray:
     size = min(words, len(found))
     runs = np.full(len(found) - size + 1, size, np.uint64)
     for i in range(size):
-        runs = (runs ^ hashed[i:i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= hashed[i:i + len(runs)]
+        runs *= np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(31)
-    return np.unique(runs)
+    return distinct(runs)
+
+
+@cache
+def hash_numbers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and summands of ``size`` hash functions, as columns."""
+    rng = np.random.default_rng(SEED)
+    times = rng.integers(0, 1 << 31, size, np.uint32) * np.uint32(2) + np.uint32(1)
+    return times[:, None], rng.integers(0, 1 << 32, size, np.uint32)[:, None]
 
 
 def bands(found: np.ndarray, side: int = SIDE, rows: int = ROWS) -> np.ndarray:
     """``2 * side`` band values of a non-empty set, each from ``rows`` MinHash values."""
-    rng = np.random.default_rng(SEED)
     size = 2 * side * rows
-    times = (rng.integers(0, 1 << 31, size, np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
-    plus = rng.integers(0, 1 << 32, size, np.uint32)[:, None]
+    times, plus = hash_numbers(size)
     short = (found >> np.uint64(32)).astype(np.uint32)
     least = np.full(size, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(short), CHUNK):
-        least = np.minimum(least, ((short[i:i + CHUNK] ^ plus) * times).min(1))
+        hashed = short[i:i + CHUNK] ^ plus
+        hashed *= times
+        least = np.minimum(least, hashed.min(1))
     made = np.zeros(2 * side, np.uint64)
     for column in least.reshape(2 * side, rows).T:
         made = (made ^ column) * np.uint64(0xD6E8FEB86659FD93)
@@ -133,19 +149,29 @@ def far_members(bucket: DataFrame, near: DataFrame, similarity: int, loose: int)
 
 def _across(similarity: int):
     """Links between two blocks of a group, one at most for each document and other part."""
-    def across(rows: pd.DataFrame) -> pd.DataFrame:
+    def across(rows: pa.Table) -> pa.Table:
         ids, parts, sides = (rows[c].to_numpy() for c in ("id", "part", "side"))
-        sizes = rows["items"].map(len).to_numpy()
-        items, starts = np.concatenate(rows["items"].to_list()), np.cumsum(sizes) - sizes
-        found = []
-        for x in np.flatnonzero(sides == 0):
-            mine = rows["items"].iloc[x]
-            at = np.minimum(np.searchsorted(mine, items), len(mine) - 1)
-            both = np.add.reduceat((mine[at] == items).astype(np.int64), starts)
-            linked = (both * 100 >= (sizes + len(mine) - both) * similarity) & (parts != parts[x])
-            _, one = np.unique(parts[linked], return_index=True)
-            found += [(ids[x], y) for y in ids[linked][one]]
-        return pd.DataFrame(found, columns=["a", "b"])
+        lists = rows["items"].combine_chunks()
+        items, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        # Each item is looked up once, among those of side 0; its place there then stands for it, and the last place for all others.
+        known = distinct(items[np.repeat(sides == 0, sizes)])
+        places = np.searchsorted(known, items)
+        places[np.append(known, 0)[places] != items] = len(known)
+        held = np.zeros(len(known) + 1, np.int64)
+        found_a, found_b = [], []
+        for x in np.flatnonzero((sides == 0) & (sizes > 0)):
+            mine = places[starts[x]:ends[x]]
+            held[mine] = 1
+            both = np.add.reduceat(held[places], starts)
+            held[mine] = 0
+            linked = (both * 100 >= (sizes + sizes[x] - both) * similarity) & (parts != parts[x])
+            if linked.any():
+                _, one = np.unique(parts[linked], return_index=True)
+                found_a += [ids[x]] * len(one)
+                found_b += ids[linked][one].tolist()
+        return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
     return across
 
 
@@ -173,7 +199,7 @@ def links_across(placed: DataFrame, full: DataFrame, similarity: int) -> DataFra
     others = rest.select("cluster", "id", "part", F.lit(1).alias("side"), every("rest_blocks").alias("i"),
                          (F.col("main_blocks") + block("rest_blocks")).alias("j"))
     return (first.union(main).union(others).join(full.select("id", "items"), "id")
-            .groupBy("cluster", "i", "j").applyInPandas(_across(similarity), "a long, b long"))
+            .groupBy("cluster", "i", "j").applyInArrow(_across(similarity), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:

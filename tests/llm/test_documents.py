@@ -366,6 +366,22 @@ def test_near_duplicates_are_those_of_all_pairs(spark):
     assert {i: r[1] for i, r in got.items()} == dict(enumerate(reach)) and {i: r[0] for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_links_between_parts_of_a_group():
+    """Blocks of made-up item sets; one link for each document of side 0 and other part."""
+    sets = [range(20), range(1, 21), range(2, 21), range(50), range(100, 102)]
+    rows = pa.table({"id": [7, 5, 6, 8, 9], "part": [7, 5, 5, 7, 9], "side": [0, 1, 1, 0, 1], "items": [list(s) for s in sets]})
+    across = minhash_dedup._across(80)
+    assert across(rows).to_pydict() == {"a": [7], "b": [5]}
+    assert across(rows.slice(1, 2)).num_rows == 0  # nothing on side 0
+
+
+def test_near_duplicates_with_repeated_or_missing_ids(spark):
+    text = " ".join(WORDS)
+    rows = [(3, text), (3, text), (None, text), (5, text + " more"), (6, None), (None, None)]
+    got = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect()), key=str) == [(3, 297, 3), (3, 297, 3), (5, 298, 3), (6, 0, 6), (None, 0, None), (None, 297, 3)]
+
+
 def test_secrets(spark):
     # Values and surroundings are made up.
     key = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
