page_filter_results: deal advisory matches out once, by device

Symptom: page_filter_results shuffled more data than it read.
Evidence: matches were dealt out by device and advisory to drop repeats, again by device to join the inventory, and again by advisory for the severities. The first two steps ran twice, as the plans of their uses differed.
Fix: the advisories of a device are gathered into one row, which drops repeats and joins the inventory after a single shuffle. Advisories are reduced to one row each before they get their severities. No new table is broadcast.
Effect: at 1 GB of input CPU 819 -> 864 s, shuffle 1.07 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.13 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 437 -> 358 MB; at 6 GB of input CPU 3048 -> 2528 s, shuffle 9.13 -> 5.93 GB, spill 0.80 -> 1.26 GB, read 1.17 -> 0.79 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 805 -> 901 MB; with hot keys, at 1 GB of input CPU 792 -> 741 s, shuffle 0.91 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 342 MB.

@@ -164,8 +164,13 @@ def page_filter_results(traces: DataFrame, assets: DataFrame, psirts: DataFrame,
     last = (F.unix_micros(F.max("last_date_of_support")) - F.unix_micros(ts(as_of))) / F.lit(86_400_000_000)
     devices = assets.groupBy(*DEVICE).agg((F.ceil(last) - 1).alias("reach"))
     names = (bulletins.groupBy("psirt_id").agg(F.collect_set(norm_lower("severity_level_name")).alias("found")))
-    matches = (psirts.where(F.col("psirt_id").isNotNull()).select(*DEVICE, "psirt_id").distinct().join(devices, DEVICE)
-               .join(names, "psirt_id", "left").withColumn("found", F.coalesce("found", F.array().cast("array<string>"))))
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.join(names, "psirt_id", "left").withColumn("found", F.coalesce("found", F.array().cast("array<string>")))
+    # Gathered by device, the matches are dealt out once for making them distinct and for the join.
+    held = (psirts.where(F.col("psirt_id").isNotNull()).groupBy(*DEVICE).agg(F.collect_set("psirt_id").alias("ids"))
+            .join(devices, DEVICE).select(*DEVICE, "reach", F.explode("ids").alias("psirt_id")))
+    matches = named(held)
     fits = F.col("days").isNull() | (F.col("reach") >= F.col("days"))
 
     def counts(hits: DataFrame) -> DataFrame:
@@ -186,7 +191,7 @@ def page_filter_results(traces: DataFrame, assets: DataFrame, psirts: DataFrame,
     tags = matches.select(*DEVICE, F.explode("found").alias("tag")).distinct().groupBy(*DEVICE).agg(F.collect_set("tag").alias("found"))
     every = F.array_sort(F.concat(F.array(F.lit(ANY)), F.coalesce("found", F.array().cast("array<string>")))).alias("tags")
     fleet = devices.join(tags, DEVICE, "left").select(every, "reach")
-    advisories = matches.groupBy("psirt_id").agg(F.first("found").alias("found"), F.max("reach").alias("reach")).select(every, "reach")
+    advisories = named(held.groupBy("psirt_id").agg(F.max("reach").alias("reach"))).select(every, "reach")
     census = _census(broad, fleet, "devices").join(_census(broad, advisories, "advisories"), "request", "left")
 
     results = counts(by_serial).unionByName(counts(by_advisory)).unionByName(census)

@@ -1,10 +1,11 @@
 """Imports of exported requests, on documents made up for the test."""
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from fleetlens.plans.requests import export_traces, import_traces
+from fleetlens.plans.requests import export_traces, import_traces, page_filter_results
 from fleetlens.sources.schemas import SCHEMAS
 
 
@@ -28,3 +29,26 @@ def test_import_keeps_values_and_sets_bad_documents_aside(spark, tmp_path):
     assert kept == {"t1": text, "t2": ""}
     aside = spark.read.parquet(f"{tmp_path}/out/unreadable/*")
     assert sorted(r.reason for r in aside.collect()) == ["no trace_id", "not valid JSON", "not valid JSON"]
+
+
+def filtered(spark):
+    """Made-up requests and a fleet with repeated rows and missing keys."""
+    asked = [("all", None), ("serial", {"serialNumber": [" A1 "]}), ("advisory", {"psirtId": ["7"]}), ("severity", {"severityLevelName": ["high"]}), (None, {"psirtId": ["9", None]})]
+    traces = spark.createDataFrame([(i, (None, f, None)) for i, f in asked], "trace_id string, context struct<url_params:map<string,array<string>>, "
+                                   "page_filters:map<string,array<string>>, call_filters:map<string,array<string>>>")
+    at = datetime(2027, 1, 1)
+    assets = [("t", "a1", at), ("t", "a1", None), ("t", "b2", None), ("t", None, at), (None, "a1", at)]
+    psirts = [("t", "a1", 7), ("t", "a1", 7), ("t", "a1", 8), ("t", "b2", 7), ("t", "b2", None), ("t", None, 9), ("t", "gone", 9)]
+    return (traces, spark.createDataFrame(assets, "platform_account_id string, serial_number string, last_date_of_support timestamp"),
+            spark.createDataFrame(psirts, "platform_account_id string, serial_number string, psirt_id bigint"),
+            spark.createDataFrame([(7, "High "), (7, "High "), (None, "High")], "psirt_id bigint, severity_level_name string"))
+
+
+def test_page_filters_with_repeated_rows_and_missing_keys(spark):
+    got = {r.trace_id: (r.devices, r.advisories) for r in page_filter_results(*filtered(spark)).collect()}
+    assert got == {"all": (4, 2), "serial": (2, 2), "advisory": (2, 1), "severity": (2, 1), None: (0, 0)}
+
+
+def test_matches_are_dealt_out_once_by_device(spark):
+    plan = page_filter_results(*filtered(spark))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(platform_account_id#\d+, serial_number#\d+, psirt_id#", plan)
